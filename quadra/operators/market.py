@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadra.config import DEFAULT_PARAMS, Params
+from quadra.functions.rounding import round_half_up
 from quadra.operators.filters import filter_purpose, filter_sane_price, is_sane_price, market_of
 
 GROUP = ["municipality_id", "neighborhood"]
@@ -28,11 +29,11 @@ COMPARABLE_FIELDS = [
 
 
 def _round_money(c: Column) -> Column:
-    return F.round(c, 2)
+    return round_half_up(c, 2)
 
 
 def _round_coord(c: Column) -> Column:
-    return F.round(c, 6)
+    return round_half_up(c, 6)
 
 
 def stats_aggregates(params: Params = DEFAULT_PARAMS) -> list[Column]:

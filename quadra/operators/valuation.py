@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadra.config import BASIS_FALLBACK, BASIS_NEIGHBORHOOD, DEFAULT_PARAMS, Params
+from quadra.functions.rounding import money_times_area, round_half_up
 from quadra.operators.filters import filter_sane_price
 
 VALID, INVALID, NO_COMPARABLES, OK = "valid", "invalid_request", "no_comparables", "ok"
@@ -46,9 +47,9 @@ def _quartiles(rows: DataFrame, keys: list[str]) -> DataFrame:
     q = F.percentile(F.col("price_per_m2"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         *keys, "n",
-        F.round(F.col("_q")[0], 2).alias("p25_pm2"),
-        F.round(F.col("_q")[1], 2).alias("median_pm2"),
-        F.round(F.col("_q")[2], 2).alias("p75_pm2"),
+        round_half_up(F.col("_q")[0], 2).alias("p25_pm2"),
+        round_half_up(F.col("_q")[1], 2).alias("median_pm2"),
+        round_half_up(F.col("_q")[2], 2).alias("p75_pm2"),
     )
 
 
@@ -64,10 +65,6 @@ def price_quartiles(properties: DataFrame, params: Params = DEFAULT_PARAMS) -> D
     return town.select(*cols).unionByName(hood.select(*cols))
 
 
-def _money(c: Column) -> Column:
-    return F.round(c, 2)
-
-
 def estimate_prices(requests: DataFrame, properties: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Estimate, band and sample of every request (``requests`` already validated)."""
     rows = filter_sane_price(properties, params=params).filter(F.col("property_type").isNotNull())
@@ -106,9 +103,9 @@ def estimate_prices(requests: DataFrame, properties: DataFrame, params: Params =
         F.when(found, median).alias("price_per_m2_median"),
         F.when(found, p25).alias("p25_pm2"),
         F.when(found, p75).alias("p75_pm2"),
-        F.when(found, _money(median * area)).alias("estimated_price"),
-        F.when(found, _money(p25 * area)).alias("low"),
-        F.when(found, _money(p75 * area)).alias("high"),
+        F.when(found, money_times_area(median, area)).alias("estimated_price"),
+        F.when(found, money_times_area(p25, area)).alias("low"),
+        F.when(found, money_times_area(p75, area)).alias("high"),
     )
     invalid = requests.filter(F.col("status") != VALID).select(
         "request_id", F.lit(INVALID).alias("status")
