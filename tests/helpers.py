@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -41,6 +42,10 @@ def _norm_value(v):
         return bool(v)
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, np.datetime64):
+        return None if np.isnat(v) else pd.Timestamp(v).to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, dict):
         return tuple(_norm_value(x) for x in v.values())
     if hasattr(v, "asDict"):
@@ -62,7 +67,14 @@ def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, round(v, 4) if isinstance(v, float) else str(v)) for v in row)
+    def key(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, round(float(v), 6), "")
+        return (2, 0.0, str(v))
+
+    return tuple(key(v) for v in row)
 
 
 def _close(a, b, rel: float, abs_: float) -> bool:
