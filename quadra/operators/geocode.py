@@ -19,7 +19,7 @@ from quadra.config import (
 )
 from quadra.functions.geo import haversine_m, repaired_point, whole_metres
 from quadra.functions.text import neighborhood_key
-from quadra.operators.quantiles import exact_median, leave_one_out_medians
+from quadra.operators.quantiles import leave_one_out, order_statistics
 
 KEY = ["municipality_id", "neighborhood"]
 
@@ -78,21 +78,77 @@ def keyed_points(listings: DataFrame, municipalities: DataFrame) -> DataFrame:
     return add_repaired_point(add_neighborhood_key(listings, municipalities))
 
 
+def _pool(keyed: DataFrame) -> DataFrame:
+    """Rows with a key and their own point, as (key, axis, value) pairs of both axes."""
+    pts = keyed.filter(F.col("neighborhood").isNotNull() & F.col("own_lat").isNotNull())
+    return pts.select(
+        *KEY,
+        F.explode(F.array(
+            F.struct(F.lit("lat").alias("axis"), F.col("own_lat").alias("v")),
+            F.struct(F.lit("lng").alias("axis"), F.col("own_lng").alias("v")),
+        )).alias("_p"),
+    ).select(*KEY, "_p.axis", "_p.v")
+
+
+def _axis_statistics(keyed: DataFrame):
+    """Histogram statistics of both axes of every key in one pass."""
+    return order_statistics(_pool(keyed), KEY + ["axis"], "v")
+
+
+def _centroids_from(per_group: DataFrame) -> DataFrame:
+    return per_group.groupBy(*KEY).agg(
+        F.max("n").alias("n_points"),
+        F.max(F.when(F.col("axis") == "lat", F.col("median"))).alias("centroid_lat"),
+        F.max(F.when(F.col("axis") == "lng", F.col("median"))).alias("centroid_lng"),
+    )
+
+
 def neighborhood_centroids(keyed: DataFrame) -> DataFrame:
     """Interpolated medians of latitude and longitude per key, from rows with their own point."""
-    pool = keyed.filter(F.col("neighborhood").isNotNull() & F.col("own_lat").isNotNull()).select(
+    _, per_group = _axis_statistics(keyed)
+    return _centroids_from(per_group)
+
+
+def _point_checks(keyed: DataFrame, per_value: DataFrame, per_group: DataFrame,
+                  params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Per distinct (key, own point): distance to the medians of the key's other rows.
+
+    The leave-one-out median of an axis only depends on the row's value on
+    that axis, so the distance is computed once per distinct point.
+    """
+    loo = leave_one_out(per_value, per_group, KEY + ["axis"], "v", "peer")
+    peer_lat = loo.filter(F.col("axis") == "lat").select(*KEY, F.col("v").alias("own_lat"), F.col("peer").alias("peer_lat"))
+    peer_lng = loo.filter(F.col("axis") == "lng").select(*KEY, F.col("v").alias("own_lng"), F.col("peer").alias("peer_lng"))
+    points = keyed.filter(F.col("neighborhood").isNotNull() & F.col("own_lat").isNotNull()).select(
         *KEY, "own_lat", "own_lng"
-    )
-    lat = exact_median(pool, KEY, "own_lat", "centroid_lat")
-    lng = exact_median(pool, KEY, "own_lng", "centroid_lng")
-    return lat.join(lng, KEY).select(
-        *KEY, F.col("n_centroid_lat").alias("n_points"), "centroid_lat", "centroid_lng"
-    )
+    ).distinct()
+    j = points.join(peer_lat, KEY + ["own_lat"]).join(peer_lng, KEY + ["own_lng"])
+    dist = whole_metres(haversine_m(F.col("own_lat"), F.col("own_lng"), F.col("peer_lat"), F.col("peer_lng"),
+                                    params.earth_radius_m))
+    return j.select(*KEY, "own_lat", "own_lng", dist.alias("distance_to_centroid_m"))
+
+
+def left_join_on_present_keys(df: DataFrame, other: DataFrame, keys: list[str], spread: str = "id") -> DataFrame:
+    """Left join on ``keys`` where rows with a NULL key cannot match.
+
+    Such rows would all hash to one shuffle partition; instead their text key
+    (``keys[1]``) is replaced, for the join only, by a unique value built from
+    ``spread`` that matches nothing, so they spread evenly in the same pass.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    text_key = keys[1]
+    join_key = F.when(present, F.col(text_key)).otherwise(F.concat(F.lit("\u0000"), F.col(spread).cast("string")))
+    left = df.withColumn("_jk", join_key)
+    right = other.withColumnRenamed(text_key, "_jk")
+    on = [k if k != text_key else "_jk" for k in keys]
+    return left.join(right, on, "left").drop("_jk")
 
 
 def impute(keyed: DataFrame, centroids: DataFrame) -> DataFrame:
     """Final point: own point, else the key's centroid, else none; with ``precision_level``."""
-    j = keyed.join(centroids.select(*KEY, "centroid_lat", "centroid_lng"), KEY, "left")
+    j = left_join_on_present_keys(keyed, centroids.select(*KEY, "centroid_lat", "centroid_lng"), KEY)
     own = F.col("own_lat").isNotNull()
     has_centroid = F.col("centroid_lat").isNotNull()
     return (
@@ -105,18 +161,19 @@ def impute(keyed: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
+def with_neighborhood_check(keyed: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Add ``distance_to_centroid_m``: for rows with their own point and a key, the
+    distance to the median point of the key's other rows (NULL without a peer)."""
+    per_value, per_group = _axis_statistics(keyed)
+    checks = _point_checks(keyed, per_value, per_group, params)
+    return left_join_on_present_keys(keyed, checks, KEY + ["own_lat", "own_lng"])
+
+
 def neighborhood_check(keyed: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
-    """Per listing id with its own point and a key: distance to the median point
-    of the key's other rows (``distance_to_centroid_m``) and the verdict."""
-    pool = keyed.filter(F.col("neighborhood").isNotNull() & F.col("own_lat").isNotNull()).select(
-        "id", *KEY, "own_lat", "own_lng"
-    )
-    loo_lat = leave_one_out_medians(pool, KEY, "own_lat", "peer_lat")
-    loo_lng = leave_one_out_medians(pool, KEY, "own_lng", "peer_lng")
-    j = pool.join(loo_lat, KEY + ["own_lat"]).join(loo_lng, KEY + ["own_lng"])
-    dist = whole_metres(haversine_m(F.col("own_lat"), F.col("own_lng"), F.col("peer_lat"), F.col("peer_lng"),
-                                    params.earth_radius_m))
-    return j.select("id", dist.alias("distance_to_centroid_m"))
+    """Per listing id with its own point and a key: ``distance_to_centroid_m``."""
+    return with_neighborhood_check(keyed, params).filter(
+        F.col("neighborhood").isNotNull() & F.col("own_lat").isNotNull()
+    ).select("id", "distance_to_centroid_m")
 
 
 def verdict(distance, params: Params = DEFAULT_PARAMS):
@@ -129,13 +186,19 @@ def verdict(distance, params: Params = DEFAULT_PARAMS):
 
 def geocode_listings(listings: DataFrame, municipalities: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """The geocoded listings table: every listing column, the key, the final
-    point, its precision, the neighborhood check and the landmark distance."""
+    point, its precision, the neighborhood check and the landmark distance.
+
+    The key statistics come from one histogram pass over both axes; each
+    listing then takes its key's centroid and its point's check in two joins.
+    """
     keyed = keyed_points(listings, municipalities)
-    centroids = neighborhood_centroids(keyed)
-    checks = neighborhood_check(keyed, params)
-    located = impute(keyed, centroids).join(checks, "id", "left")
+    per_value, per_group = _axis_statistics(keyed)
+    centroids = _centroids_from(per_group)
+    checks = _point_checks(keyed, per_value, per_group, params)
+    located = impute(keyed, centroids)
+    located = left_join_on_present_keys(located, checks, KEY + ["own_lat", "own_lng"])
     located = with_town(located, municipalities)
-    out = located.select(
+    return located.select(
         "id", "municipality_id", "property_type", "purpose", "neighborhood_original", "neighborhood_raw",
         "price_brl", "area_m2", "price_per_m2", "bedrooms", "source", "source_url", "collected_at", "title",
         F.col("final_lat").alias("latitude"), F.col("final_lng").alias("longitude"),
@@ -143,7 +206,6 @@ def geocode_listings(listings: DataFrame, municipalities: DataFrame, params: Par
         "neighborhood", "precision_level", "distance_to_centroid_m",
         verdict(F.col("distance_to_centroid_m"), params).alias("neighborhood_check"),
     )
-    return out
 
 
 def backfill_coordinates(listings: DataFrame, municipalities: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
@@ -151,7 +213,8 @@ def backfill_coordinates(listings: DataFrame, municipalities: DataFrame, params:
     rows with a usable point keep every stored value, raw scale included."""
     keyed = keyed_points(listings, municipalities)
     centroids = neighborhood_centroids(keyed)
-    j = with_town(keyed.join(centroids.select(*KEY, "centroid_lat", "centroid_lng"), KEY, "left"), municipalities)
+    j = with_town(left_join_on_present_keys(keyed, centroids.select(*KEY, "centroid_lat", "centroid_lng"), KEY),
+                  municipalities)
     usable = F.col("own_lat").isNotNull()
     fill = ~usable & F.col("centroid_lat").isNotNull()
     return j.select(

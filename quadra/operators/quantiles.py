@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 
 def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per ``(keys, value)``: count ``c``, rows before it ``below`` and group size ``n``.
-
-    NULL values are skipped.
-    """
+    """Per ``(keys, value)``: count ``c``, cumulative count ``cum``, rows before
+    it ``below`` and group size ``n``. NULL values are skipped."""
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
     ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
@@ -32,7 +30,7 @@ def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
-def value_at(position: Column, value: str = "value", cum: str = "cum") -> Column:
+def value_at(position: Column, value: str, cum: str = "cum") -> Column:
     """Aggregate over a histogram group: the value at 0-based sorted ``position``."""
     return F.min(F.when(F.col(cum) > position, F.col(value)))
 
@@ -43,23 +41,39 @@ def interpolate(lo: Column, hi: Column, position: Column) -> Column:
     return F.when((low == high) | (lo == hi), lo).otherwise((high - position) * lo + (position - low) * hi)
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Per group: ``n_<out>`` non-NULL values and their interpolated median ``out``."""
+def order_statistics(df: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, DataFrame]:
+    """One histogram pass giving what medians and leave-one-out medians need.
+
+    Returns ``(per_value, per_group)``: ``per_value`` has ``keys, value, below``;
+    ``per_group`` has ``keys, n, median`` and the values ``_v0``, ``_v1``,
+    ``_v2`` at sorted positions ``a``, ``a + 1``, ``a + 2`` with
+    ``a = (n - 2) div 2``.
+    """
     h = value_histogram(df, keys, value)
-    pos = (F.col("n") - 1) / 2.0
-    stats = h.groupBy(*keys).agg(
+    n = F.col("n")
+    pos = (n - 1) / 2.0
+    a = F.floor((n - 2) / 2.0)
+    groups = h.groupBy(*keys).agg(
         F.first("n").alias("n"),
         value_at(F.floor(pos), value).alias("_lo"),
         value_at(F.ceil(pos), value).alias("_hi"),
+        value_at(a, value).alias("_v0"),
+        value_at(a + 1, value).alias("_v1"),
+        value_at(a + 2, value).alias("_v2"),
     )
-    return stats.select(
-        *keys,
-        F.col("n").alias(f"n_{out}"),
-        interpolate(F.col("_lo"), F.col("_hi"), (F.col("n") - 1) / 2.0).alias(out),
+    groups = groups.withColumn("median", interpolate(F.col("_lo"), F.col("_hi"), (F.col("n") - 1) / 2.0)).drop(
+        "_lo", "_hi"
     )
+    return h.select(*keys, value, "below"), groups
 
 
-def leave_one_out_medians(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Per group: ``n_<out>`` non-NULL values and their interpolated median ``out``."""
+    _, groups = order_statistics(df, keys, value)
+    return groups.select(*keys, F.col("n").alias(f"n_{out}"), F.col("median").alias(out))
+
+
+def leave_one_out(per_value: DataFrame, per_group: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     """Per ``(keys, value)``: the median of the group's values with one row of
     that value removed, in column ``out`` (NULL when nothing remains).
 
@@ -67,28 +81,23 @@ def leave_one_out_medians(df: DataFrame, keys: list[str], value: str, out: str)
     result only depends on the value. With ``r`` values below it, position
     ``i`` of the remaining sorted values holds original position ``i`` when
     ``i < r`` and ``i + 1`` otherwise; the remaining median needs original
-    positions ``a``, ``a + 1`` and ``a + 2`` with ``a = (n - 2) div 2``.
+    positions ``a``, ``a + 1`` and ``a + 2`` only.
     """
-    h = value_histogram(df, keys, value)
-    a = F.floor((F.col("n") - 2) / 2.0)
-    per_group = h.groupBy(*keys).agg(
-        F.first("n").alias("_n"),
-        value_at(a, value).alias("_v0"),
-        value_at(a + 1, value).alias("_v1"),
-        value_at(a + 2, value).alias("_v2"),
-    )
-    joined = h.select(*keys, value, "below").join(per_group, keys)
-    m = F.col("_n") - 1
+    joined = per_value.join(per_group, keys)
+    m = F.col("n") - 1
     pos = (m - 1) / 2.0
-    lo_i = F.floor(pos)
-    hi_i = F.ceil(pos)
-    base = F.floor((F.col("_n") - 2) / 2.0)
+    base = F.floor((F.col("n") - 2) / 2.0)
 
     def original(i: Column) -> Column:
         j = F.when(i < F.col("below"), i).otherwise(i + 1) - base
         return F.when(j == 0, F.col("_v0")).when(j == 1, F.col("_v1")).otherwise(F.col("_v2"))
 
     median = F.when(m <= 0, F.lit(None).cast("double")).otherwise(
-        interpolate(original(lo_i), original(hi_i), pos)
+        interpolate(original(F.floor(pos)), original(F.ceil(pos)), pos)
     )
     return joined.select(*keys, value, median.alias(out))
+
+
+def leave_one_out_medians(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    per_value, per_group = order_statistics(df, keys, value)
+    return leave_one_out(per_value, per_group, keys, value, out)

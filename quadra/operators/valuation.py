@@ -154,14 +154,10 @@ def nearest_comparables(requests: DataFrame, properties: DataFrame, params: Para
     request's neighborhood (an absent one compares as empty text), then the rest;
     within each, smallest area gap with NULL area as 0; then smallest id."""
     kmax = params.max_comparables
-    payload = ["neighborhood", "external_id", "property_type", "price_brl", "area_m2", "price_per_m2",
-               "source_url", "title", "collected_at"]
-    pool = (
-        filter_sane_price(properties, params=params)
-        .filter(F.col("property_type").isNotNull())
-        .select("municipality_id", F.col("property_type").alias("ptype"), "id",
-                F.coalesce(F.col("area_m2"), F.lit(0.0)).alias("a"), *payload)
-    )
+    sane = filter_sane_price(properties, params=params).filter(F.col("property_type").isNotNull())
+    # The search carries only the columns it ranks on; the rest is attached to the winners.
+    pool = sane.select("municipality_id", F.col("property_type").alias("ptype"), "id",
+                       F.coalesce(F.col("area_m2"), F.lit(0.0)).alias("a"), "neighborhood")
     valid = requests.filter(F.col("status") == VALID).select(
         "request_id", "municipality_id", F.col("property_type").alias("ptype"),
         F.coalesce(F.col("neighborhood"), F.lit("")).alias("key"),
@@ -170,9 +166,9 @@ def nearest_comparables(requests: DataFrame, properties: DataFrame, params: Para
     town = ["municipality_id", "ptype"]
     # Distinct request shapes: repeated requests share one search.
     shapes = valid.select(*town, "key", "x").distinct()
+    town_shapes = shapes.select(*town, "x").distinct()
     # Class 0: rows without neighborhood.
-    c0 = _nearest_by_area(pool.filter(F.col("neighborhood").isNull()), shapes.select(*town, "x").distinct(),
-                          town, kmax)
+    c0 = _nearest_by_area(pool.filter(F.col("neighborhood").isNull()), town_shapes, town, kmax)
     c0 = shapes.join(c0, town + ["x"]).withColumn("_class", F.lit(0))
     # Class 1: rows of the request's own neighborhood.
     pool1 = pool.filter(F.col("neighborhood").isNotNull()).withColumn("key", F.col("neighborhood"))
@@ -180,10 +176,9 @@ def nearest_comparables(requests: DataFrame, properties: DataFrame, params: Para
     # Class 2: rows of other neighborhoods. Only needed when classes 0 and 1
     # hold fewer than k rows, so fewer than k same-neighborhood rows can be
     # among the 2k nearest of all named rows on either side.
-    c2 = _nearest_by_area(pool.filter(F.col("neighborhood").isNotNull()), shapes.select(*town, "x").distinct(),
-                          town, 2 * kmax)
+    c2 = _nearest_by_area(pool.filter(F.col("neighborhood").isNotNull()), town_shapes, town, 2 * kmax)
     c2 = shapes.join(c2, town + ["x"]).filter(F.col("neighborhood") != F.col("key")).withColumn("_class", F.lit(2))
-    cols = town + ["key", "x", "_class", "id", "a"] + payload
+    cols = town + ["key", "x", "_class", "id", "a"]
     # The classes are disjoint: NULL, equal and different neighborhoods.
     candidates = c0.select(*cols).unionByName(c1.select(*cols)).unionByName(c2.select(*cols))
     order = Window.partitionBy(*town, "key", "x").orderBy(
@@ -191,7 +186,10 @@ def nearest_comparables(requests: DataFrame, properties: DataFrame, params: Para
     )
     best = candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= F.lit(kmax))
     k_of_tier = F.create_map(*[x for t, k in params.comparables.items() for x in (F.lit(t), F.lit(k))])
-    out = valid.join(best, town + ["key", "x"]).filter(F.col("rank") <= k_of_tier[F.col("tier")])
+    chosen = valid.join(best, town + ["key", "x"]).filter(F.col("rank") <= k_of_tier[F.col("tier")])
+    payload = sane.select("id", "neighborhood", "external_id", "property_type", "price_brl", "area_m2",
+                          "price_per_m2", "source_url", "title", "collected_at")
+    out = chosen.select("request_id", "rank", "id").join(payload, "id")
     return out.select(
         "request_id", F.col("rank").cast("int").alias("rank"), "id", "neighborhood", "external_id",
         "property_type", "price_brl", "area_m2", "price_per_m2", "source_url", "title", "collected_at",

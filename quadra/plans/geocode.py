@@ -70,19 +70,18 @@ def impute_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_neighborhoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leave-one-out check of every listing against its key's other listings."""
     t = Tables(spark, base_dir)
-    keyed = G.keyed_points(t.listings, t.municipalities)
-    checks = G.neighborhood_check(keyed)
-    return keyed.select("id", "neighborhood").join(checks, "id", "left").select(
-        "id", "neighborhood", "distance_to_centroid_m", G.verdict(F.col("distance_to_centroid_m")).alias("neighborhood_check")
+    checked = G.with_neighborhood_check(G.keyed_points(t.listings, t.municipalities))
+    return checked.select(
+        "id", "neighborhood", "distance_to_centroid_m",
+        G.verdict(F.col("distance_to_centroid_m")).alias("neighborhood_check"),
     )
 
 
 def neighborhood_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Located listings more than the threshold away from their key's other listings."""
     t = Tables(spark, base_dir)
-    keyed = G.keyed_points(t.listings, t.municipalities)
-    checks = G.neighborhood_check(keyed).filter(G.verdict(F.col("distance_to_centroid_m")) == CHECK_NO)
-    return keyed.join(checks, "id").select(
+    checked = G.with_neighborhood_check(G.keyed_points(t.listings, t.municipalities))
+    return checked.filter(G.verdict(F.col("distance_to_centroid_m")) == CHECK_NO).select(
         "id", "municipality_id", "neighborhood", "source_url",
         F.col("own_lat").alias("latitude"), F.col("own_lng").alias("longitude"), "distance_to_centroid_m",
     )
