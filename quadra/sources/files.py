@@ -78,6 +78,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ";", header: list[str] | None
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -95,6 +97,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("enforceSchema", True)
         .schema(text_schema)
