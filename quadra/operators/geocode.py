@@ -18,7 +18,8 @@ from quadra.config import (
     CHECK_NA, CHECK_NO, CHECK_YES, DEFAULT_PARAMS, PRECISION_CENTROID, PRECISION_NONE, PRECISION_OWN, Params,
 )
 from quadra.functions.geo import haversine_m, repaired_point, whole_metres
-from quadra.functions.text import neighborhood_key
+from quadra.functions.text import add_neighborhood_key as add_key_column
+from quadra.operators.partitioning import spread_for_cpu
 from quadra.operators.quantiles import leave_one_out, order_statistics
 
 KEY = ["municipality_id", "neighborhood"]
@@ -48,9 +49,7 @@ def _drop_town(df: DataFrame) -> DataFrame:
 def add_neighborhood_key(listings: DataFrame, municipalities: DataFrame, out: str = "neighborhood") -> DataFrame:
     """Add the cleaned key of ``neighborhood_raw`` for the listing's town."""
     t = with_town(listings, municipalities)
-    return _drop_town(
-        t.withColumn(out, neighborhood_key(F.col("neighborhood_raw"), F.col("_town_name"), F.col("_town_state")))
-    )
+    return _drop_town(add_key_column(t, "neighborhood_raw", "_town_name", "_town_state", out))
 
 
 def add_repaired_point(df: DataFrame, lat_out: str = "own_lat", lng_out: str = "own_lng") -> DataFrame:
@@ -75,7 +74,7 @@ def landmark_distances(listings: DataFrame, municipalities: DataFrame, params: P
 
 def keyed_points(listings: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Listings with ``neighborhood`` key and repaired ``own_lat``/``own_lng``."""
-    return add_repaired_point(add_neighborhood_key(listings, municipalities))
+    return add_repaired_point(add_neighborhood_key(spread_for_cpu(listings), municipalities))
 
 
 def _pool(keyed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quadra.config import DEFAULT_PARAMS, Params
 from quadra.functions import html as H
 from quadra.functions.urls import listing_ref, resolve_links
+from quadra.operators.partitioning import spread_for_cpu
 
 _MAX_ORDER = 2147483647
 
@@ -31,7 +32,7 @@ def agency_index_pages(agencies: DataFrame, municipalities: DataFrame) -> DataFr
 def _index_fetches(pages: DataFrame, agencies: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Status-200 fetches with HTML of agency index pages, one row per (fetch, agency)."""
     fetched = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull()).select("page_id", "url", "html")
-    return fetched.join(agency_index_pages(agencies, municipalities), "url")
+    return spread_for_cpu(fetched.join(agency_index_pages(agencies, municipalities), "url"))
 
 
 def found_links(pages: DataFrame, agencies: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -148,7 +149,9 @@ def profile_pages(pages: DataFrame, agencies: DataFrame) -> DataFrame:
         .groupBy("url").agg(F.min("_o").alias("_o"))
         .select("url", F.col("_o.source").alias("source"))
     )
-    rows = pages.drop("source").join(owners, "url").filter((F.col("http_status") == 200) | (F.col("http_status") == 0))
+    rows = spread_for_cpu(
+        pages.drop("source").join(owners, "url").filter((F.col("http_status") == 200) | (F.col("http_status") == 0))
+    )
     html = F.coalesce(F.col("html"), F.lit(""))
     no_comments = H.without_comments(html)
     clean = H.without_comments_and_scripts(html)

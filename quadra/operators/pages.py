@@ -17,6 +17,7 @@ from quadra.config import (
 )
 from quadra.functions.geo import in_box
 from quadra.functions.html import first_map_point
+from quadra.operators.partitioning import spread_for_cpu
 
 EXTRACTION_COLUMNS = ["id", "source", "url", "latitude", "longitude", "status", "http_status"]
 
@@ -24,7 +25,7 @@ EXTRACTION_COLUMNS = ["id", "source", "url", "latitude", "longitude", "status",
 def extract_map_coordinates(pages: DataFrame) -> DataFrame:
     """First accepted map point of every page with HTML."""
     return (
-        pages.filter(F.col("html").isNotNull())
+        spread_for_cpu(pages.filter(F.col("html").isNotNull()))
         .select("page_id", first_map_point(F.col("html")).alias("_mp"))
         .select("page_id", F.col("_mp.lat").alias("latitude"), F.col("_mp.lng").alias("longitude"))
     )
@@ -33,7 +34,7 @@ def extract_map_coordinates(pages: DataFrame) -> DataFrame:
 def with_classification(pages: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Add ``status``, ``latitude`` and ``longitude`` of each fetch from its HTTP
     outcome and embedded point (the map patterns run once per page)."""
-    located = pages.withColumn("_mp", first_map_point(F.col("html")))
+    located = spread_for_cpu(pages).withColumn("_mp", first_map_point(F.col("html")))
     lat, lng = F.col("_mp.lat"), F.col("_mp.lng")
     html = F.col("html")
     status = (
