@@ -312,3 +312,28 @@ def test_apply_coordinates_and_syncs(spark):
         "neighborhood string")
     assert U.sync_neighborhoods(served, geocoded).first().neighborhood is None
     assert U.sync_coordinates(served, geocoded).first()._updated is False
+
+
+def test_profile_pages_classes(spark):
+    # Invented index pages: listing cards, a search form only, nothing, and a failed fetch.
+    easy = ('<title>Imobiliária &amp; Cia</title><div class="card-imovel"><a href="/imovel/1">x</a></div>'
+            '<a href="/imovel/1">dup</a><a href="/IMOVEL/2">y</a><!-- <form> --><script>fetch("/x")</script>')
+    medium = '<form action="/busca"><select name="t"></select><input name="q"></form><script>var API = 1;</script>'
+    hard = "<p>nothing here</p>"
+    agencies = spark.createDataFrame(
+        [("SRC", "Agency", 1, 1, True, [f"https://www.src.test/{i}" for i in range(5)], ["/imovel/"])], AGENCIES)
+    pages = spark.createDataFrame([
+        _page(1, easy, url="https://www.src.test/0"), _page(2, medium, url="https://www.src.test/1"),
+        _page(3, hard, url="https://www.src.test/2"), _page(4, None, 0, url="https://www.src.test/3"),
+        _page(5, None, 503, url="https://www.src.test/4"), _page(6, easy, url="https://elsewhere.test/"),
+    ], FETCHED_PAGES)
+    got = {r.page_id: r for r in K.profile_pages(pages, agencies).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    e = got[1]
+    assert (e.difficulty, e.title, e.containers, e.links, e.example_links, e.form_controls, e.api_hint) == (
+        "easy", "Imobiliária & Cia", 1, 2, ["/IMOVEL/2", "/imovel/1"], 0, True)
+    assert (got[2].difficulty, got[2].form_controls, got[2].api_hint, got[2].title) == ("medium", 3, True, "?")
+    assert (got[3].difficulty, got[3].api_hint) == ("hard", False)
+    assert (got[4].difficulty, got[4].html_length, got[4].title) == ("error", None, None)
+    summary = {r.difficulty: r.pages for r in K.profile_summary(K.profile_pages(pages, agencies)).collect()}
+    assert summary == {"easy": 1, "medium": 1, "hard": 1, "error": 1}
