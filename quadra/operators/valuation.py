@@ -166,21 +166,31 @@ def nearest_comparables(requests: DataFrame, properties: DataFrame, params: Para
     town = ["municipality_id", "ptype"]
     # Distinct request shapes: repeated requests share one search.
     shapes = valid.select(*town, "key", "x").distinct()
-    town_shapes = shapes.select(*town, "x").distinct()
-    # Class 0: rows without neighborhood.
-    c0 = _nearest_by_area(pool.filter(F.col("neighborhood").isNull()), town_shapes, town, kmax)
-    c0 = shapes.join(c0, town + ["x"]).withColumn("_class", F.lit(0))
-    # Class 1: rows of the request's own neighborhood.
-    pool1 = pool.filter(F.col("neighborhood").isNotNull()).withColumn("key", F.col("neighborhood"))
-    c1 = _nearest_by_area(pool1, shapes, town + ["key"], kmax).withColumn("_class", F.lit(1))
-    # Class 2: rows of other neighborhoods. Only needed when classes 0 and 1
-    # hold fewer than k rows, so fewer than k same-neighborhood rows can be
-    # among the 2k nearest of all named rows on either side.
-    c2 = _nearest_by_area(pool.filter(F.col("neighborhood").isNotNull()), town_shapes, town, 2 * kmax)
-    c2 = shapes.join(c2, town + ["x"]).filter(F.col("neighborhood") != F.col("key")).withColumn("_class", F.lit(2))
-    cols = town + ["key", "x", "_class", "id", "a"]
-    # The classes are disjoint: NULL, equal and different neighborhoods.
-    candidates = c0.select(*cols).unionByName(c1.select(*cols)).unionByName(c2.select(*cols))
+    # One search over three kinds of group per town and type: rows without a
+    # neighborhood, rows of one neighborhood, and all rows with a neighborhood.
+    # A pool row serves its own neighborhood's group and the group of all named
+    # rows; a request looks in its neighborhood's group and the two others.
+    no_hood, any_hood = "\u0001none", "\u0001any"
+    pool_groups = pool.select(
+        *town, "id", "a", "neighborhood",
+        F.explode(F.when(F.col("neighborhood").isNull(), F.array(F.lit(no_hood)))
+                  .otherwise(F.array(F.col("neighborhood"), F.lit(any_hood)))).alias("g"),
+    )
+    shape_groups = shapes.select(*town, "key", "x",
+                                 F.explode(F.array(F.col("key"), F.lit(no_hood), F.lit(any_hood))).alias("g"))
+    # 2k per side: the "any" group is only needed when the request's own
+    # neighborhood holds fewer than k rows, so at least k of its 2k nearest on
+    # each side belong to other neighborhoods.
+    found = _nearest_by_area(pool_groups, shape_groups.select(*town, "g", "x").distinct(), town + ["g"], 2 * kmax)
+    matched = shape_groups.join(found, town + ["g", "x"])
+    candidates = matched.filter(
+        (F.col("g") == no_hood) | (F.col("g") == F.col("key"))
+        | ((F.col("g") == any_hood) & (F.col("neighborhood") != F.col("key")))
+    ).select(
+        *town, "key", "x", "id", "a",
+        F.when(F.col("neighborhood").isNull(), F.lit(0)).when(F.col("neighborhood") == F.col("key"), F.lit(1))
+        .otherwise(F.lit(2)).alias("_class"),
+    )
     order = Window.partitionBy(*town, "key", "x").orderBy(
         "_class", F.abs(F.col("a") - F.col("x")), "id"
     )
