@@ -4,11 +4,11 @@ Groups are always keyed by ``(municipality_id, neighborhood)`` because names
 repeat across towns. Every row counts, repeated URLs included. Price
 statistics only use the sane band of stored price per m².
 
-Scale notes: the statistics are one hash aggregation with map-side partial
-aggregation, so a hot neighborhood does not pile its rows on one task. The
-exact median buffers hold a group's distinct values; money and areas are
-stored with two decimals, which bounds them. Top-k windows filter on a literal
-rank, so Spark applies a partial per-partition group limit before the shuffle.
+Scale notes: counts, means and extremes are one hash aggregation with map-side
+partial aggregation, so a hot neighborhood does not pile its rows on one task.
+Exact medians come from per-value histograms shuffled by (group, value). Top-k
+windows filter on a literal rank, so Spark applies a partial per-partition
+group limit before the shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quadra.config import DEFAULT_PARAMS, Params
 from quadra.functions.rounding import round_half_up
 from quadra.operators.filters import filter_purpose, filter_sane_price, is_sane_price, market_of
+from quadra.operators.quantiles import exact_quantiles
 
 GROUP = ["municipality_id", "neighborhood"]
 
@@ -36,21 +37,42 @@ def _round_coord(c: Column) -> Column:
     return round_half_up(c, 6)
 
 
-def stats_aggregates(params: Params = DEFAULT_PARAMS) -> list[Column]:
-    """Per-group statistics of the neighborhood reports, in output order."""
+def _sane(params: Params) -> Column:
     pm2 = F.col("price_per_m2")
-    sane_pm2 = F.when(F.coalesce(is_sane_price(pm2, params), F.lit(False)), pm2)
-    return [
+    return F.when(F.coalesce(is_sane_price(pm2, params), F.lit(False)), pm2)
+
+
+def group_statistics(rows: DataFrame, keys: list[str], params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Per group: the report statistics, in output order.
+
+    Counts, means and extremes are one hash aggregation; the two medians come
+    from per-value histograms (see :func:`quadra.operators.quantiles.exact_quantiles`),
+    so a group holding a large share of the rows never meets in one task.
+    """
+    sane_pm2 = _sane(params)
+    simple = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"),
         F.count(sane_pm2).alias("n_com_m2"),
-        _round_money(F.percentile(sane_pm2, 0.5)).alias("median_pm2"),
-        _round_money(F.avg(sane_pm2)).alias("mean_pm2"),
-        _round_money(F.min(sane_pm2)).alias("min_pm2"),
-        _round_money(F.max(sane_pm2)).alias("max_pm2"),
-        _round_money(F.percentile(F.col("area_m2"), 0.5)).alias("median_area"),
-        _round_coord(F.avg("latitude")).alias("avg_lat"),
-        _round_coord(F.avg("longitude")).alias("avg_lng"),
-    ]
+        F.avg(sane_pm2).alias("_mean"),
+        F.min(sane_pm2).alias("_min"),
+        F.max(sane_pm2).alias("_max"),
+        F.avg("latitude").alias("_lat"),
+        F.avg("longitude").alias("_lng"),
+    )
+    medians = exact_quantiles(rows, keys, {"pm2": sane_pm2, "area": F.col("area_m2")}, [0.5])
+    medians = medians.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "pm2_0", "area_0")
+    # Grouping keys may be NULL (the all-types market), so match them null-safely.
+    on = [simple[k].eqNullSafe(medians[f"_m_{k}"]) for k in keys]
+    return simple.join(medians, on, "left").select(
+        *keys, "total", "n_com_m2",
+        _round_money(F.col("pm2_0")).alias("median_pm2"),
+        _round_money(F.col("_mean")).alias("mean_pm2"),
+        _round_money(F.col("_min")).alias("min_pm2"),
+        _round_money(F.col("_max")).alias("max_pm2"),
+        _round_money(F.col("area_0")).alias("median_area"),
+        _round_coord(F.col("_lat")).alias("avg_lat"),
+        _round_coord(F.col("_lng")).alias("avg_lng"),
+    )
 
 
 STATS_COLUMNS = [
@@ -65,7 +87,7 @@ def neighborhood_stats(properties: DataFrame, purpose: str = "venda", property_t
     rows = filter_purpose(properties, purpose).filter(F.col("neighborhood").isNotNull())
     if property_type:
         rows = rows.filter(F.col("property_type") == F.lit(property_type))
-    return rows.groupBy(*GROUP).agg(*stats_aggregates(params))
+    return group_statistics(rows, GROUP, params)
 
 
 def rank_by_total(stats: DataFrame, partition: list[str], name_col: str = "neighborhood",
@@ -158,7 +180,7 @@ def explore_neighborhoods(properties: DataFrame, purpose: str = "venda", propert
     rows = filter_purpose(properties, purpose).filter(F.col("neighborhood").isNotNull())
     if property_type:
         rows = rows.filter(F.col("property_type") == F.lit(property_type))
-    stats = rows.groupBy(*GROUP).agg(*stats_aggregates(params))
+    stats = group_statistics(rows, GROUP, params)
     ranked = rank_by_total(stats, ["municipality_id"]).withColumn(
         "neighborhoods_total", F.count(F.lit(1)).over(Window.partitionBy("municipality_id"))
     )
@@ -206,7 +228,7 @@ def explore_all_markets(properties: DataFrame, params: Params = DEFAULT_PARAMS)
         .withColumn("market_type", F.explode(types))
     )
     keys = ["municipality_id", "market", "market_type", "neighborhood"]
-    stats = rows.groupBy(*keys).agg(*stats_aggregates(params))
+    stats = group_statistics(rows, keys, params)
     ranked = rank_by_total(stats, ["municipality_id", "market", "market_type"])
     return ranked.select(
         "municipality_id",

@@ -127,12 +127,18 @@ def process_pending(pending: DataFrame, pages: DataFrame, params: Params = DEFAU
     return pending.join(outcomes, "url").select(*EXTRACTION_COLUMNS)
 
 
+def merge_extractions(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """The extraction file after a run: the last non-error row per URL of earlier
+    runs, plus this run's rows (which only cover URLs without a finished row)."""
+    return done_rows(previous).unionByName(new.select(*EXTRACTION_COLUMNS))
+
+
 def extract_detail_coordinates(listings: DataFrame, agencies: DataFrame, pages: DataFrame,
                                extractions: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """The rewritten extraction file: every finished row, plus this run's outcomes."""
     targets = extraction_targets(listings, agencies)
     pending = pending_urls(targets, extractions)
-    return done_rows(extractions).unionByName(process_pending(pending, pages, params))
+    return merge_extractions(extractions, process_pending(pending, pages, params))
 
 
 def extraction_summary(listings: DataFrame, agencies: DataFrame, pages: DataFrame,

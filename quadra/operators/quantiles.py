@@ -101,3 +101,34 @@ def leave_one_out(per_value: DataFrame, per_group: DataFrame, keys: list[str], v
 def leave_one_out_medians(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     per_value, per_group = order_statistics(df, keys, value)
     return leave_one_out(per_value, per_group, keys, value, out)
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], values: dict[str, Column], qs: list[float]) -> DataFrame:
+    """Interpolated quantiles ``qs`` of several value columns per group, in one histogram pass.
+
+    ``values`` maps an output prefix to a value expression (NULL values are
+    skipped). Returns ``keys``, ``n_<prefix>`` and ``<prefix>_<k>`` for the
+    ``k``-th entry of ``qs``, NULL for groups without values. Counts are
+    pre-aggregated per ``(group, value)`` before the shuffle, and only the
+    group's distinct values meet in one task.
+    """
+    pairs = df.select(
+        *keys,
+        F.explode(F.array(*[F.struct(F.lit(name).alias("axis"), expr.cast("double").alias("v"))
+                            for name, expr in values.items()])).alias("_p"),
+    ).select(*keys, "_p.axis", "_p.v").filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    h = value_histogram(pairs, keys + ["axis"], "v")
+    n = F.col("n")
+    aggs = [F.first("n").alias("n")]
+    for i, q in enumerate(qs):
+        pos = (n - 1) * q
+        aggs += [value_at(F.floor(pos), "v").alias(f"_lo{i}"), value_at(F.ceil(pos), "v").alias(f"_hi{i}")]
+    per_axis = h.groupBy(*keys, "axis").agg(*aggs)
+    for i, q in enumerate(qs):
+        per_axis = per_axis.withColumn(f"_q{i}", interpolate(F.col(f"_lo{i}"), F.col(f"_hi{i}"), (F.col("n") - 1) * q))
+    out = []
+    for name in values:
+        is_axis = F.col("axis") == name
+        out.append(F.max(F.when(is_axis, F.col("n"))).alias(f"n_{name}"))
+        out += [F.max(F.when(is_axis, F.col(f"_q{i}"))).alias(f"{name}_{i}") for i in range(len(qs))]
+    return per_axis.groupBy(*keys).agg(*out)

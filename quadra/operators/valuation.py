@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quadra.config import BASIS_FALLBACK, BASIS_NEIGHBORHOOD, DEFAULT_PARAMS, Params
 from quadra.functions.rounding import money_times_area, round_half_up
 from quadra.operators.filters import filter_sane_price
+from quadra.operators.quantiles import exact_quantiles
 
 VALID, INVALID, NO_COMPARABLES, OK = "valid", "invalid_request", "no_comparables", "ok"
 
@@ -44,12 +45,13 @@ def validate_requests(requests: DataFrame, params: Params = DEFAULT_PARAMS) -> D
 
 
 def _quartiles(rows: DataFrame, keys: list[str]) -> DataFrame:
-    q = F.percentile(F.col("price_per_m2"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        *keys, "n",
-        round_half_up(F.col("_q")[0], 2).alias("p25_pm2"),
-        round_half_up(F.col("_q")[1], 2).alias("median_pm2"),
-        round_half_up(F.col("_q")[2], 2).alias("p75_pm2"),
+    """Count and rounded interpolated quartiles of price per m² per group."""
+    q = exact_quantiles(rows, keys, {"pm2": F.col("price_per_m2")}, [0.25, 0.5, 0.75])
+    return q.select(
+        *keys, F.col("n_pm2").alias("n"),
+        round_half_up(F.col("pm2_0"), 2).alias("p25_pm2"),
+        round_half_up(F.col("pm2_1"), 2).alias("median_pm2"),
+        round_half_up(F.col("pm2_2"), 2).alias("p75_pm2"),
     )
 
 

@@ -123,3 +123,29 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a database table into table ``name``'s declared schema.
+
+    With ``partition_column`` and bounds, Spark reads ``num_partitions`` ranges
+    of that column in parallel instead of one connection reading everything.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+                  .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions)))
+    return conform(reader.load(), SCHEMAS[name])
+
+
+def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                     batch_size: int = 500, mode: str = "append") -> None:
+    """Write ``df`` to a database table in batched inserts, one connection per partition."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", str(batch_size))
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.mode(mode).save()
