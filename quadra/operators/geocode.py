@@ -21,6 +21,7 @@ from quadra.functions.geo import haversine_m, repaired_point, whole_metres
 from quadra.functions.text import add_neighborhood_key as add_key_column
 from quadra.operators.partitioning import spread_for_cpu
 from quadra.operators.quantiles import leave_one_out, order_statistics
+from quadra.sources.files import shared_dir
 
 KEY = ["municipality_id", "neighborhood"]
 
@@ -77,10 +78,23 @@ def keyed_points(listings: DataFrame, municipalities: DataFrame) -> DataFrame:
     return add_repaired_point(add_neighborhood_key(spread_for_cpu(listings), municipalities))
 
 
-def _pool(keyed: DataFrame) -> DataFrame:
-    """Rows with a key and their own point, as (key, axis, value) pairs of both axes."""
+def point_pool(keyed: DataFrame) -> DataFrame:
+    """Rows with a key and their own point, as ``(municipality_id, neighborhood,
+    own_lat, own_lng)``.
+
+    The centroids, the per-value ranks and the point checks all read this
+    narrow table, so it is checkpointed once in the session's shared
+    checkpoint folder instead of re-reading and re-cleaning the listings for
+    each of them.
+    """
+    shared_dir(keyed.sparkSession)
     pts = keyed.filter(F.col("neighborhood").isNotNull() & F.col("own_lat").isNotNull())
-    return pts.select(
+    return pts.select(*KEY, "own_lat", "own_lng").checkpoint(eager=True)
+
+
+def _pool(points: DataFrame) -> DataFrame:
+    """Both axes of the point pool as (key, axis, value) rows."""
+    return points.select(
         *KEY,
         F.explode(F.array(
             F.struct(F.lit("lat").alias("axis"), F.col("own_lat").alias("v")),
@@ -89,9 +103,15 @@ def _pool(keyed: DataFrame) -> DataFrame:
     ).select(*KEY, "_p.axis", "_p.v")
 
 
-def _axis_statistics(keyed: DataFrame):
-    """Histogram statistics of both axes of every key in one pass."""
-    return order_statistics(_pool(keyed), KEY + ["axis"], "v")
+# Coordinates have 7 decimals, so a large neighborhood can hold very many
+# distinct values; ranking runs per 0.0001 degree bucket (about 11 m) and per
+# group over occupied buckets, which bounds every window.
+COORDINATE_BUCKET_DEG = 0.0001
+
+
+def _axis_statistics(points: DataFrame):
+    """Histogram statistics of both axes of every key in one pass over the point pool."""
+    return order_statistics(_pool(points), KEY + ["axis"], "v", COORDINATE_BUCKET_DEG)
 
 
 def _centroids_from(per_group: DataFrame) -> DataFrame:
@@ -102,13 +122,13 @@ def _centroids_from(per_group: DataFrame) -> DataFrame:
     )
 
 
-def neighborhood_centroids(keyed: DataFrame) -> DataFrame:
+def neighborhood_centroids(keyed: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """Interpolated medians of latitude and longitude per key, from rows with their own point."""
-    _, per_group = _axis_statistics(keyed)
+    _, per_group = _axis_statistics(points if points is not None else point_pool(keyed))
     return _centroids_from(per_group)
 
 
-def _point_checks(keyed: DataFrame, per_value: DataFrame, per_group: DataFrame,
+def _point_checks(points: DataFrame, per_value: DataFrame, per_group: DataFrame,
                   params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Per distinct (key, own point): distance to the medians of the key's other rows.
 
@@ -118,10 +138,7 @@ def _point_checks(keyed: DataFrame, per_value: DataFrame, per_group: DataFrame,
     loo = leave_one_out(per_value, per_group, KEY + ["axis"], "v", "peer")
     peer_lat = loo.filter(F.col("axis") == "lat").select(*KEY, F.col("v").alias("own_lat"), F.col("peer").alias("peer_lat"))
     peer_lng = loo.filter(F.col("axis") == "lng").select(*KEY, F.col("v").alias("own_lng"), F.col("peer").alias("peer_lng"))
-    points = keyed.filter(F.col("neighborhood").isNotNull() & F.col("own_lat").isNotNull()).select(
-        *KEY, "own_lat", "own_lng"
-    ).distinct()
-    j = points.join(peer_lat, KEY + ["own_lat"]).join(peer_lng, KEY + ["own_lng"])
+    j = points.distinct().join(peer_lat, KEY + ["own_lat"]).join(peer_lng, KEY + ["own_lng"])
     dist = whole_metres(haversine_m(F.col("own_lat"), F.col("own_lng"), F.col("peer_lat"), F.col("peer_lng"),
                                     params.earth_radius_m))
     return j.select(*KEY, "own_lat", "own_lng", dist.alias("distance_to_centroid_m"))
@@ -163,8 +180,9 @@ def impute(keyed: DataFrame, centroids: DataFrame) -> DataFrame:
 def with_neighborhood_check(keyed: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Add ``distance_to_centroid_m``: for rows with their own point and a key, the
     distance to the median point of the key's other rows (NULL without a peer)."""
-    per_value, per_group = _axis_statistics(keyed)
-    checks = _point_checks(keyed, per_value, per_group, params)
+    points = point_pool(keyed)
+    per_value, per_group = _axis_statistics(points)
+    checks = _point_checks(points, per_value, per_group, params)
     return left_join_on_present_keys(keyed, checks, KEY + ["own_lat", "own_lng"])
 
 
@@ -191,9 +209,10 @@ def geocode_listings(listings: DataFrame, municipalities: DataFrame, params: Par
     listing then takes its key's centroid and its point's check in two joins.
     """
     keyed = keyed_points(listings, municipalities)
-    per_value, per_group = _axis_statistics(keyed)
+    points = point_pool(keyed)
+    per_value, per_group = _axis_statistics(points)
     centroids = _centroids_from(per_group)
-    checks = _point_checks(keyed, per_value, per_group, params)
+    checks = _point_checks(points, per_value, per_group, params)
     located = impute(keyed, centroids)
     located = left_join_on_present_keys(located, checks, KEY + ["own_lat", "own_lng"])
     located = with_town(located, municipalities)

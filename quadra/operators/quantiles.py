@@ -17,16 +17,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def value_histogram(df: DataFrame, keys: list[str], value: str, bucket_width: float | None = None) -> DataFrame:
     """Per ``(keys, value)``: count ``c``, cumulative count ``cum``, rows before
-    it ``below`` and group size ``n``. NULL values are skipped."""
+    it ``below`` and group size ``n``. NULL values are skipped.
+
+    Without ``bucket_width`` the running count is one window over the group's
+    distinct values. With it, values fall into buckets ``floor(value /
+    bucket_width)``: one window runs over a group's bucket totals and another
+    over the distinct values of each (group, bucket), so no task receives all
+    distinct values of a large group.
+    """
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
+    upto = Window.unboundedPreceding, Window.currentRow
+    if bucket_width is None:
+        ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(*upto)
+        return (
+            counts.withColumn("cum", F.sum("c").over(ordered))
+            .withColumn("n", F.sum("c").over(Window.partitionBy(*keys)))
+            .withColumn("below", F.col("cum") - F.col("c"))
+        )
+    bucketed = counts.withColumn("_bucket", F.floor(F.col(value) / F.lit(bucket_width)))
+    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("c").alias("_bc"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*upto)
+    totals = (
+        totals.withColumn("_before", F.sum("_bc").over(by_bucket) - F.col("_bc"))
+        .withColumn("n", F.sum("_bc").over(Window.partitionBy(*keys)))
+        .drop("_bc")
+    )
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(*upto)
+    ranked = bucketed.withColumn("_wcum", F.sum("c").over(within))
+    totals = totals.select(*[F.col(k).alias(f"_t_{k}") for k in keys + ["_bucket"]], "_before", "n")
+    # Grouping keys may be NULL, so buckets are matched null-safely.
+    on = [ranked[k].eqNullSafe(totals[f"_t_{k}"]) for k in keys + ["_bucket"]]
     return (
-        counts.withColumn("cum", F.sum("c").over(ordered))
-        .withColumn("n", F.sum("c").over(whole))
+        ranked.join(totals, on)
+        .withColumn("cum", F.col("_before") + F.col("_wcum"))
         .withColumn("below", F.col("cum") - F.col("c"))
+        .drop("_bucket", "_before", "_wcum", *[f"_t_{k}" for k in keys + ["_bucket"]])
     )
 
 
@@ -41,7 +68,8 @@ def interpolate(lo: Column, hi: Column, position: Column) -> Column:
     return F.when((low == high) | (lo == hi), lo).otherwise((high - position) * lo + (position - low) * hi)
 
 
-def order_statistics(df: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, DataFrame]:
+def order_statistics(df: DataFrame, keys: list[str], value: str,
+                     bucket_width: float | None = None) -> tuple[DataFrame, DataFrame]:
     """One histogram pass giving what medians and leave-one-out medians need.
 
     Returns ``(per_value, per_group)``: ``per_value`` has ``keys, value, below``;
@@ -49,7 +77,7 @@ def order_statistics(df: DataFrame, keys: list[str], value: str) -> tuple[DataFr
     ``_v2`` at sorted positions ``a``, ``a + 1``, ``a + 2`` with
     ``a = (n - 2) div 2``.
     """
-    h = value_histogram(df, keys, value)
+    h = value_histogram(df, keys, value, bucket_width)
     n = F.col("n")
     pos = (n - 1) / 2.0
     a = F.floor((n - 2) / 2.0)
@@ -103,7 +131,8 @@ def leave_one_out_medians(df: DataFrame, keys: list[str], value: str, out: str)
     return leave_one_out(per_value, per_group, keys, value, out)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], values: dict[str, Column], qs: list[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], values: dict[str, Column], qs: list[float],
+                    bucket_width: float | None = None) -> DataFrame:
     """Interpolated quantiles ``qs`` of several value columns per group, in one histogram pass.
 
     ``values`` maps an output prefix to a value expression (NULL values are
@@ -117,7 +146,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], values: dict[str, Column], q
         F.explode(F.array(*[F.struct(F.lit(name).alias("axis"), expr.cast("double").alias("v"))
                             for name, expr in values.items()])).alias("_p"),
     ).select(*keys, "_p.axis", "_p.v").filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    h = value_histogram(pairs, keys + ["axis"], "v")
+    h = value_histogram(pairs, keys + ["axis"], "v", bucket_width)
     n = F.col("n")
     aggs = [F.first("n").alias("n")]
     for i, q in enumerate(qs):
