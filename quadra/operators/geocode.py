@@ -19,6 +19,7 @@ from quadra.config import (
 )
 from quadra.functions.geo import haversine_m, repaired_point, whole_metres
 from quadra.functions.text import add_neighborhood_key as add_key_column
+from quadra.operators.joins import left_join_on_present_keys
 from quadra.operators.partitioning import spread_for_cpu
 from quadra.operators.quantiles import leave_one_out, order_statistics
 from quadra.sources.files import shared_dir
@@ -144,24 +145,6 @@ def _point_checks(points: DataFrame, per_value: DataFrame, per_group: DataFrame,
     return j.select(*KEY, "own_lat", "own_lng", dist.alias("distance_to_centroid_m"))
 
 
-def left_join_on_present_keys(df: DataFrame, other: DataFrame, keys: list[str], spread: str = "id") -> DataFrame:
-    """Left join on ``keys`` where rows with a NULL key cannot match.
-
-    Such rows would all hash to one shuffle partition; instead their text key
-    (``keys[1]``) is replaced, for the join only, by a unique value built from
-    ``spread`` that matches nothing, so they spread evenly in the same pass.
-    """
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    text_key = keys[1]
-    join_key = F.when(present, F.col(text_key)).otherwise(F.concat(F.lit("\u0000"), F.col(spread).cast("string")))
-    left = df.withColumn("_jk", join_key)
-    right = other.withColumnRenamed(text_key, "_jk")
-    on = [k if k != text_key else "_jk" for k in keys]
-    return left.join(right, on, "left").drop("_jk")
-
-
 def impute(keyed: DataFrame, centroids: DataFrame) -> DataFrame:
     """Final point: own point, else the key's centroid, else none; with ``precision_level``."""
     j = left_join_on_present_keys(keyed, centroids.select(*KEY, "centroid_lat", "centroid_lng"), KEY)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quadra.config import BASIS_FALLBACK, BASIS_NEIGHBORHOOD, DEFAULT_PARAMS, Params
 from quadra.functions.rounding import money_times_area, round_half_up
 from quadra.operators.filters import filter_sane_price
+from quadra.operators.joins import left_join_on_present_keys
 from quadra.operators.quantiles import exact_quantiles
 
 VALID, INVALID, NO_COMPARABLES, OK = "valid", "invalid_request", "no_comparables", "ok"
@@ -80,8 +81,11 @@ def estimate_prices(requests: DataFrame, properties: DataFrame, params: Params =
         *[F.col(c).alias(f"h_{c}") for c in ("n", "p25_pm2", "median_pm2", "p75_pm2")],
     )
     valid = requests.filter(F.col("status") == VALID).withColumn("_req_hood", F.col("neighborhood"))
-    j = valid.join(town, ["municipality_id", "property_type"], "left").join(
-        hood, ["municipality_id", "property_type", "_req_hood"], "left"
+    # Requests without a neighborhood skip the neighborhood lookup without
+    # gathering in one shuffle partition.
+    j = left_join_on_present_keys(
+        valid.join(town, ["municipality_id", "property_type"], "left"), hood,
+        ["municipality_id", "_req_hood", "property_type"], spread="request_id",
     )
     has_hood = F.col("neighborhood").isNotNull()
     hood_n = F.coalesce(F.col("h_n"), F.lit(0))
