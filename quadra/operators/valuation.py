@@ -56,29 +56,38 @@ def _quartiles(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+_TOWN_GRAIN = "\u0001town"
+
+
+def _both_grains(properties: DataFrame, params: Params) -> DataFrame:
+    """Quartiles at both valuation grains from one histogram pass: each sane row
+    counts for its town and type (``_grain`` marker) and, when it has one, for
+    its neighborhood."""
+    rows = filter_sane_price(properties, params=params).filter(F.col("property_type").isNotNull())
+    grains = F.when(F.col("neighborhood").isNull(), F.array(F.lit(_TOWN_GRAIN))).otherwise(
+        F.array(F.lit(_TOWN_GRAIN), F.col("neighborhood")))
+    tagged = rows.select("municipality_id", "property_type", "price_per_m2", F.explode(grains).alias("_grain"))
+    return _quartiles(tagged, ["municipality_id", "property_type", "_grain"])
+
+
 def price_quartiles(properties: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Quartiles per (town, type) with neighborhood NULL, and per (town, type, neighborhood)."""
-    rows = filter_sane_price(properties, params=params).filter(F.col("property_type").isNotNull())
-    town = _quartiles(rows, ["municipality_id", "property_type"]).withColumn(
-        "neighborhood", F.lit(None).cast("string")
-    )
-    hood = _quartiles(rows.filter(F.col("neighborhood").isNotNull()),
-                      ["municipality_id", "property_type", "neighborhood"])
-    cols = ["municipality_id", "property_type", "neighborhood", "n", "p25_pm2", "median_pm2", "p75_pm2"]
-    return town.select(*cols).unionByName(hood.select(*cols))
+    q = _both_grains(properties, params)
+    hood = F.when(F.col("_grain") != _TOWN_GRAIN, F.col("_grain"))
+    return q.select("municipality_id", "property_type", hood.alias("neighborhood"), "n", "p25_pm2", "median_pm2",
+                    "p75_pm2")
 
 
 def estimate_prices(requests: DataFrame, properties: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Estimate, band and sample of every request (``requests`` already validated)."""
-    rows = filter_sane_price(properties, params=params).filter(F.col("property_type").isNotNull())
-    town = _quartiles(rows, ["municipality_id", "property_type"]).select(
-        "municipality_id", "property_type",
-        *[F.col(c).alias(f"t_{c}") for c in ("n", "p25_pm2", "median_pm2", "p75_pm2")],
-    )
-    hood = _quartiles(rows.filter(F.col("neighborhood").isNotNull()),
-                      ["municipality_id", "property_type", "neighborhood"]).select(
-        "municipality_id", "property_type", F.col("neighborhood").alias("_req_hood"),
-        *[F.col(c).alias(f"h_{c}") for c in ("n", "p25_pm2", "median_pm2", "p75_pm2")],
+    both = _both_grains(properties, params)
+    figures = ("n", "p25_pm2", "median_pm2", "p75_pm2")
+    town = both.filter(F.col("_grain") == _TOWN_GRAIN).select(
+        "municipality_id", "property_type", *[F.col(c).alias(f"t_{c}") for c in figures],
+    )
+    hood = both.filter(F.col("_grain") != _TOWN_GRAIN).select(
+        "municipality_id", "property_type", F.col("_grain").alias("_req_hood"),
+        *[F.col(c).alias(f"h_{c}") for c in figures],
     )
     valid = requests.filter(F.col("status") == VALID).withColumn("_req_hood", F.col("neighborhood"))
     # Requests without a neighborhood skip the neighborhood lookup without
