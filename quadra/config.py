@@ -53,7 +53,7 @@ PRECISION_OWN = "address_original"
 PRECISION_CENTROID = "neighborhood_centroid"
 PRECISION_NONE = "none"
 
-# Neighborhood check verdicts.
+# Neighborhood check results.
 CHECK_YES, CHECK_NO, CHECK_NA = "SIM", "NAO", "NA"
 
 # Valuation basis labels, as the valuation API reports them.

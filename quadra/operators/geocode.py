@@ -176,7 +176,7 @@ def neighborhood_check(keyed: DataFrame, params: Params = DEFAULT_PARAMS) -> Dat
     ).select("id", "distance_to_centroid_m")
 
 
-def verdict(distance, params: Params = DEFAULT_PARAMS):
+def check_label(distance, params: Params = DEFAULT_PARAMS):
     return (
         F.when(distance.isNull(), F.lit(CHECK_NA))
         .when(distance <= F.lit(params.mismatch_threshold_m), F.lit(CHECK_YES))
@@ -205,7 +205,7 @@ def geocode_listings(listings: DataFrame, municipalities: DataFrame, params: Par
         F.col("final_lat").alias("latitude"), F.col("final_lng").alias("longitude"),
         landmark_distance(F.col("final_lat"), F.col("final_lng"), params).alias("distance_to_landmark_m"),
         "neighborhood", "precision_level", "distance_to_centroid_m",
-        verdict(F.col("distance_to_centroid_m"), params).alias("neighborhood_check"),
+        check_label(F.col("distance_to_centroid_m"), params).alias("neighborhood_check"),
     )
 
 

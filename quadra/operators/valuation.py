@@ -25,7 +25,6 @@ from quadra.operators.quantiles import exact_quantiles
 
 VALID, INVALID, NO_COMPARABLES, OK = "valid", "invalid_request", "no_comparables", "ok"
 
-REQUEST_COLUMNS = ["request_id", "municipality_id", "property_type", "neighborhood", "area_m2", "tier", "status"]
 
 
 def validate_requests(requests: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:

@@ -73,7 +73,7 @@ def validate_neighborhoods(spark: SparkSession, base_dir: str) -> DataFrame:
     checked = G.with_neighborhood_check(G.keyed_points(t.listings, t.municipalities))
     return checked.select(
         "id", "neighborhood", "distance_to_centroid_m",
-        G.verdict(F.col("distance_to_centroid_m")).alias("neighborhood_check"),
+        G.check_label(F.col("distance_to_centroid_m")).alias("neighborhood_check"),
     )
 
 
@@ -81,7 +81,7 @@ def neighborhood_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Located listings more than the threshold away from their key's other listings."""
     t = Tables(spark, base_dir)
     checked = G.with_neighborhood_check(G.keyed_points(t.listings, t.municipalities))
-    return checked.filter(G.verdict(F.col("distance_to_centroid_m")) == CHECK_NO).select(
+    return checked.filter(G.check_label(F.col("distance_to_centroid_m")) == CHECK_NO).select(
         "id", "municipality_id", "neighborhood", "source_url",
         F.col("own_lat").alias("latitude"), F.col("own_lng").alias("longitude"), "distance_to_centroid_m",
     )

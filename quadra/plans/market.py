@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadra.config import DEFAULT_PARAMS
 from quadra.operators import market as M
