@@ -35,7 +35,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         warehouse = conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         path = os.path.join(warehouse, "quadra-checkpoints")
-        conf.set("spark.checkpoint.dir", path)
+        try:
+            conf.set("spark.checkpoint.dir", path)
+        except Exception:
+            # Some deployments refuse core settings at runtime; the context's
+            # checkpoint folder below is what the jobs rely on.
+            pass
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
