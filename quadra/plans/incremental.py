@@ -41,9 +41,14 @@ def incremental_coordinate_upsert(spark: SparkSession, base_dir: str) -> DataFra
 def incremental_page_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify pending listing URLs as their detail pages arrive."""
     t = Tables(spark, base_dir)
-    targets = X.extraction_targets(t.listings, t.agencies)
-    pending = X.pending_urls(targets, t.extraction_log)
     table, checkpoint = _dirs(spark, "incremental_page_extraction")
+    # The pending targets are the static side of every micro-batch's join:
+    # written once, so a batch reads this table instead of recomputing it.
+    pending_path = files.write_table_version(
+        X.pending_urls(X.extraction_targets(t.listings, t.agencies), t.extraction_log),
+        os.path.join(os.path.dirname(table), "pending"),
+    )
+    pending = spark.read.parquet(pending_path)
     S.extract_pages_incrementally(spark, base_dir, table, checkpoint, pending,
                                   name_glob="fetched_pages.parquet").awaitTermination()
     return S.extraction_table(spark, table, pending, X.done_rows(t.extraction_log))
