@@ -127,24 +127,26 @@ def estimate_prices(requests: DataFrame, properties: DataFrame, params: Params =
     return priced.unionByName(invalid, allowMissingColumns=True)
 
 
-def _nearest_by_area(pool: DataFrame, reqs: DataFrame, group: list[str], per_side: int) -> DataFrame:
-    """Candidate pool rows for each request: all rows of the ``per_side`` nearest
-    distinct areas at or below the request's area and above it, keeping only
-    the ``per_side`` smallest ids of each area.
+def _nearest_by_area(pool: DataFrame, reqs: DataFrame, group: list[str], trim: int) -> DataFrame:
+    """Candidate pool rows for each request: all rows of the ``_side`` nearest
+    distinct areas at or below the request's area ``x`` and of the ``_side``
+    nearest above it, keeping only the ``trim`` smallest ids of each area
+    (``_side <= trim``).
 
     ``pool``: group columns, ``a`` (area), ``id`` and payload columns.
-    ``reqs``: group columns, ``x`` (request area). Returns reqs columns + pool columns.
+    ``reqs``: group columns, ``x`` and ``_side``. Returns reqs columns + pool columns.
     """
     per_area = Window.partitionBy(*group, "a").orderBy("id")
-    trimmed = pool.withColumn("_i", F.row_number().over(per_area)).filter(F.col("_i") <= F.lit(per_side)).drop("_i")
+    trimmed = pool.withColumn("_i", F.row_number().over(per_area)).filter(F.col("_i") <= F.lit(trim)).drop("_i")
     areas = trimmed.select(*group, "a").distinct()
     by_area = Window.partitionBy(*group).orderBy("a")
     ranked_areas = areas.withColumn("_pos", F.row_number().over(by_area))
     # Position of each request among the distinct areas: how many are <= x.
     marks = (
-        ranked_areas.select(*group, F.col("a").alias("_v"), F.lit(0).alias("_is_req"), F.col("_pos"))
+        ranked_areas.select(*group, F.col("a").alias("_v"), F.lit(0).alias("_is_req"), F.col("_pos"),
+                            F.lit(None).cast("int").alias("_side"))
         .unionByName(reqs.select(*group, F.col("x").alias("_v"), F.lit(1).alias("_is_req"),
-                                 F.lit(None).cast("int").alias("_pos")))
+                                 F.lit(None).cast("int").alias("_pos"), F.col("_side").cast("int")))
     )
     upto = Window.partitionBy(*group).orderBy(F.col("_v"), F.col("_is_req")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -152,11 +154,11 @@ def _nearest_by_area(pool: DataFrame, reqs: DataFrame, group: list[str], per_sid
     below = (
         marks.withColumn("_c", F.max("_pos").over(upto))
         .filter(F.col("_is_req") == 1)
-        .select(*group, F.col("_v").alias("x"), F.coalesce(F.col("_c"), F.lit(0)).alias("_c"))
+        .select(*group, F.col("_v").alias("x"), "_side", F.coalesce(F.col("_c"), F.lit(0)).alias("_c"))
     )
     wanted = below.select(
-        *group, "x",
-        F.explode(F.sequence(F.col("_c") - F.lit(per_side - 1), F.col("_c") + F.lit(per_side))).alias("_pos"),
+        *group, "x", "_side",
+        F.explode(F.sequence(F.col("_c") - F.col("_side") + 1, F.col("_c") + F.col("_side"))).alias("_pos"),
     ).filter(F.col("_pos") >= 1)
     chosen = wanted.join(ranked_areas, group + ["_pos"]).drop("_pos")
     return chosen.join(trimmed, group + ["a"])
@@ -172,14 +174,15 @@ def nearest_comparables(requests: DataFrame, properties: DataFrame, params: Para
     # The search carries only the columns it ranks on; the rest is attached to the winners.
     pool = sane.select("municipality_id", F.col("property_type").alias("ptype"), "id",
                        F.coalesce(F.col("area_m2"), F.lit(0.0)).alias("a"), "neighborhood")
+    k_of_tier = F.create_map(*[x for t, k in params.comparables.items() for x in (F.lit(t), F.lit(k))])
     valid = requests.filter(F.col("status") == VALID).select(
         "request_id", "municipality_id", F.col("property_type").alias("ptype"),
         F.coalesce(F.col("neighborhood"), F.lit("")).alias("key"),
-        F.col("area_m2").alias("x"), "tier",
+        F.col("area_m2").alias("x"), k_of_tier[F.col("tier")].alias("k"),
     )
     town = ["municipality_id", "ptype"]
     # Distinct request shapes: repeated requests share one search.
-    shapes = valid.select(*town, "key", "x").distinct()
+    shapes = valid.select(*town, "key", "x", "k").distinct()
     # One search over three kinds of group per town and type: rows without a
     # neighborhood, rows of one neighborhood, and all rows with a neighborhood.
     # A pool row serves its own neighborhood's group and the group of all named
@@ -190,27 +193,29 @@ def nearest_comparables(requests: DataFrame, properties: DataFrame, params: Para
         F.explode(F.when(F.col("neighborhood").isNull(), F.array(F.lit(no_hood)))
                   .otherwise(F.array(F.col("neighborhood"), F.lit(any_hood)))).alias("g"),
     )
-    shape_groups = shapes.select(*town, "key", "x",
-                                 F.explode(F.array(F.col("key"), F.lit(no_hood), F.lit(any_hood))).alias("g"))
-    # 2k per side: the "any" group is only needed when the request's own
-    # neighborhood holds fewer than k rows, so at least k of its 2k nearest on
-    # each side belong to other neighborhoods.
-    found = _nearest_by_area(pool_groups, shape_groups.select(*town, "g", "x").distinct(), town + ["g"], 2 * kmax)
-    matched = shape_groups.join(found, town + ["g", "x"])
+    # k nearest areas per side in the request's own and the no-neighborhood
+    # groups; 2k in the "any" group, which is only needed when the request's
+    # own neighborhood holds fewer than k rows, so at least k of its 2k nearest
+    # on each side belong to other neighborhoods.
+    shape_groups = shapes.select(
+        *town, "key", "x", "k", F.explode(F.array(F.col("key"), F.lit(no_hood), F.lit(any_hood))).alias("g"),
+    ).withColumn("_side", F.when(F.col("g") == any_hood, 2 * F.col("k")).otherwise(F.col("k")))
+    found = _nearest_by_area(pool_groups, shape_groups.select(*town, "g", "x", "_side").distinct(),
+                             town + ["g"], 2 * kmax)
+    matched = shape_groups.join(found, town + ["g", "x", "_side"])
     candidates = matched.filter(
         (F.col("g") == no_hood) | (F.col("g") == F.col("key"))
         | ((F.col("g") == any_hood) & (F.col("neighborhood") != F.col("key")))
     ).select(
-        *town, "key", "x", "id", "a",
+        *town, "key", "x", "k", "id", "a",
         F.when(F.col("neighborhood").isNull(), F.lit(0)).when(F.col("neighborhood") == F.col("key"), F.lit(1))
         .otherwise(F.lit(2)).alias("_class"),
     )
-    order = Window.partitionBy(*town, "key", "x").orderBy(
+    order = Window.partitionBy(*town, "key", "x", "k").orderBy(
         "_class", F.abs(F.col("a") - F.col("x")), "id"
     )
     best = candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= F.lit(kmax))
-    k_of_tier = F.create_map(*[x for t, k in params.comparables.items() for x in (F.lit(t), F.lit(k))])
-    chosen = valid.join(best, town + ["key", "x"]).filter(F.col("rank") <= k_of_tier[F.col("tier")])
+    chosen = valid.join(best, town + ["key", "x", "k"]).filter(F.col("rank") <= F.col("k"))
     payload = sane.select("id", "neighborhood", "external_id", "property_type", "price_brl", "area_m2",
                           "price_per_m2", "source_url", "title", "collected_at")
     out = chosen.select("request_id", "rank", "id").join(payload, "id")
