@@ -23,6 +23,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for inputs of tens of terabytes on a large cluster, on top of
+# RECOMMENDED_CONF. Shuffles start with many partitions and adaptive execution
+# coalesces them towards the advisory size, so a partition fits in executor
+# memory whatever a stage's volume; scans split files into splits of the same
+# order; a join partition several times the advisory size is split as skewed;
+# only sides measured under the broadcast threshold are broadcast.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "quadra",
                   checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     builder = (
