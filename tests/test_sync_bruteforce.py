@@ -62,3 +62,12 @@ def test_sync_audit(inputs):
         "null_after": int(after.neighborhood.isna().sum()),
     }])
     assert_same_rows(U.sync_audit(props, geocoded).toPandas(), exp)
+
+
+def test_syncs_are_idempotent(inputs):
+    props, geocoded, p, _ = inputs
+    for sync in (U.sync_coordinates, U.sync_neighborhoods):
+        once = sync(props, geocoded).drop("_updated")
+        twice = sync(once, geocoded).drop("_updated")
+        assert_same_rows(once.toPandas(), twice.toPandas())
+        assert once.count() == len(p)
