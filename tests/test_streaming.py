@@ -85,3 +85,24 @@ def test_coordinate_upsert_matches_batch(spark):
 
     expected = U.apply_coordinates(t.properties, t.extraction_log, t.municipalities).drop("_updated").toPandas()
     assert_same_rows(got, expected)
+
+
+def test_page_extraction_survives_restart(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    pending = X.pending_urls(X.extraction_targets(t.listings, t.agencies), t.extraction_log)
+    root = tempfile.mkdtemp(prefix="pages-restart-")
+    src, hold, table, ckpt = (os.path.join(root, d) for d in ("src", "hold", "table", "ckpt"))
+    os.makedirs(src)
+    os.makedirs(hold)
+    _write_batches(spark, t.fetched_pages, hold, "fetched_at", 4)
+    files = sorted(os.listdir(hold))
+    for f in files[:2]:
+        os.rename(os.path.join(hold, f), os.path.join(src, f))
+    S.extract_pages_incrementally(spark, src, table, ckpt, pending, max_files_per_trigger=1).awaitTermination()
+    # The job stops; later files arrive; a new run resumes from the checkpoint.
+    for f in files[2:]:
+        os.rename(os.path.join(hold, f), os.path.join(src, f))
+    S.extract_pages_incrementally(spark, src, table, ckpt, pending, max_files_per_trigger=1).awaitTermination()
+    got = S.extraction_table(spark, table, pending, X.done_rows(t.extraction_log)).toPandas()
+    expected = X.extract_detail_coordinates(t.listings, t.agencies, t.fetched_pages, t.extraction_log).toPandas()
+    assert_same_rows(got, expected)
