@@ -180,17 +180,18 @@ def explore_neighborhoods(properties: DataFrame, purpose: str = "venda", propert
     rows = filter_purpose(properties, purpose).filter(F.col("neighborhood").isNotNull())
     if property_type:
         rows = rows.filter(F.col("property_type") == F.lit(property_type))
-    stats = group_statistics(rows, GROUP, params)
-    ranked = rank_by_total(stats, ["municipality_id"]).withColumn(
+    # Rank on plain counts first: the free tier then computes statistics and
+    # comparables only for the few neighborhoods it returns per town.
+    counts = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = rank_by_total(counts, ["municipality_id"], total_col="_n").withColumn(
         "neighborhoods_total", F.count(F.lit(1)).over(Window.partitionBy("municipality_id"))
     )
     if limited:
         ranked = ranked.filter(F.col("rank") <= F.lit(params.free_neighborhoods))
+        rows = rows.join(ranked.select(*GROUP), GROUP, "left_semi")
+    stats = group_statistics(rows, GROUP, params).join(ranked.drop("_n"), GROUP)
     candidates = filter_sane_price(rows, keep_null=True, params=params)
-    if limited:
-        # Only the returned neighborhoods need comparables: at most a few per town.
-        candidates = candidates.join(ranked.select(*GROUP), GROUP, "left_semi")
-    report = attach_comparables(ranked, _rank_comparables(candidates, k))
+    report = attach_comparables(stats, _rank_comparables(candidates, k))
     return report.select(
         *GROUP, "rank", *STATS_COLUMNS,
         (F.col("n_com_m2") < F.lit(params.min_sample)).alias("small_sample"),
@@ -202,7 +203,8 @@ def explore_neighborhoods(properties: DataFrame, purpose: str = "venda", propert
 
 def explorer_summary(properties: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Header figures of the free sale report of every town."""
-    stats = neighborhood_stats(properties, "venda", params=params).select(*GROUP, "total", "n_com_m2")
+    rows = filter_purpose(properties, "venda").filter(F.col("neighborhood").isNotNull())
+    stats = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("total"), F.count(_sane(params)).alias("n_com_m2"))
     ranked = rank_by_total(stats, ["municipality_id"])
     returned = F.col("rank") <= F.lit(params.free_neighborhoods)
     return ranked.groupBy("municipality_id").agg(
