@@ -240,13 +240,11 @@ def explore_all_markets(properties: DataFrame, params: Params = DEFAULT_PARAMS)
     )
 
 
-def neighborhood_map_layer(all_markets: DataFrame) -> DataFrame:
-    """Map markers of the premium sale report: price class by the town's price
-    range and marker size by listing count."""
-    rows = all_markets.filter(
-        (F.col("purpose") == "venda") & F.col("property_type").isNull()
-        & F.col("avg_lat").isNotNull() & F.col("avg_lng").isNotNull()
-    )
+def neighborhood_map_layer(sale_stats: DataFrame) -> DataFrame:
+    """Map markers of the premium sale report (statistics of every neighborhood
+    over all sale listings): price class by the town's price range and marker
+    size by listing count."""
+    rows = sale_stats.filter(F.col("avg_lat").isNotNull() & F.col("avg_lng").isNotNull())
     town = Window.partitionBy("municipality_id")
     lo = F.min("median_pm2").over(town)
     hi = F.max("median_pm2").over(town)

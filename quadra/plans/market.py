@@ -62,7 +62,7 @@ def valuation_form_neighborhoods(spark: SparkSession, base_dir: str) -> DataFram
 
 def neighborhood_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map markers of the premium sale report."""
-    return M.neighborhood_map_layer(M.explore_all_markets(Tables(spark, base_dir).properties))
+    return M.neighborhood_map_layer(M.neighborhood_stats(Tables(spark, base_dir).properties, "venda"))
 
 
 def municipality_overview(spark: SparkSession, base_dir: str) -> DataFrame:
