@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 
 def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least the session's default parallelism before
-    CPU-heavy per-row work (regexes over HTML or free text).
+    CPU-heavy per-row work (regexes over HTML).
 
     A table stored as a few large files scans in a few tasks, and every
-    expression evaluated before the next shuffle runs in those tasks only. Inputs
-    already split at least that far (the usual case for large tables) are
-    returned unchanged, so no shuffle is added for them.
+    expression evaluated before the next shuffle runs in those tasks only.
+    Inputs read from at least that many files (the usual case for large tables)
+    are returned unchanged, so no shuffle is added for them. The decision only
+    lists the input files; it runs no job.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df
