@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from quadra.llm.chunks import CUT, is_plain, split_chunks
 from quadra.llm.memo import Memo, per_process
-from quadra.llm.ragged import list_array, rows_of
+from quadra.llm.ragged import list_array, rows_of, small_parts
 
 # The public split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct chunks, pieces and token pairs remembered by each Python worker.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -53,8 +53,8 @@ def _little_endian(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class BytePairCodec:
-    """Encodes and decodes text with one vocabulary; keeps bounded caches between calls."""
+class BytePairEncoder:
+    """Encodes text with one vocabulary; keeps bounded caches between calls."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memo_entries: int = MEMO_ENTRIES):
         missing = [b for b in range(256) if bytes([b]) not in ranks]
@@ -117,10 +117,6 @@ class BytePairCodec:
                 return b"".join(found)
         return self._encode_pieces(text)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The bytes that ``ids`` stand for; unknown ids raise ``KeyError``."""
-        return b"".join(map(self._bytes.__getitem__, ids))
-
 
 class BytePairTokenizer:
     """Column functions that encode and decode with the vocabulary of one rank file.
@@ -135,18 +131,18 @@ class BytePairTokenizer:
         shipped = spark.sparkContext.broadcast(data)
         key = ("byte pairs", hash(data), pattern)
 
-        def codec() -> BytePairCodec:
-            return per_process(key, lambda: BytePairCodec(parse_ranks(shipped.value), pattern))
+        def encoder() -> BytePairEncoder:
+            return per_process(key, lambda: BytePairEncoder(parse_ranks(shipped.value), pattern))
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            own = codec()
-            for texts in batches:
+            own = encoder()
+            for texts in small_parts(batches):
                 yield list_array([own.encode(t.as_py() or "") for t in texts], "<u4", pa.int32())
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            own = codec()
-            for ids in batches:
-                yield pa.array([own.decode(row.tolist()) for row in rows_of(ids)], pa.binary())
+            token = per_process(("token bytes", *key[1:]), lambda: {i: t for t, i in parse_ranks(shipped.value).items()})
+            for ids in small_parts(batches):
+                yield pa.array([b"".join(map(token.__getitem__, row.tolist())) for row in rows_of(ids)], pa.binary())
 
         encode.__annotations__ = decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
         self._encode = F.arrow_udf(encode, "array<int>")
@@ -157,5 +153,5 @@ class BytePairTokenizer:
         return self._encode(text)
 
     def decode(self, ids: Column) -> Column:
-        """The UTF-8 bytes that token ids stand for; null ids give no bytes."""
+        """The UTF-8 bytes that token ids stand for; null ids give no bytes and unknown ones fail."""
         return self._decode(ids)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadra.llm.memo import per_process
+from quadra.llm.ragged import small_parts
 from quadra.llm.shingles import hash_shingles, hash_words, words_of
 
 SHINGLE_WORDS = 5
@@ -122,7 +123,7 @@ def _search(items: Broadcast, words: int, threshold: float) -> Column:
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = per_process(key, lambda: ContainmentIndex(items.value, words, threshold))
-        for texts in batches:
+        for texts in small_parts(batches):
             yield pa.array([index.search(t.as_py()) for t in texts], MATCHES)
 
     search.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadra.llm.ragged import small_parts
 from quadra.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
@@ -112,7 +113,7 @@ def train(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageCode:
     rows = bounded_sample(labelled.where(F.col("text").rlike(r"\p{L}")), "lang", rows_per_language)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in small_parts(batches):
             yield pa.array([features(t.as_py() or "").astype("<f4").tobytes() for t in texts], pa.binary())
 
     count.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -131,7 +132,7 @@ def predict(model: LanguageCode, min_gap: float = 0.2) -> Column:
     """
 
     def languages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in small_parts(batches):
             out = []
             for text in (t.as_py() for t in texts):
                 if not text or not model.languages or not _LETTER.search(text):

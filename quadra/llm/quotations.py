@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadra.llm.ragged import small_parts
+
 _PREFIX = re.compile(r"(?:[ \t]?>)*")
 _ATTRIBUTION = re.compile(r"On .+ wrote:\s*")
 _PARSED = pa.struct([("own_text", pa.string()), ("lines", pa.list_(pa.struct([("level", pa.int32()), ("line", pa.int64())])))])
@@ -44,7 +46,7 @@ def parse(text: str | None) -> dict:
 
 def _parsed(text: Column) -> Column:
     def parsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in small_parts(batches):
             yield pa.array([parse(t.as_py()) for t in texts], _PARSED)
 
     parsed.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

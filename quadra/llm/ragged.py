@@ -1,13 +1,24 @@
-"""Arrow list columns built from one flat numpy buffer per batch."""
+"""Arrow columns of texts and number lists, handled in small parts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 
+# Rows handled at once: texts may be long, and a batch from Spark has thousands.
+ROWS_AT_ONCE = 256
+
+
+def small_parts(batches: Iterator[pa.Array], rows: int = ROWS_AT_ONCE) -> Iterator[pa.Array]:
+    """The same rows in order, in arrays short enough to hold their results in memory."""
+    for batch in batches:
+        for at in range(0, max(1, len(batch)), rows):
+            yield batch.slice(at, rows)
+
+
 def list_array(parts: Sequence[bytes], dtype: str, arrow_type: pa.DataType) -> pa.ListArray:
     """A list column whose row i holds the numbers stored in ``parts[i]``."""
     width = np.dtype(dtype).itemsize
@@ -21,6 +32,8 @@ def list_array(parts: Sequence[bytes], dtype: str, arrow_type: pa.DataType) -> p
 
 def rows_of(array: pa.ListArray) -> list[np.ndarray]:
     """The rows of a list column as numpy views; null rows are empty."""
+    if not len(array):
+        return []
     values = array.values.to_numpy(zero_copy_only=False)
     offsets = array.offsets.to_numpy()
     valid = array.is_valid().to_numpy(zero_copy_only=False)

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadra.llm.components import connected_components
+from quadra.llm.ragged import small_parts
 
 SEED = 42
 HALF_BITS = 32
@@ -70,7 +71,7 @@ def fingerprint(text: Column, words: int = 3) -> Column:
     """SimHash of a text column as a signed ``long`` with the same bits; null is an empty text."""
 
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in small_parts(batches):
             yield pa.array(np.array([simhash(t.as_py() or "", words) for t in texts], np.uint64).view(np.int64))
 
     fingerprints.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadra.llm.memo import Memo
-from quadra.llm.ragged import list_array, rows_of
+from quadra.llm.ragged import list_array, rows_of, small_parts
 from quadra.llm.sampling import bounded_sample
 from quadra.llm.shingles import words_of
 
@@ -33,7 +33,7 @@ def _term(word: str) -> int:
 
 def _terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     number = Memo(_term, 200_000)
-    for texts in batches:
+    for texts in small_parts(batches):
         yield list_array([np.array(sorted({number[w] for w in set(words_of(t.as_py()))}), np.int32).tobytes() for t in texts], "<i4", pa.int32())
 
 
@@ -118,7 +118,7 @@ def score(model: FactorizationMachine) -> Column:
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         column = Memo(lambda word: columns.get(_term(word), -1), 400_000)
-        for texts in batches:
+        for texts in small_parts(batches):
             x = np.zeros((len(texts), len(columns) + 1), np.float32)  # the last column takes unknown words
             for i, text in enumerate(texts):
                 x[i, [column[w] for w in set(words_of(text.as_py()))]] = 1
