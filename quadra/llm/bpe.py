@@ -14,7 +14,6 @@ length of the piece.
 from __future__ import annotations
 
 import base64
-import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quadra.llm.chunks import CUT, is_plain, split_chunks
 from quadra.llm.memo import Memo, per_process
-from quadra.llm.ragged import list_array, rows_of, small_parts
+from quadra.llm.ragged import list_array, little_endian, rows_of, small_parts
 
 # The public split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,10 +48,6 @@ def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
-def _little_endian(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class BytePairEncoder:
     """Encodes text with one vocabulary; keeps bounded caches between calls."""
 
@@ -70,7 +65,7 @@ class BytePairEncoder:
         self._pattern = regex.compile(pattern)
         self._shorter = Memo(self._find_shorter, memo_entries)
         self._fits = Memo(lambda pair: merge_by_rank(self._bytes[pair[0]] + self._bytes[pair[1]], ranks) == list(pair), memo_entries)
-        self._pieces = Memo(lambda piece: _little_endian(self.encode_piece(piece.encode())), memo_entries)
+        self._pieces = Memo(lambda piece: little_endian(self.encode_piece(piece.encode())), memo_entries)
         self._chunks = Memo(self._encode_chunk, memo_entries)
 
     def _find_shorter(self, token: int) -> int | None:
@@ -112,9 +107,10 @@ class BytePairEncoder:
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         if CUT not in text:
-            found = list(map(self._chunks.__getitem__, split_chunks(text)))
-            if None not in found:
-                return b"".join(found)
+            try:
+                return b"".join(map(self._chunks.__getitem__, split_chunks(text)))
+            except TypeError:  # a chunk without ids of its own: white space that only the whole text explains
+                pass
         return self._encode_pieces(text)
 
 

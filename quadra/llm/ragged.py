@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,6 +20,11 @@ def small_parts(batches: Iterator[pa.Array], rows: int = ROWS_AT_ONCE) -> Iterat
             yield batch.slice(at, rows)
 
 
+def little_endian(ids: Sequence[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def list_array(parts: Sequence[bytes], dtype: str, arrow_type: pa.DataType) -> pa.ListArray:
     """A list column whose row i holds the numbers stored in ``parts[i]``."""
     width = np.dtype(dtype).itemsize

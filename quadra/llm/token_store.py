@@ -9,6 +9,7 @@ each other by ``(part, segment)``, documents by ascending ``doc_id``.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from tokenizers import Tokenizer
 from quadra.llm import dac
 from quadra.llm.chunks import CUT, is_plain, split_chunks
 from quadra.llm.memo import per_process
+from quadra.llm.ragged import little_endian
 
 # A segment is closed by the document that takes it over this many tokens.
 SEGMENT_TOKENS = 1 << 20
@@ -30,6 +32,15 @@ SEGMENT_SCHEMA = "part int, segment int, n_tokens long, doc_ids array<long>, off
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_le binary"
 
 
+class _Chunks(dict):
+    """Ids of known chunks; chunks that came too late to be kept are looked up in ``fresh``."""
+
+    fresh: dict[str, bytes | None] = {}
+
+    def __missing__(self, chunk: str) -> bytes | None:
+        return self.fresh[chunk]
+
+
 class ChunkedTokenizer:
     """Encodes whole texts with a byte-level tokenizer, each distinct chunk once.
 
@@ -37,35 +48,37 @@ class ChunkedTokenizer:
     """
 
     def __init__(self, definition: str, memo_entries: int = MEMO_ENTRIES):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[str, bytes | None] = {"": b""}
+        self._known = _Chunks({"": b""})
         self._memo_entries = memo_entries
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [little_endian(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [split_chunks(t) if CUT not in t else None for t in texts]
         known = self._known
-        new = list(set().union(*(c for c in cut if c)).difference(known))
-        plain = [c for c in new if is_plain(c)]
-        fresh = dict.fromkeys(new) | dict(zip(plain, self._encode_all(plain)))
-        if len(known) + len(fresh) <= self._memo_entries:
-            known.update(fresh)
-            fresh = known
-        out: list[bytes] = []
+        cut = [split_chunks(t) if CUT not in t else [t] for t in texts]
+        new = set().union(*cut).difference(known)
+        plain = [c for c in new if is_plain(c) and CUT not in c]
+        known.fresh = dict.fromkeys(new) | dict(zip(plain, self._encode_all(plain)))
+        if len(known) + len(new) <= self._memo_entries:
+            known.update(known.fresh)
+        out = []
         for text, chunks in zip(texts, cut):
-            found = [known[c] if c in known else fresh[c] for c in chunks] if fresh is not known and chunks else list(map(known.__getitem__, chunks or ()))
-            out.append(self._encode_all([text])[0] if chunks is None or None in found else b"".join(found))
+            try:
+                out.append(b"".join(map(known.__getitem__, chunks)))
+            except TypeError:  # a chunk without ids of its own: white space that only the whole text explains
+                out += self._encode_all([text])
         return out
 
 
 def write_token_store(documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0,
-                      segment_tokens: int = SEGMENT_TOKENS, texts_at_once: int = 64) -> None:
+                      segment_tokens: int = SEGMENT_TOKENS, texts_at_once: int = 256) -> None:
     """Write the token ids of ``documents(doc_id, text)`` to the new folder ``folder``.
 
     ``end_id`` follows each document's ids. A null text is an empty one. Rows with
