@@ -56,8 +56,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.FactorizationMachine:
     """A factorization machine trained on the labelled documents outside the held-out fold."""
-    labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~sampling.held_out(5, 0))
-    return toxicity.train(read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(read(spark, folder, "documents"), read(spark, folder, "labels").where(~sampling.held_out(5, 0)))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,10 +223,9 @@ def first_of_each_group(documents: DataFrame, words: int = 3, max_distance: int
     Of different texts under this ``doc_id``, the one with the smallest hash stays,
     and of equal rows one. A group without any ``doc_id`` keeps one row as well.
     """
-    text_key = F.xxhash64("text")
-    printed = documents.select("doc_id", F.col("doc_id").isNull().alias("no_id"), text_key.alias("text_key"),
+    row_key = F.xxhash64("doc_id", "text")
+    printed = documents.select("doc_id", F.col("doc_id").isNull().alias("no_id"), row_key.alias("row_key"),
                                fingerprint(F.col("text"), words).alias("fingerprint")).checkpoint()
-    kept = _first_rows(printed, ["no_id", "doc_id", "text_key"], max_distance, **search).select("first.*").distinct()
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), text_key.alias("own_key"))
-    found = rows.join(kept, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key")), "left_semi")
-    return found.dropDuplicates(["own_id", "own_key"]).select("row.*")
+    kept = _first_rows(printed, ["no_id", "doc_id", "row_key"], max_distance, **search).select("first.row_key").distinct()
+    rows = documents.select(F.struct("*").alias("row"), row_key.alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

@@ -99,17 +99,18 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, max_terms: int = 256, n_
     return FactorizationMachine(terms[kept], values[0][0], *values[1:])
 
 
-def train(labelled: DataFrame, max_rows: int = 20_000) -> FactorizationMachine:
-    """Fit on ``labelled(doc_id, text, toxic)``.
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> FactorizationMachine:
+    """Fit on ``documents(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    Terms are counted over whole texts on the executors. A sample of at most about
-    ``max_rows`` rows, half of them of each label where there are as many, goes to
-    the driver as term numbers. Without labelled rows, nothing counts as toxic.
+    At most about ``max_rows`` labels are drawn, half of them of each value where there
+    are as many. That many ids may be broadcast, so texts aren't shuffled. Terms are
+    counted over whole texts on the executors and reach the driver as numbers.
+    Without labelled documents, nothing counts as toxic.
     """
-    half = max_rows // 2
+    drawn = F.broadcast(bounded_sample(labels.select("doc_id", "toxic"), "toxic", max_rows // 2))
     _terms.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    drawn = bounded_sample(labelled, "toxic", half).select(F.arrow_udf(_terms, "array<int>")("text").alias("terms"), "toxic").toArrow()
-    return fit(rows_of(drawn["terms"].combine_chunks()), drawn["toxic"].to_numpy() == 1)
+    rows = documents.select("doc_id", "text").join(drawn, "doc_id").select(F.arrow_udf(_terms, "array<int>")("text").alias("terms"), "toxic").toArrow()
+    return fit(rows_of(rows["terms"].combine_chunks()), rows["toxic"].to_numpy() == 1)
 
 
 def score(model: FactorizationMachine) -> Column:
