@@ -7,6 +7,8 @@ are cut out before tags are matched, so anchors inside them do not count.
 
 from __future__ import annotations
 
+import html.entities
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,14 +27,23 @@ MAP_PATTERNS = [
 CONTAINER_TERMS = ["imovel", "property", "card", "listing", "anuncio", "imóvel"]
 LINK_TERMS = ["imovel", "property", "anuncio", "listagem", "detalhes", "properties"]
 
-_COMMENT = r"(?s)<!--.*?(-->|$)"
-_SCRIPT = r"(?is)<script\b[^>]*>.*?(</script\s*>|$)"
+# Comments and scripts, whichever opens first; an open one reaches to the end of the page.
+_COMMENT_OR_SCRIPT = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)"
+_COMMENT_OR_SCRIPT_BODY = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>(.*?)(?:</script\s*>|\z)"
 _ATTR_VALUE = r"(\"[^\"]*\"|'[^']*'|[^\s>\"']+)"
-_ANCHOR_HREF = r"(?is)<a\s(?:[^>]*?\s)?href\s*=\s*" + _ATTR_VALUE
-_CONTAINER_CLASS = r"(?is)<(?:div|section|article)\s(?:[^>]*?\s)?class\s*=\s*" + _ATTR_VALUE
+
+
+def _attribute(tags: str, name: str) -> str:
+    """Pattern of attribute ``name`` of the named tags, whose other attributes may hold '>' in quotes."""
+    others = rf"(?:\s+(?!{name}\s*=)[^\s=>\"']+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"']+))?)*+"
+    return rf"(?is)<(?:{tags}){others}\s+{name}\s*=\s*{_ATTR_VALUE}"
+
+
+_ANCHOR_HREF = _attribute("a", "href")
+_CONTAINER_CLASS = _attribute("div|section|article", "class")
 _FORM_CONTROL = r"(?i)<(?:form|select|input)\b"
-_SCRIPT_BODY = r"(?is)<script\b[^>]*>(.*?)</script\s*>"
 _TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
+_NAMED_ENTITIES = {name: chr(code) for name, code in html.entities.name2codepoint.items()}
 
 
 def first_map_point(html: Column) -> Column:
@@ -51,12 +62,8 @@ def first_map_point(html: Column) -> Column:
     return F.coalesce(*candidates)
 
 
-def without_comments(html: Column) -> Column:
-    return F.regexp_replace(html, _COMMENT, " ")
-
-
 def without_comments_and_scripts(html: Column) -> Column:
-    return F.regexp_replace(without_comments(html), _SCRIPT, " ")
+    return F.regexp_replace(html, _COMMENT_OR_SCRIPT, " ")
 
 
 def _strip_quotes(v: Column) -> Column:
@@ -82,15 +89,28 @@ def form_control_count(clean_html: Column) -> Column:
     return F.regexp_count(clean_html, F.lit(_FORM_CONTROL))
 
 
-def script_bodies(html_no_comments: Column) -> Column:
-    return F.regexp_extract_all(html_no_comments, F.lit(_SCRIPT_BODY), 1)
+def script_bodies(html: Column) -> Column:
+    """Bodies of the scripts outside comments; comments give empty texts."""
+    return F.regexp_extract_all(html, F.lit(_COMMENT_OR_SCRIPT_BODY), 1)
+
+
+def decode_entities(text: Column) -> Column:
+    """``text`` with named and numeric character references replaced; unknown ones stay."""
+    names = F.create_map(*(F.lit(x) for pair in _NAMED_ENTITIES.items() for x in pair))
+
+    def decoded(part: Column, i: Column) -> Column:
+        name, rest = F.regexp_extract(part, r"^(#?\w+);", 1), F.regexp_replace(part, r"^#?\w+;", "")
+        code = F.when(name.rlike("^#[xX][0-9a-fA-F]{1,5}$"), F.conv(F.substring(name, 3, 5), 16, 10)).when(name.rlike("^#[0-9]{1,6}$"), F.substring(name, 2, 6))
+        character = F.coalesce(F.try_element_at(names, name), F.decode(F.unhex(F.lpad(F.hex(code.cast("long")), 8, "0")), "UTF-32"))
+        return F.when(i == 0, part).when(character.isNotNull(), F.concat(character, rest)).otherwise(F.concat(F.lit("&"), part))
+
+    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "&"), decoded), "")).otherwise(text)
 
 
 def title_text(clean_html: Column) -> Column:
-    """Text of the first title element; '?' when the page has none."""
-    has_title = clean_html.rlike(_TITLE)
-    text = F.regexp_replace(F.regexp_extract(clean_html, _TITLE, 1), "&amp;", "&")
-    return F.when(has_title, F.nullif(text, F.lit(""))).otherwise(F.lit("?"))
+    """Text of the first title element, possibly empty; '?' when the page has none."""
+    text = decode_entities(F.regexp_extract(clean_html, _TITLE, 1))
+    return F.when(clean_html.rlike(_TITLE), text).otherwise(F.lit("?"))
 
 
 def contains_any(text: Column, terms: list[str]) -> Column:

@@ -1,74 +1,54 @@
 """Relative link resolution against the page a link was found on.
 
-The common forms are resolved with built-in string functions inside the JVM:
-absolute links, scheme-relative ``//host/...``, root-relative ``/path``,
-query-only and fragment-only links, and plain relative paths. Links holding
-dot segments (``./``, ``../``) go through the standard library's resolver in
-an Arrow-batched pandas UDF, which only ever sees those few rows.
+All forms are resolved with built-in functions inside the JVM: absolute links,
+scheme-relative ``//host/...``, root-relative ``/path``, query-only and fragment-only
+links, and relative paths with or without dot segments (``./``, ``../``).
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 _BASE_PARTS = r"^([A-Za-z][A-Za-z0-9+.\-]*:)(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$"
-_DOT_SEGMENT = r"(^|/)\.\.?(/|$|\?|#)"
+_DOT_SEGMENT = r"(^|/)\.\.?(/|$)"
 
 
-@pandas_udf(T.StringType())
-def _urljoin_udf(base: pd.Series, href: pd.Series) -> pd.Series:
-    from urllib.parse import urljoin
-
-    return pd.Series(
-        [None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)],
-        dtype=object,
-    )
-
-
-def needs_library_resolution(href: Column) -> Column:
-    """Relative links with dot segments, which the built-in rules do not normalize."""
-    return href.rlike(_DOT_SEGMENT) & ~href.rlike(_SCHEME)
+def without_dot_segments(path: Column) -> Column:
+    """A path that starts with '/', with ``.`` and ``..`` applied; ``..`` stops at the root."""
+    steps = F.split(path, "/")
+    kept = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    as_folder = F.element_at(steps, -1).isin(".", "..")
+    return F.concat(F.array_join(kept, "/"), F.when(as_folder, "/").otherwise(""))
 
 
-def resolve_url_native(base: Column, href: Column) -> Column:
-    """Absolute URL of ``href`` found on page ``base`` for links without dot segments."""
+def resolve_url(base: Column, href: Column) -> Column:
+    """Absolute URL of ``href`` found on page ``base``, by the standard relative-URL rules."""
     scheme = F.regexp_extract(base, _BASE_PARTS, 1)
     authority = F.regexp_extract(base, _BASE_PARTS, 2)
     path = F.regexp_extract(base, _BASE_PARTS, 3)
     query = F.regexp_extract(base, _BASE_PARTS, 4)
     origin = F.concat(scheme, authority)
     # Directory of the base path: everything up to its last slash ("/" for an empty path).
-    directory = F.when(path.contains("/"), F.regexp_extract(path, r"^(.*/)", 1)).otherwise(
-        F.when(authority != "", F.lit("/")).otherwise(F.lit(""))
-    )
+    directory = F.when(path.contains("/"), F.regexp_extract(path, r"^(.*/)", 1)).otherwise(F.lit("/"))
+    own_path = F.regexp_extract(href, r"^([^?#]*)", 1)
+    rest = F.regexp_extract(href, r"^[^?#]*(.*)$", 1)
+    joined = F.when(href.startswith("/"), own_path).otherwise(F.concat(directory, own_path))
     resolved = (
         F.when(href.rlike(_SCHEME), href)
         .when(href.startswith("//"), F.concat(scheme, href))
-        .when(href.startswith("/"), F.concat(origin, href))
         .when(href == "", F.concat(origin, path, query))
         .when(href.startswith("?"), F.concat(origin, path, href))
         .when(href.startswith("#"), F.concat(origin, path, query, href))
-        .otherwise(F.concat(origin, directory, href))
+        .when(joined.rlike(_DOT_SEGMENT), F.concat(origin, without_dot_segments(joined), rest))
+        .otherwise(F.concat(origin, joined, rest))
     )
     return F.when(base.isNull() | href.isNull(), F.lit(None).cast("string")).otherwise(resolved)
 
 
-def resolve_links(df: DataFrame, base: str, href: str, out: str) -> DataFrame:
-    """Add column ``out``: ``href`` resolved against ``base`` by standard relative-URL rules.
-
-    Rows are split so that only links with dot segments reach the Python resolver.
-    """
-    rare = needs_library_resolution(F.col(href))
-    common = df.filter(~rare | rare.isNull()).withColumn(out, resolve_url_native(F.col(base), F.col(href)))
-    dotted = df.filter(rare).withColumn(out, _urljoin_udf(F.col(base), F.col(href)))
-    return common.unionByName(dotted)
-
-
 def listing_ref(url: Column) -> Column:
     """Text after the last '-' of the last '/' segment (the whole segment without '-')."""
     return F.substring_index(F.substring_index(url, "/", -1), "-", -1)

@@ -2,8 +2,7 @@
 collection-file merge and scraping profiles of index pages.
 
 Agencies and municipalities are fixed dimension tables and are broadcast.
-Anchors are extracted inside the JVM; only links with dot segments are
-resolved in Python (see :mod:`quadra.functions.urls`).
+Anchors are extracted and resolved inside the JVM, in one pass over the pages.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 
 from quadra.config import DEFAULT_PARAMS, Params
 from quadra.functions import html as H
-from quadra.functions.urls import listing_ref, resolve_links
-from quadra.operators.partitioning import spread_for_cpu
+from quadra.functions.urls import listing_ref, resolve_url
 
 _MAX_ORDER = 2147483647
 
@@ -32,7 +30,7 @@ def agency_index_pages(agencies: DataFrame, municipalities: DataFrame) -> DataFr
 def _index_fetches(pages: DataFrame, agencies: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Status-200 fetches with HTML of agency index pages, one row per (fetch, agency)."""
     fetched = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull()).select("page_id", "url", "html")
-    return spread_for_cpu(fetched.join(agency_index_pages(agencies, municipalities), "url"))
+    return fetched.join(agency_index_pages(agencies, municipalities), "url")
 
 
 def found_links(pages: DataFrame, agencies: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def found_links(pages: DataFrame, agencies: DataFrame, municipalities: DataFrame
     matching = hrefs.filter(
         F.exists("link_patterns", lambda p: F.lower(F.col("href")).contains(F.lower(p)))
     ).drop("link_patterns")
-    absolute = resolve_links(matching, "page_url", "href", "url")
+    absolute = matching.withColumn("url", resolve_url(F.col("page_url"), F.col("href")))
     return absolute.filter(F.lower(F.col("url")).contains(F.col("slug"))).select(
         "page_id", "source", "source_order", "url"
     )
@@ -90,15 +88,19 @@ MERGED_COLUMNS = ["collected_on", "extracted_at", "http_status", "id", "latitude
                   "longitude", "seq", "source", "status", "url"]
 
 
-def merge_collections(primary: DataFrame, secondary: DataFrame, order: str = "seq") -> DataFrame:
+def merge_collections(primary: DataFrame, secondary: DataFrame, order: str = "seq", in_order: bool = False) -> DataFrame:
     """Every primary row, plus the first secondary row (by ``order``) of each URL
-    the primary lacks; columns are the sorted union, gaps NULL."""
+    the primary lacks; columns are the sorted union, gaps NULL. With ``in_order``,
+    primary rows come first and each input's rows follow ``order``."""
     first = secondary.groupBy("url").agg(F.min(F.struct(order, *[c for c in secondary.columns
                                                                   if c not in (order, "url")])).alias("_r"))
     first = first.select("url", "_r.*")
     added = first.join(primary.select("url").distinct(), "url", "left_anti")
-    merged = primary.unionByName(added, allowMissingColumns=True)
     cols = sorted(set(primary.columns) | set(secondary.columns))
+    if in_order:
+        merged = primary.withColumn("_added", F.lit(False)).unionByName(added.withColumn("_added", F.lit(True)), allowMissingColumns=True)
+        return merged.repartitionByRange("_added", order).sortWithinPartitions("_added", order).select(*cols)
+    merged = primary.unionByName(added, allowMissingColumns=True)
     return merged.select(*cols)
 
 
@@ -125,15 +127,13 @@ def collection_summary(pages: DataFrame, agencies: DataFrame, municipalities: Da
     fetches = _index_fetches(pages, agencies, municipalities).groupBy("source").agg(
         F.count(F.lit(1)).alias("pages_read")
     )
-    found = extract_listing_links(pages, agencies, municipalities).groupBy("source").agg(
-        F.count(F.lit(1)).alias("links_found")
-    )
-    registered = discover_listing_links(pages, agencies, municipalities, params).groupBy("source").agg(
-        F.count(F.lit(1)).alias("links_registered")
-    )
-    base = agencies.select("source").join(fetches, "source", "left").join(found, "source", "left").join(
-        registered, "source", "left"
+    # Each link once per agency; its registering agency is the first by priority.
+    per_agency = found_links(pages, agencies, municipalities).groupBy("url", "source").agg(F.min("source_order").alias("o"))
+    per_link = per_agency.groupBy("url").agg(F.collect_list("source").alias("finders"), F.min(F.struct("o", "source")).alias("first"))
+    counts = per_link.select(F.explode("finders").alias("source"), F.col("first.source").alias("owner")).groupBy("source").agg(
+        F.count(F.lit(1)).alias("links_found"), F.count_if(F.col("source") == F.col("owner")).alias("links_registered")
     )
+    base = agencies.select("source").join(fetches, "source", "left").join(counts, "source", "left")
     return base.select(
         "source",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("pages_read", "links_found", "links_registered")],
@@ -149,18 +149,15 @@ def profile_pages(pages: DataFrame, agencies: DataFrame) -> DataFrame:
         .groupBy("url").agg(F.min("_o").alias("_o"))
         .select("url", F.col("_o.source").alias("source"))
     )
-    rows = spread_for_cpu(
-        pages.drop("source").join(owners, "url").filter((F.col("http_status") == 200) | (F.col("http_status") == 0))
-    )
+    rows = pages.drop("source").join(owners, "url").filter((F.col("http_status") == 200) | (F.col("http_status") == 0))
     html = F.coalesce(F.col("html"), F.lit(""))
-    no_comments = H.without_comments(html)
     clean = H.without_comments_and_scripts(html)
     hrefs = H.anchor_hrefs(clean)
     listing_links = F.filter(hrefs, lambda h: (h != "") & H.contains_any(h, H.LINK_TERMS))
     examples = F.slice(F.array_sort(F.array_distinct(listing_links)), 1, 5)
     containers = F.size(F.filter(H.container_classes(clean), lambda c: H.contains_any(c, H.CONTAINER_TERMS)))
     forms = H.form_control_count(clean)
-    api = F.exists(H.script_bodies(no_comments), lambda b: b.contains("fetch") | F.lower(b).contains("api"))
+    api = F.exists(H.script_bodies(html), lambda b: b.contains("fetch") | F.lower(b).contains("api"))
     profiled = rows.select(
         "page_id", "source", "url", "http_status",
         F.length(html).alias("html_length"), H.title_text(clean).alias("title"),

@@ -2,7 +2,8 @@
 
 Each job streams one input table through its Structured Streaming query
 (``availableNow`` trigger: everything present, then stop) with a checkpoint
-on shared storage, and returns the resulting table.
+on shared storage, and returns the resulting table. Given the same ``out_dir``
+again, a job resumes from its checkpoint and only reads files it has not seen.
 """
 
 from __future__ import annotations
@@ -17,38 +18,36 @@ from quadra.sources.tables import Tables
 from quadra.streaming import incremental as S
 
 
-def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    out = files.new_output_dir(spark, job)
+def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
+    out = out_dir or files.new_output_dir(spark, job)
     return os.path.join(out, "table"), os.path.join(out, "checkpoint")
 
 
-def incremental_link_registration(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_link_registration(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register every URL of the link log once, keeping its smallest-seq row."""
-    table, checkpoint = _dirs(spark, "incremental_link_registration")
-    S.register_links_incrementally(spark, base_dir, table, checkpoint, name_glob="link_log.parquet").awaitTermination()
+    table, checkpoint = _dirs(spark, "incremental_link_registration", out_dir)
+    S.register_links_incrementally(spark, f"{base_dir}/link_log.parquet", table, checkpoint).awaitTermination()
     return S.read_registered_links(spark, table)
 
 
-def incremental_coordinate_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_coordinate_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert successful extraction points onto the served properties."""
-    table, checkpoint = _dirs(spark, "incremental_coordinate_upsert")
-    S.upsert_coordinates_incrementally(spark, base_dir, table, checkpoint,
-                                       name_glob="extraction_log.parquet").awaitTermination()
+    table, checkpoint = _dirs(spark, "incremental_coordinate_upsert", out_dir)
+    S.upsert_coordinates_incrementally(spark, f"{base_dir}/extraction_log.parquet", table, checkpoint).awaitTermination()
     t = Tables(spark, base_dir)
     return S.served_properties(spark, table, t.properties, t.municipalities)
 
 
-def incremental_page_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_page_extraction(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify pending listing URLs as their detail pages arrive."""
     t = Tables(spark, base_dir)
-    table, checkpoint = _dirs(spark, "incremental_page_extraction")
+    table, checkpoint = _dirs(spark, "incremental_page_extraction", out_dir)
     # The pending targets are the static side of every micro-batch's join:
-    # written once, so a batch reads this table instead of recomputing it.
+    # written once per run, so a batch reads this table instead of recomputing it.
     pending_path = files.write_table_version(
         X.pending_urls(X.extraction_targets(t.listings, t.agencies), t.extraction_log),
-        os.path.join(os.path.dirname(table), "pending"),
+        os.path.join(files.new_output_dir(spark, "pending_extraction_urls"), "table"),
     )
     pending = spark.read.parquet(pending_path)
-    S.extract_pages_incrementally(spark, base_dir, table, checkpoint, pending,
-                                  name_glob="fetched_pages.parquet").awaitTermination()
+    S.extract_pages_incrementally(spark, f"{base_dir}/fetched_pages.parquet", table, checkpoint, pending).awaitTermination()
     return S.extraction_table(spark, table, pending, X.done_rows(t.extraction_log))

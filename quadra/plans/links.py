@@ -56,7 +56,7 @@ def merge_collection_files(spark: SparkSession, base_dir: str) -> DataFrame:
     primary_rows, secondary_rows = K.merge_counts(t.extraction_log, t.link_log)
     columns = out.columns if secondary_rows > 0 else [c for c in out.columns if c in t.extraction_log.columns]
     out_dir = files.new_output_dir(spark, "merge_collection_files")
-    files.write_csv(out.select(*columns), f"{out_dir}/merged_csv", sep=";")
+    files.write_csv(K.merge_collections(t.extraction_log, t.link_log, in_order=True).select(*columns), f"{out_dir}/merged_csv", sep=";")
     log.info("merge: %d rows from the primary file, %d added from the link file", primary_rows, secondary_rows)
     return out
 

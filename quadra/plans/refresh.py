@@ -31,8 +31,9 @@ STAGES = ["discover", "merge", "extract", "apply", "geocode", "sync_points", "sy
 class CollectionCycle:
     """Runs the cycle's stages in order over the tables of ``base_dir``.
 
-    Each stage writes a table version under ``out_dir`` and later stages read
-    it back. ``run`` stops at the first failed stage and still reports.
+    Each stage publishes a table version under ``out_dir`` and later stages read the
+    current one, so stages can be run one at a time with the same ``out_dir``, and
+    again. ``run`` stops at the first failed stage and still reports.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None):
@@ -44,11 +45,14 @@ class CollectionCycle:
         return os.path.join(self.out_dir, stage)
 
     def _write(self, stage: str, df: DataFrame, schema: T.StructType) -> DataFrame:
-        path = files.write_table_version(df.select(*schema.fieldNames()), self._path(stage))
+        path = files.publish_version(df.select(*schema.fieldNames()), self._path(stage))
         return files.read_table_version(self.spark, path, schema)
 
     def _read(self, stage: str, schema: T.StructType) -> DataFrame:
-        return files.read_table_version(self.spark, self._path(stage), schema)
+        current = files.current_version(self.spark, self._path(stage))
+        if current is None:
+            raise LookupError(f"stage {stage!r} has not run in {self.out_dir}")
+        return files.read_table_version(self.spark, current[0], schema)
 
     def discover(self) -> DataFrame:
         return self._write("discover", K.discover_listing_links(self.t.fetched_pages, self.t.agencies,
@@ -56,7 +60,7 @@ class CollectionCycle:
 
     def merge(self) -> DataFrame:
         merged = K.merge_collections(self.t.extraction_log, self.t.link_log)
-        path = files.write_table_version(merged, self._path("merge"))
+        path = files.publish_version(merged, self._path("merge"))
         return self.spark.read.parquet(path)
 
     def extract(self) -> DataFrame:
@@ -82,12 +86,9 @@ class CollectionCycle:
 
     def published(self) -> DataFrame:
         """The newest published properties: the last sync that ran, else the input."""
-        for stage in ("sync_keys", "sync_points"):
-            try:
-                return self._read(stage, PROPERTIES)
-            except Exception:
-                continue
-        return self.t.properties
+        synced = [files.current_version(self.spark, self._path(stage)) for stage in ("sync_keys", "sync_points")]
+        newest = max((v for v in synced if v), key=lambda v: v[1], default=None)
+        return files.read_table_version(self.spark, newest[0], PROPERTIES) if newest else self.t.properties
 
     def report(self) -> DataFrame:
         """Quality of the newest published properties; warns on outliers."""
@@ -128,13 +129,15 @@ _REPORT_SCHEMA = T.StructType([
 
 
 def run_collection_cycle(spark: SparkSession, base_dir: str, stage: str | None = None,
-                         report_only: bool = False) -> DataFrame:
+                         report_only: bool = False, out_dir: str | None = None) -> DataFrame:
     """Run the whole cycle, one chosen stage, or only the report.
 
+    A single stage builds on the stages that ran before it with the same ``out_dir``.
+
     Returns one row per stage run, then a ``report`` row whose ``rows`` is the
     number of published properties checked; the quality figures are logged.
     """
-    cycle = CollectionCycle(spark, base_dir)
+    cycle = CollectionCycle(spark, base_dir, out_dir)
     if report_only:
         results = []
     elif stage:

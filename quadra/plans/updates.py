@@ -23,11 +23,8 @@ def apply_extracted_coordinates(spark: SparkSession, base_dir: str) -> DataFrame
     """Apply successful extractions to every snapshot of their URL, write the
     updated listings to a new location, log the audit and return the new version."""
     out_dir = files.new_output_dir(spark, "apply_extracted_coordinates")
-    path = files.write_table_version(applied(spark, base_dir), f"{out_dir}/table")
-    written = spark.read.parquet(path)
-    t = Tables(spark, base_dir)
-    audit = U.update_audit(t.listings, t.extraction_log, written).first().asDict()
-    log.info("apply coordinates audit: %s", audit)
+    path = files.write_table_version(applied(spark, base_dir).drop("_updated"), f"{out_dir}/table")
+    log.info("apply coordinates audit: %s", update_audit(spark, base_dir).first().asDict())
     return files.read_table_version(spark, path, LISTINGS)
 
 
@@ -50,7 +47,8 @@ def _geocoded_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     """Geocoded listings with their lineage cut: they feed several joins."""
     files.shared_dir(spark)
     t = Tables(spark, base_dir)
-    return G.geocode_listings(t.listings, t.municipalities).checkpoint(eager=True)
+    geocoded = G.geocode_listings(t.listings, t.municipalities)
+    return geocoded.select("id", "source_url", "neighborhood", "latitude", "longitude", "distance_to_landmark_m").checkpoint()
 
 
 def sync_property_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,9 +57,8 @@ def sync_property_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     synced = U.sync_coordinates(t.properties, _geocoded_checkpoint(spark, base_dir))
     out_dir = files.new_output_dir(spark, "sync_property_coordinates")
-    path = files.write_table_version(synced, f"{out_dir}/table")
-    n = spark.read.parquet(path).filter("_updated").count()
-    log.info("sync coordinates: %d properties updated", n)
+    path = files.write_table_version(synced.drop("_updated"), f"{out_dir}/table")
+    log.info("sync coordinates: %d properties updated", synced.filter("_updated").count())
     return files.read_table_version(spark, path, PROPERTIES)
 
 
@@ -71,7 +68,7 @@ def sync_property_neighborhoods(spark: SparkSession, base_dir: str) -> DataFrame
     t = Tables(spark, base_dir)
     synced = U.sync_neighborhoods(t.properties, _geocoded_checkpoint(spark, base_dir))
     out_dir = files.new_output_dir(spark, "sync_property_neighborhoods")
-    path = files.write_table_version(synced, f"{out_dir}/table")
+    path = files.write_table_version(synced.drop("_updated"), f"{out_dir}/table")
     table = files.read_table_version(spark, path, PROPERTIES)
     from pyspark.sql import functions as F
 

@@ -12,8 +12,11 @@ until the new write has succeeded.
 from __future__ import annotations
 
 import os
+import re
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,13 +29,15 @@ DATE_FORMAT = "yyyy-MM-dd"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    ``spark.checkpoint.dir`` is read from the session. When it is unset, a
-    folder under the SQL warehouse location is used and registered as the
-    checkpoint folder, so lineage cuts and outputs land on the same storage.
+    ``spark.checkpoint.dir`` is read from the session. When it is unset, a session
+    on one machine uses a folder under the SQL warehouse location; on a cluster,
+    whose machines don't share local folders, the setting is required.
     """
     conf = spark.conf
     path = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         path = os.path.join(warehouse, "quadra-checkpoints")
         try:
@@ -93,7 +98,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ";", header: list[str] | None
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
     """Read a headered CSV with a BOM into ``schema``, by position, without inference.
 
-    Empty fields become NULL. Quoted fields may hold line breaks.
+    Empty fields become NULL. Quoted fields may hold line breaks. A field that does
+    not fit its column's type fails the read.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (
@@ -117,7 +123,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";
         elif isinstance(f.dataType, T.DateType):
             c = F.to_date(c, DATE_FORMAT)
         elif not isinstance(f.dataType, T.StringType):
-            c = c.try_cast(f.dataType)
+            c = F.when(c.isNotNull() & c.try_cast(f.dataType).isNull(), F.raise_error(F.concat(F.lit(f"{f.name} cannot be read from: "), c))).otherwise(
+                c.try_cast(f.dataType))
         cols.append(c.alias(f.name))
     return raw.select(cols)
 
@@ -131,6 +138,30 @@ def write_table_version(df: DataFrame, path: str, partition_by: str | None = Non
     return path
 
 
+def publish_version(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as the new current version of the table in ``folder``.
+
+    The version is complete before a row naming it is appended to the folder's record,
+    so readers see the old version or the new one, and neither is ever rewritten.
+    """
+    path = write_table_version(df, os.path.join(folder, "versions", uuid.uuid4().hex))
+    df.sparkSession.createDataFrame([(path, time.time_ns())], "path string, published_at long").coalesce(1).write.mode("append").parquet(
+        os.path.join(folder, "published"))
+    return path
+
+
+def current_version(spark: SparkSession, folder: str) -> tuple[str, int] | None:
+    """Path and publishing time of the current version in ``folder``; None before the first."""
+    try:
+        record = spark.read.schema("path string, published_at long").parquet(os.path.join(folder, "published"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = record.agg(F.max(F.struct("published_at", "path")).alias("v")).first()["v"]
+    return (newest["path"], newest["published_at"]) if newest else None
+
+
 def read_table_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table version back with ``schema``'s columns and order."""
     df = spark.read.parquet(path)

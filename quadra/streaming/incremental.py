@@ -28,15 +28,14 @@ from quadra.operators import updates as U
 from quadra.sources.tables import EXTRACTION_LOG, FETCHED_PAGES, LINK_LOG, PROPERTIES
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, name_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream with a declared schema."""
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream with a declared schema: a single file, or a
+    folder whose part files arrive over time."""
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark takes a plain path for a folder; a pattern that only this path matches may also be a file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _changes_writer(table_dir: str):
@@ -89,10 +88,10 @@ def link_registration_changes(links: DataFrame) -> DataFrame:
     )
 
 
-def register_links_incrementally(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                                 name_glob: str | None = None, max_files_per_trigger: int | None = None):
+def register_links_incrementally(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
+                                 max_files_per_trigger: int | None = None):
     """Start (and, with the default trigger, finish) the link registration stream."""
-    stream = file_stream(spark, source_dir, LINK_LOG, name_glob, max_files_per_trigger)
+    stream = file_stream(spark, source, LINK_LOG, max_files_per_trigger)
     return _run(link_registration_changes(stream), table_dir, checkpoint_dir)
 
 
@@ -117,9 +116,9 @@ def coordinate_upsert_changes(extractions: DataFrame) -> DataFrame:
     )
 
 
-def upsert_coordinates_incrementally(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                                     name_glob: str | None = None, max_files_per_trigger: int | None = None):
-    stream = file_stream(spark, source_dir, EXTRACTION_LOG, name_glob, max_files_per_trigger)
+def upsert_coordinates_incrementally(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
+                                     max_files_per_trigger: int | None = None):
+    stream = file_stream(spark, source, EXTRACTION_LOG, max_files_per_trigger)
     return _run(coordinate_upsert_changes(stream), table_dir, checkpoint_dir)
 
 
@@ -148,10 +147,9 @@ def page_extraction_changes(pages: DataFrame, pending: DataFrame, params: Params
     )
 
 
-def extract_pages_incrementally(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                                pending: DataFrame, name_glob: str | None = None,
-                                max_files_per_trigger: int | None = None, params: Params = DEFAULT_PARAMS):
-    stream = file_stream(spark, source_dir, FETCHED_PAGES, name_glob, max_files_per_trigger)
+def extract_pages_incrementally(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
+                                pending: DataFrame, max_files_per_trigger: int | None = None, params: Params = DEFAULT_PARAMS):
+    stream = file_stream(spark, source, FETCHED_PAGES, max_files_per_trigger)
     return _run(page_extraction_changes(stream, pending, params), table_dir, checkpoint_dir)
 
 
