@@ -1,24 +1,23 @@
-"""Splitting text at spaces and line breaks without changing its pre-tokenization.
+"""Splitting text before white space without changing its pre-tokenization.
 
-Byte-level BPE splits text into pieces before merging, and no piece reaches over
-a single space or line break that follows a non-space character, except by
-starting with it. Text can therefore be cut before each of them, and each
-distinct chunk (mostly a word with its leading space) is encoded once. Only runs
-of white space, whose pieces depend on what stands around them, need the whole
-text; chunks that take part in such a run are told apart by :func:`is_plain`.
+Byte-level BPE splits text into pieces before merging, and no piece reaches from a
+character that isn't white space into white space behind it. Text can therefore be
+cut wherever white space begins, and each distinct chunk (a run of white space with
+the word after it, mostly a single space) is encoded once.
 """
 
 from __future__ import annotations
 
-CUT = "\0"
+import re
 
+_CHUNK = re.compile(r"\s*\S+|\s+")
+# Python counts these control characters as white space and the split patterns don't.
+_AMBIGUOUS = re.compile("[\x1c-\x1f]")
 
-def split_chunks(text: str) -> list[str]:
-    """``text`` cut before every space and line break; joined, the chunks give ``text`` back."""
-    return text.replace(" ", CUT + " ").replace("\n", CUT + "\n").split(CUT)
 
+def split_chunks(text: str) -> list[str] | None:
+    """``text`` cut wherever white space begins, or None where that isn't certain.
 
-def is_plain(chunk: str) -> bool:
-    """Whether the chunk has white space at most as its first character, and something after it."""
-    rest = chunk[1:]
-    return not chunk.isspace() and (not rest or rest.split() == [rest])
+    Joined, the chunks give ``text`` back.
+    """
+    return None if _AMBIGUOUS.search(text) else _CHUNK.findall(text)

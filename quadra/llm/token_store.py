@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quadra.llm import dac
-from quadra.llm.chunks import CUT, is_plain, split_chunks
+from quadra.llm.chunks import split_chunks
 from quadra.llm.memo import per_process
 from quadra.llm.ragged import little_endian
 
@@ -35,16 +35,17 @@ DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_le binary"
 class _Chunks(dict):
     """Ids of known chunks; chunks that came too late to be kept are looked up in ``fresh``."""
 
-    fresh: dict[str, bytes | None] = {}
+    fresh: dict[str, bytes] = {}
 
-    def __missing__(self, chunk: str) -> bytes | None:
+    def __missing__(self, chunk: str) -> bytes:
         return self.fresh[chunk]
 
 
 class ChunkedTokenizer:
     """Encodes whole texts with a byte-level tokenizer, each distinct chunk once.
 
-    Words that are new in a batch of texts go to the tokenizer together.
+    Words that are new in a batch of texts go to the tokenizer as one text. Since the
+    bytes of its tokens are those of the text, their lengths show where each word ends.
     """
 
     def __init__(self, definition: str, memo_entries: int = MEMO_ENTRIES):
@@ -53,28 +54,33 @@ class ChunkedTokenizer:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known = _Chunks({"": b""})
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a character for each byte
+        self._known = _Chunks()
         self._memo_entries = memo_entries
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         return [little_endian(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of chunks that start with white space and end with something else."""
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.searchsorted(self._bytes[ids].cumsum(), np.cumsum([len(w.encode()) for w in words]), side="left") + 1
+        data = ids.tobytes()
+        return [data[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         known = self._known
-        cut = [split_chunks(t) if CUT not in t else [t] for t in texts]
-        new = set().union(*cut).difference(known)
-        plain = [c for c in new if is_plain(c) and CUT not in c]
-        known.fresh = dict.fromkeys(new) | dict(zip(plain, self._encode_all(plain)))
+        cut = [split_chunks(t) for t in texts]
+        new = set().union(*filter(None, cut)).difference(known)
+        words = [c for c in new if c[0].isspace() and not c[-1].isspace()]
+        others = list(new.difference(words))
+        known.fresh = dict(zip(words, self._encode_words(words))) | dict(zip(others, self._encode_all(others)))
         if len(known) + len(new) <= self._memo_entries:
             known.update(known.fresh)
-        out = []
-        for text, chunks in zip(texts, cut):
-            try:
-                out.append(b"".join(map(known.__getitem__, chunks)))
-            except TypeError:  # a chunk without ids of its own: white space that only the whole text explains
-                out += self._encode_all([text])
-        return out
+        return [self._encode_all([text])[0] if chunks is None else b"".join(map(known.__getitem__, chunks)) for text, chunks in zip(texts, cut)]
 
 
 def write_token_store(documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0,
