@@ -2,12 +2,12 @@
 
 import pytest
 
-from quadra.plans import geocode, incremental, links, market, pages, quality, reference_sql, reference_sql_names
+from quadra.plans import geocode, history, incremental, links, market, pages, quality, reference_sql, reference_sql_names
 from quadra.plans import refresh, updates, valuation
 from tests.helpers import assert_same_rows, data_dir, duckdb_result
 
 JOBS = {}
-for module in (market, valuation, geocode, pages, links, updates, quality, incremental, refresh):
+for module in (market, valuation, geocode, history, pages, links, updates, quality, incremental, refresh):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 
