@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from quadra.llm.chunks import split_chunks
+from quadra.llm.chunks import chunk_text, split_chunks
 from quadra.llm.memo import Memo, per_process
 from quadra.llm.ragged import list_array, little_endian, rows_of, small_parts
 
@@ -66,7 +66,7 @@ class BytePairEncoder:
         self._shorter = Memo(self._find_shorter, memo_entries)
         self._fits = Memo(lambda pair: merge_by_rank(self._bytes[pair[0]] + self._bytes[pair[1]], ranks) == list(pair), memo_entries)
         self._pieces = Memo(lambda piece: little_endian(self.encode_piece(piece.encode())), memo_entries)
-        self._chunks = Memo(self._encode_pieces, memo_entries)
+        self._chunks = Memo(lambda chunk: self._encode_pieces(chunk_text(chunk)), memo_entries)
 
     def _find_shorter(self, token: int) -> int | None:
         """The longest token that is a proper prefix of ``token``."""
@@ -103,8 +103,8 @@ class BytePairEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        chunks = split_chunks(text)
-        return self._encode_pieces(text) if chunks is None else b"".join(map(self._chunks.__getitem__, chunks))
+        start, chunks = split_chunks(text)
+        return self._encode_pieces(start) + b"".join(map(self._chunks.__getitem__, chunks))
 
 
 class BytePairTokenizer:

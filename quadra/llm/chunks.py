@@ -1,9 +1,10 @@
 """Splitting text before white space without changing its pre-tokenization.
 
-Byte-level BPE splits text into pieces before merging, and no piece reaches from a
-character that isn't white space into white space behind it. Text can therefore be
-cut wherever white space begins, and each distinct chunk (a run of white space with
-the word after it, mostly a single space) is encoded once.
+Byte-level BPE splits text into pieces before merging. No piece reaches from a
+character that isn't white space into white space behind it, and the last white-space
+character before a word never belongs to the white space before it. Text can
+therefore be cut in these places, and each distinct chunk, mostly a space with the word
+after it, is encoded once.
 """
 
 from __future__ import annotations
@@ -15,9 +16,22 @@ _CHUNK = re.compile(r"\s*\S+|\s+")
 _AMBIGUOUS = re.compile("[\x1c-\x1f]")
 
 
-def split_chunks(text: str) -> list[str] | None:
-    """``text`` cut wherever white space begins, or None where that isn't certain.
+def split_chunks(text: str) -> tuple[str, list[str]]:
+    """The start of ``text`` and the chunks that follow it, as ``chunk_text`` reads them.
 
-    Joined, the chunks give ``text`` back.
+    Chunks leave out the single space that most of them begin with. A text that can't be
+    cut with certainty is returned whole as the start.
     """
-    return None if _AMBIGUOUS.search(text) else _CHUNK.findall(text)
+    flat = text.replace("\n\n", "\n").replace("\n", " ")
+    if flat.isprintable() and "  " not in flat and flat.strip(" ") == flat:  # no white space but single spaces, line and paragraph breaks
+        start, *chunks = text.replace("\n", " \n").split(" ")
+        return start, chunks
+    if not text or _AMBIGUOUS.search(text):
+        return text, []
+    start, *chunks = _CHUNK.findall(text)
+    return start, [c[1:] if c[0] == " " and not c[1:2].isspace() and len(c) > 1 else c for c in chunks]
+
+
+def chunk_text(chunk: str) -> str:
+    """What a chunk stands for: with a space in front unless it begins with white space."""
+    return chunk if chunk[0].isspace() else f" {chunk}"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quadra.llm import dac
-from quadra.llm.chunks import split_chunks
+from quadra.llm.chunks import chunk_text, split_chunks
 from quadra.llm.memo import per_process
 from quadra.llm.ragged import little_endian
 
@@ -64,7 +64,7 @@ class ChunkedTokenizer:
         return [little_endian(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of chunks that start with white space and end with something else."""
+        """Ids of texts that start with white space and end with something else."""
         ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.searchsorted(self._bytes[ids].cumsum(), np.cumsum([len(w.encode()) for w in words]), side="left") + 1
         data = ids.tobytes()
@@ -74,13 +74,14 @@ class ChunkedTokenizer:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         known = self._known
         cut = [split_chunks(t) for t in texts]
-        new = set().union(*filter(None, cut)).difference(known)
-        words = [c for c in new if c[0].isspace() and not c[-1].isspace()]
+        new = set().union(*(chunks for _, chunks in cut)).difference(known)
+        words = [c for c in new if not c[-1].isspace()]
         others = list(new.difference(words))
-        known.fresh = dict(zip(words, self._encode_words(words))) | dict(zip(others, self._encode_all(others)))
+        known.fresh = dict(zip(words, self._encode_words(list(map(chunk_text, words))))) | dict(zip(others, self._encode_all(others)))
         if len(known) + len(new) <= self._memo_entries:
             known.update(known.fresh)
-        return [self._encode_all([text])[0] if chunks is None else b"".join(map(known.__getitem__, chunks)) for text, chunks in zip(texts, cut)]
+        starts = self._encode_all([start for start, _ in cut])
+        return [start + b"".join(map(known.__getitem__, chunks)) for start, (_, chunks) in zip(starts, cut)]
 
 
 def write_token_store(documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0,
