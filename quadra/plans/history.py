@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadra.operators import history as H
+from quadra.operators import offers as O
 from quadra.sources.tables import Tables
 
 
@@ -22,3 +23,8 @@ def neighborhood_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price per m² of every neighborhood by collection month, for sale and for rent."""
     t = Tables(spark, base_dir)
     return H.price_trend(t.listings, t.municipalities)
+
+
+def match_cross_agency_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of current offers by different agencies that seem to be one property."""
+    return O.cross_agency_matches(Tables(spark, base_dir).listings)
