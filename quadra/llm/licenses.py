@@ -11,17 +11,24 @@ Only windows that hold a template's marker words are hashed. Markers are chosen
 that too few of the template's shingles avoid them: no text without a marker can
 hold the required share, so nothing is lost.
 
+Templates too short to miss a single shingle are looked up as phrases instead.
+
 Everything runs on built-in column functions.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadra.llm.license_texts import TEXTS
+from quadra.llm.spans import let
+
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS = 64
@@ -42,6 +49,7 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
+TEMPLATES = {k: [*([NOTICES[k]] if k in NOTICES else []), *TEXTS.get(k, [])] for k in sorted({*NOTICES, *TEXTS})}
 
 
 def words(text: Column) -> Column:
@@ -65,11 +73,6 @@ def _runs(text: str) -> set[tuple[str, ...]]:
     return {tuple(found[i : i + SHINGLE_WORDS]) for i in range(max(1, len(found) - SHINGLE_WORDS + 1))}
 
 
-def _share(template: str, text: str) -> float:
-    """The share of a template's shingles that ``text`` has."""
-    return len(_runs(template) & _runs(text)) / len(_runs(template))
-
-
 def markers(text: str, threshold: float = THRESHOLD) -> set[str]:
     """Words of which a text must hold one to contain ``threshold`` of the template's shingles."""
     runs = _runs(text)
@@ -86,29 +89,65 @@ def _size_class(text: str) -> int:
     return 1 << (count - 1).bit_length()
 
 
-def scan(documents: DataFrame, templates: Mapping[str, str] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id, license_id, containment``: the licenses whose notice a document holds.
+def _phrase_in(text: Column, phrase: str) -> Column:
+    """Whether lower-cased ``text`` holds the words of ``phrase`` in a row."""
+    found = re.findall(r"[^\W_]+", phrase.lower())
+    return text.contains(max(found, key=len)) & text.rlike(r"(?<![\p{L}\p{N}])" + r"[^\p{L}\p{N}]+".join(found) + r"(?![\p{L}\p{N}])")
 
-    ``containment`` is the largest share of the template's distinct shingles found
-    in one window. Where templates resemble each other, as two versions of a license
-    do, one is left out in favour of a more complete one. Null, empty and wordless texts hold no license. Rows that repeat a
-    ``doc_id`` count as one document. ``templates`` is a fixed list that becomes part of
-    the plan; templates without a word match nothing.
+
+def scan(documents: DataFrame, templates: Mapping[str, str | Sequence[str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id, license_id, containment``: the licenses whose notice or text a document holds.
+
+    ``containment`` is the largest share of a template's distinct shingles found in one
+    window. Where templates of two licenses resemble each other, as two versions of a
+    license do, one is left out if the other is more complete and accounts for all that
+    was found of it. Null, empty and wordless texts hold no license. Rows that repeat a
+    ``doc_id`` count as one document. ``templates`` is a fixed list, of one or several texts
+    for each license, that becomes part of the plan; templates without a word match nothing.
     """
-    spark = documents.sparkSession
-    templates = {k: t for k, t in templates.items() if re.search(r"[^\W_]", t)}
-    if not templates:
+    listed = [(k, t) for k, several in templates.items() for t in ([several] if isinstance(several, str) else several) if re.search(r"[^\W_]", t)]
+    if not listed:
         return documents.select("doc_id", F.lit("").alias("license_id"), F.lit(0.0).alias("containment")).where("false")
-    listed = F.array(*(F.struct(F.lit(k).alias("license_id"), F.lit(_size_class(t)).alias("size"), F.lit(t).alias("notice")) for k, t in templates.items()))
-    known = spark.range(1).select(F.inline(listed)).select("license_id", "size", F.array_distinct(shingles(words(F.col("notice")))).alias("template"))
-    known = known.select("license_id", "size", "template", F.posexplode(band_keys(F.col("template"))).alias("band", "key"))
+    runs_of = [_runs(t) for _, t in listed]
+    phrases = [i for i, r in enumerate(runs_of) if threshold * len(r) > len(r) - 1]
+    longer = [i for i in range(len(listed)) if i not in phrases]
+    found = []
+    if phrases:
+        held = let(F.lower("text"), lambda text: F.array_compact(F.array(*(F.when(_phrase_in(text, listed[i][1]), F.lit(i)) for i in phrases))))
+        found.append(documents.select("doc_id", F.explode(held).alias("template_id")).select("doc_id", "template_id", F.lit(1.0).alias("containment")))
+    if longer:
+        found.append(_in_windows(documents, {i: listed[i][1] for i in longer}, threshold))
+    best = functools.reduce(DataFrame.unionByName, found).groupBy("doc_id", "template_id").agg(F.max("containment").alias("containment"))
+
+    # For each template, those of other licenses that hold enough of it, and the share they hold.
+    alike = {(i, j): share for i, a in enumerate(runs_of) for j, b in enumerate(runs_of)
+             if listed[i][0] != listed[j][0] and (share := len(a & b) / len(a)) >= threshold}
+    n = len(listed)
+    shares = F.create_map(F.lit(-1), F.lit(-1.0), *(F.lit(x) for (i, j), share in alike.items() for x in (i * n + j, share)))
+    facts = F.array(*(F.struct(F.lit(k).alias("license_id"), F.lit(len(r)).alias("size")) for (k, _), r in zip(listed, runs_of)))
+    fact = F.get(facts, F.col("template_id"))
+    together = best.groupBy("doc_id").agg(F.collect_list(F.struct("template_id", "containment", fact["license_id"].alias("license_id"),
+                                                                  (F.col("containment") * fact["size"]).alias("held"))).alias("found"))  # at most one for each template
+
+    def outdone(own: Column) -> Column:
+        return F.exists("found", lambda o: (o["held"] > own["held"] + 0.5) & (F.coalesce(shares[own["template_id"] * n + o["template_id"]], F.lit(-1.0)) >= own["containment"] - 1e-9))
+
+    kept = together.select("doc_id", F.inline(F.filter("found", lambda own: ~outdone(own))))
+    return kept.groupBy("doc_id", "license_id").agg(F.max("containment").alias("containment"))
+
+
+def _in_windows(documents: DataFrame, templates: Mapping[int, str], threshold: float) -> DataFrame:
+    """``doc_id, template_id, containment`` of every window that holds enough of a template."""
+    spark = documents.sparkSession
+    listed = F.array(*(F.struct(F.lit(k).alias("template_id"), F.lit(_size_class(t)).alias("size"), F.lit(t).alias("notice")) for k, t in templates.items()))
+    known = spark.range(1).select(F.inline(listed)).select("template_id", "size", F.array_distinct(shingles(words(F.col("notice")))).alias("template"))
+    known = known.select("template_id", "size", "template", F.posexplode(band_keys(F.col("template"))).alias("band", "key"))
 
     by_size: dict[int, set[str]] = {}
     for text in templates.values():
         by_size.setdefault(_size_class(text), set()).update(markers(text, threshold))
     every = sorted(set().union(*by_size.values()))
-    lowered = F.lower("text")
-    marked = documents.where(F.exists(F.array(*map(F.lit, every)), lambda w: lowered.contains(w)))
+    marked = documents.where(let(F.lower("text"), lambda text: functools.reduce(operator.or_, (text.contains(w) for w in every))))
     runs = marked.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", shingles(F.col("words")).alias("shingles"))
     sizes = F.array(*(F.struct(F.lit(m).alias("size"), F.array(*map(F.lit, sorted(w))).alias("markers")) for m, w in sorted(by_size.items())))
 
@@ -120,9 +159,4 @@ def scan(documents: DataFrame, templates: Mapping[str, str] = NOTICES, threshold
     keyed = cut.select("doc_id", "size", "window", F.posexplode(band_keys(F.col("window"))).alias("band", "key"))
     met = keyed.join(known, ["size", "band", "key"])
     share = F.size(F.array_intersect("template", "window")) / F.size("template")
-    verified = met.select("doc_id", "license_id", share.alias("containment")).where(F.col("containment") >= threshold)
-    best = verified.groupBy("doc_id", "license_id").agg(F.max("containment").alias("containment"))
-    alike = F.array(F.lit(""), *(F.lit(f"{a}\n{b}") for a, s in templates.items() for b, t in templates.items() if a != b and _share(s, t) >= threshold))
-    together = best.groupBy("doc_id").agg(F.collect_list(F.struct("license_id", "containment")).alias("found"))  # at most one for each template
-    outdone = lambda own: F.exists("found", lambda o: (o["containment"] > own["containment"]) & F.array_contains(alike, F.concat_ws("\n", own["license_id"], o["license_id"])))
-    return together.select("doc_id", F.inline(F.filter("found", lambda own: ~outdone(own))))
+    return met.select("doc_id", "template_id", share.alias("containment")).where(F.col("containment") >= threshold)
