@@ -37,3 +37,15 @@ def test_replies_follow_what_they_quote(spark):
     assert [(r.thread, r.turn, r.depth, r.reply_to, r.text) for r in rows if r.conv_id == 1] == [
         (0, 0, 0, None, "Where is the key?"), (0, 1, 1, 0, "Under the mat."), (0, 3, 2, 1, "Thanks!"), (2, 2, 0, None, "A new topic")]
     assert {(r.conv_id, r.text) for r in rows if r.conv_id != 1} == {(2, "Unknown quotation"), (None, "no place"), (3, None)}
+
+
+def test_repeated_lines_and_wrapping_do_not_move_replies(spark):
+    """Whole, re-wrapped, partial and nested quotations; all messages are made up for the test."""
+    messages = [
+        (1, 0, "Hi all\nWhere is the key?"), (1, 1, "Hi all\nI lost mine"), (1, 2, "> Hi all\n> Where is the key?\nHere"),
+        (2, 0, "One long line about\nthe key. And more."), (2, 1, "Other"), (2, 2, "> One long\n> line about the key. And\n> more.\nYes"),
+        (3, 0, "Hi all\nWhere is the key?\nThanks"), (3, 1, "Hi all\nNo idea\nThanks"), (3, 2, "> Hi all\n> Where is the key?\nHere"),
+        (4, 0, "First question"), (4, 1, "An answer without quotation"), (4, 2, "> > First question\n> An answer without quotation\nThanks"),
+    ]
+    rows = thread_conversations(spark.createDataFrame([(c, t, "a", x) for c, t, x in messages], "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.turn): r.reply_to for r in rows if r.reply_to is not None} == {(1, 2): 0, (2, 2): 0, (3, 2): 0, (4, 1): 0, (4, 2): 1}
