@@ -1,8 +1,9 @@
 """Personal data in text: pattern matches, and more spans learned from weak labels.
 
 Base kinds (email, IP address, card and phone number) come from patterns and their
-checks alone. Identifiers and credentials have no such pattern: tokens with digits
-are candidates, and four labelers vote on each, for it, against it, or not at all:
+checks alone. Names, addresses, identifiers and credentials have no such pattern: tokens
+with digits, grouped numbers, announced values and words beside known names are
+candidates, and four labelers vote on each, for it, against it, or not at all:
 the token's shape, a gazetteer of words that announce it, its punctuation context and
 its mix of characters. Expectation-maximisation estimates how reliable each labeler
 is from their agreement alone, without any labelled row, and the resulting
@@ -34,13 +35,37 @@ PATTERNS = {
 }
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 SECRET = "secret"
-_CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
-
 # Words in front of an identifier or credential, and words in front of ordinary numbers.
-ANNOUNCING = ("account", "apikey", "api_key", "auth", "bearer", "credential", "iban", "key", "login", "passport", "passwd", "password",
-              "phone", "pin", "pwd", "secret", "ssn", "tel", "token", "user")
+ANNOUNCING = ("account", "apikey", "api_key", "auth", "bearer", "credential", "iban", "key", "login", "passphrase", "passport", "passwd", "password",
+              "phone", "pin", "pwd", "secret", "secret_key", "secretkey", "ssn", "tel", "token", "user")
 ORDINARY = ("chapter", "figure", "line", "no", "page", "part", "section", "table", "version", "volume", "year")
 
+# Common given names and titles; the capitalised words after them belong to a person's name.
+GIVEN_NAMES = ("Ahmed", "Alexander", "Ana", "Andrea", "Anna", "Antonio", "Carlos", "Charles", "Christopher", "Daniel", "David", "Elena", "Elizabeth", "Emily",
+               "Emma", "Fatima", "Francisco", "Hans", "James", "Jean", "Jennifer", "Jessica", "John", "Jose", "José", "Joseph", "João", "Juan", "Karen", "Laura",
+               "Linda", "Luis", "Marco", "Maria", "María", "Marie", "Mark", "Mary", "Matthew", "Michael", "Mohammed", "Olivia", "Patricia", "Paul", "Paulo",
+               "Pedro", "Peter", "Pierre", "Richard", "Robert", "Sarah", "Sophie", "Stephen", "Susan", "Thomas", "Wei", "William")
+TITLES = ("Dr", "Frau", "Herr", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
+_NAME_WORD = r"\p{Lu}[\p{L}'-]+"
+
+# Candidates that their own form gives away.
+_FORMS = (
+    rf"(?:(?:{'|'.join(TITLES)})\b\.?|(?:{'|'.join(GIVEN_NAMES)})\b)(?:\x20{_NAME_WORD}){{1,3}}",
+    rf"[0-9]{{1,5}}\x20(?:{_NAME_WORD}\x20){{1,3}}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Square)\b",
+    r"\p{Lu}\p{L}*(?:straße|strasse|weg|platz)\x20[0-9]{1,4}[a-z]?\b",
+    r"(?:Rua|Avenida|Calle|Rue|Via)(?:\x20[\p{L}'-]+){1,5},?\x20[0-9]{1,5}\b",
+    r"[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    r"(?:\([0-9]{2,4}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3,5}[\x20.-][0-9]{4}(?![A-Za-z0-9_-]|[\x20.][0-9])",
+)
+_FORM = rf"(?:{'|'.join(_FORMS)})"
+_SECRET_WORDS = "api_?key|credential|passphrase|passwd|password|pwd|secret|secret_?key|token"
+_CANDIDATE = "|".join((
+    rf"(?<![\p{{L}}0-9_+-])(?<![0-9][\x20.])(?=[\p{{Lu}}0-9(]){_FORM}",
+    rf"(?<=[=:\x20\"'])(?<=[=:]\x20?[\"']?)(?<=(?i:{_SECRET_WORDS})[\"']?\x20?[=:]\x20?[\"']?)[^\s\"'<>,;()]{{6,}}+",
+    r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z0-9_-]++[+/])(?=[A-Za-z_+/-]*+[0-9])(?=[a-z0-9_+/-]*+[A-Z])[A-Za-z0-9_+/-]{20,}+={0,2}",
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+",
+))
+
 
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
@@ -62,15 +87,20 @@ def _vote(for_it: Column, against: Column) -> Column:
 
 
 def _code(found: Column, before: Column) -> Column:
-    """Four votes and three features of a candidate, one character each."""
+    """Four votes and three features of a candidate, one character each.
+
+    A name, an address or a grouped number brings the words, punctuation and mixture
+    with it that others have around them, so all labelers vote for it.
+    """
     word = F.lower(F.regexp_extract(before, r"([A-Za-z_]+)[^A-Za-z0-9_]{0,4}$", 1))
     size = F.length(found)
     share = F.length(_digits(found)) / size
-    shape = _vote(found.rlike(r"^(?:[0-9a-f]{20,}|[0-9A-F]{20,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$")
-                  | found.rlike(r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9_-]{16,}$"), found.rlike(r"^[0-9]{1,8}$|^[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?$"))
-    gazetteer = _vote(word.isin(*ANNOUNCING), word.isin(*ORDINARY))
-    context = _vote(before.rlike(r"[=:]\s*[\"']?$"), before.rlike(r"[@./]$"))
-    mixture = _vote((size >= 16) & share.between(0.1, 0.9), size < 10)
+    formed = found.rlike(f"^{_FORM}$")
+    shape = _vote(formed | found.rlike(r"^(?:[0-9a-f]{20,}|[0-9A-F]{20,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$")
+                  | found.rlike(r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9_+/=-]{16,}$"), found.rlike(r"^[0-9]{1,8}$|^[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?$"))
+    gazetteer = _vote(formed | word.isin(*ANNOUNCING), word.isin(*ORDINARY))
+    context = _vote(formed | before.rlike(r"[=:]\s*[\"']?$"), before.rlike(r"[@./]$"))
+    mixture = _vote(formed | ((size >= 16) & share.between(0.1, 0.9)), (size < 10) & (share > 0))
     length = F.when(size < 8, "a").when(size < 12, "b").when(size < 20, "c").when(size < 32, "d").otherwise("e")
     digits = F.when(share < 0.2, "a").when(share < 0.5, "b").when(share < 0.8, "c").otherwise("d")
     quoted = F.when(before.rlike("[\"']$"), "q").otherwise("n")
