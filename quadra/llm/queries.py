@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadra.llm import decontamination, language, licenses, sampling, simhash, toxicity, vector_search
+from quadra.llm import curve_search, decontamination, filter_audit, hard_negatives, language, licenses, sampling, simhash, toxicity, vector_search
 from quadra.llm import personal_data as pii
 from quadra.llm.bpe import BytePairTokenizer
 from quadra.llm.token_store import read_token_store, write_token_store
@@ -99,3 +99,25 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices that documents hold."""
     return licenses.scan(read(spark, folder, "documents"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for the five best positives of every hundredth vector.
+
+    Every seventh vector counts under the next label, so that labels and positions disagree
+    in places, as they do in hand-labelled data.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth one, by inner product along space-filling curves."""
+    embeddings = read(spark, folder, "embeddings")
+    return curve_search.nearest(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of the filters."""
+    return filter_audit.audit(read(spark, folder, "documents"), read(spark, folder, "labels"))
