@@ -233,7 +233,7 @@ def mine(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives:
         v = scaled_integers(F.col("embedding"), scale).alias("v")
         return df.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), v).dropna()
 
-    packed = PackedTiles(first_copies(usable(vectors), ["label", "v"], max(positives, negatives) + 1), tile_rows, tiles)
+    packed = PackedTiles(first_copies(usable(vectors), ["label", "v"], max(positives, negatives) + 1).checkpoint(), tile_rows, tiles)
     asked = usable(anchors).distinct().select(F.col("vec_id").alias("anchor_id"), "label", F.col("v").alias("q")).checkpoint()
 
     def positives_from(low, **where) -> DataFrame:

@@ -71,7 +71,7 @@ def _parsed(text: Column) -> Column:
 
 
 def _passage_sources(pieces: DataFrame) -> DataFrame:
-    """``conv_id, turn, passage, level, parent, certain, source`` of quoted passages.
+    """``conv_id, turn, message, passage, level, parent, certain, source`` of quoted passages.
 
     A passage found whole comes from the latest earlier message that wrote it. Of any
     other, the source is the message that covers most of it, where a piece counts for
@@ -84,7 +84,7 @@ def _passage_sources(pieces: DataFrame) -> DataFrame:
     both = pieces.where("level > 0").distinct().unionByName(written.withColumn("level", F.lit(0)), allowMissingColumns=True)
     own = F.when(F.col("level") == 0, F.col("turn"))
     met = both.withColumn("source", F.max(own).over(earlier)).withColumn("writers", F.count(own).over(earlier)).where("level > 0 and source is not null")
-    place = ["conv_id", "turn", "passage", "level", "parent"]
+    place = ["conv_id", "turn", "message", "passage", "level", "parent"]
     covered = met.repartition("conv_id", "turn").groupBy(*place, "source").agg(
         F.max("whole").alias("whole"), F.sum(F.col("size") / F.col("writers")).alias("weight"),
         F.min(F.when(F.col("whole"), F.col("writers"))).alias("whole_writers"), F.min("writers").alias("writers"))
@@ -93,7 +93,9 @@ def _passage_sources(pieces: DataFrame) -> DataFrame:
 
 
 def reply_links(pieces: DataFrame) -> DataFrame:
-    """``conv_id, turn, reply_to`` from ``pieces(conv_id, turn, passage, level, parent, whole, size, key)``.
+    """``conv_id, turn, reply_to`` from ``pieces(conv_id, turn, message, passage, level, parent, whole, size, key)``.
+
+    ``message`` tells messages of one turn apart; what any of them quotes counts for all.
 
     A message replies to the latest message it quotes at the first level, or at the next
     one with a known source; passages that only one message can have written go first.
@@ -103,10 +105,10 @@ def reply_links(pieces: DataFrame) -> DataFrame:
     sources = _passage_sources(pieces.withColumn("turn", F.col("turn").cast("long")))
     quoted = sources.groupBy("conv_id", "turn").agg(
         F.max(F.struct((-F.col("level")).alias("nearness"), "certain", "source"))["source"].alias("reply_to"),
-        F.collect_list(F.when(F.col("certain"), F.struct("passage", "parent", "source"))).alias("found"))
-    by_passage = F.map_from_entries(F.transform("found", lambda p: F.struct(p["passage"], p["source"])))
+        F.collect_set(F.when(F.col("certain"), F.struct("message", "passage", "parent", "source"))).alias("found"))
+    by_passage = F.map_from_entries(F.transform("found", lambda p: F.struct(F.struct(p["message"], p["passage"]), p["source"])))
     answered = F.transform(F.filter("found", lambda p: p["parent"].isNotNull()), lambda p: F.struct(
-        F.lit(False).alias("direct"), F.col("sources")[p["parent"]].alias("turn"), p["source"].alias("reply_to")))
+        F.lit(False).alias("direct"), F.try_element_at("sources", F.struct(p["message"], p["parent"].alias("passage"))).alias("turn"), p["source"].alias("reply_to")))
     direct = F.array(F.struct(F.lit(True).alias("direct"), "turn", "reply_to"))
     links = quoted.withColumn("sources", by_passage).select("conv_id", F.inline(F.concat(direct, answered))).where("reply_to < turn")
     return links.groupBy("conv_id", "turn").agg(F.max(F.struct("direct", "reply_to"))["reply_to"].alias("reply_to"))
@@ -142,7 +144,7 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.select("conv_id", "turn", "role", _parsed(F.col("text")).alias("parsed")).checkpoint()
     known = parsed.where("conv_id is not null and turn is not null")
-    links = reply_links(known.select("conv_id", "turn", F.inline("parsed.pieces")))
+    links = reply_links(known.select("conv_id", "turn", F.xxhash64("parsed").alias("message"), F.inline("parsed.pieces")))
     linked = parsed.join(_thread_starts(links), ["conv_id", "turn"], "left")
     return linked.select(
         "conv_id", F.coalesce("thread", F.col("turn").cast("long")).alias("thread"), "turn",

@@ -15,39 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadra.llm.vectors import first_copies, integer_products, matrix, scaled_integers
+
 # Components times this factor, rounded down, are the integers that are compared.
 SCALE = 1024
-# Larger components take no part: their products would not fit in 64 bits.
-LARGEST = 1 << 27
 PIVOTS = 64
 BLOCK_ROWS = 20_000
 
 
-def quantized(embedding: Column) -> Column:
-    """``floor(1024 * x)`` of each component, or null where a component is null or not finite."""
-    scaled = F.transform(embedding, lambda x: F.floor(x.cast("double") * SCALE))
-    sound = F.forall(embedding, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x.cast("double")) < LARGEST / SCALE), F.lit(False)))
-    return F.when(sound, scaled)
-
-
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """Rows of equal width; shorter vectors count as ending in zeros."""
-    out = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        out[i, : len(v)] = v
-    return out
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer inner products: in floating point while every sum stays below 2^53."""
-    if len(a) and len(b) and a.size and b.size and np.abs(a).max() * np.abs(b).max() * a.shape[1] >= 2.0**53:
-        return a.astype(np.int64) @ b.astype(np.int64).T
-    return np.rint(a @ b.T).astype(np.int64)
-
-
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, n_pivots: int = PIVOTS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` best rows of ``vectors`` for each query: ``query_id, rank, vec_id, score``.
 
@@ -55,28 +33,27 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, n_pivots: int = P
     the scaled integer vectors; ties go to the smaller ``vec_id``; a row is never a
     result of the query with its own ``vec_id``. Vectors that are null or hold a null,
     infinite or NaN component take no part, nor do rows without ``vec_id``; repeated
-    rows count once. A query has fewer results where fewer rows exist.
+    rows count once. A query has fewer results where fewer rows exist. Scores that do not
+    fit in 64 bits become the nearest number that does.
     """
     spark = vectors.sparkSession
-    data = vectors.select("vec_id", quantized(F.col("embedding")).alias("v")).where("v is not null and vec_id is not null").distinct()
-    # Of equal vectors, only those with the k + 1 smallest ids can be among anyone's k best.
-    copy = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
-    data = data.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy").checkpoint()
-    asked = queries.select(F.col("vec_id").alias("query_id"), quantized(F.col("embedding")).alias("q")).where("q is not null and query_id is not null").distinct()
+    scaled = scaled_integers(F.col("embedding"), SCALE)
+    data = first_copies(vectors.select("vec_id", scaled.alias("v")).where("v is not null and vec_id is not null"), ["v"], k + 1).checkpoint()
+    asked = queries.select(F.col("vec_id").alias("query_id"), scaled.alias("q")).where("q is not null and query_id is not null").distinct()
 
     width, count = data.agg(F.coalesce(F.max(F.size("v")), F.lit(0)), F.count("*")).first()
     kept = min(1.0, 4 * n_pivots / max(1, count))
     sample = data.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) <= int(kept * (1 << 30))).select("v").limit(16 * n_pivots).toPandas()
-    pivots = _matrix(sample["v"][:n_pivots], width) if len(sample) else np.zeros((1, width))
+    pivots = matrix(sample["v"][:n_pivots], width) if len(sample) else np.zeros((1, width))
 
     def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = _matrix(batch["v"], width)
+            x = matrix(batch["v"], width)
             far = np.sqrt(np.maximum(0, (x**2).sum(axis=1)[:, None] - 2 * x @ pivots.T + (pivots**2).sum(axis=1)))
             nearest = far.argmin(axis=1)
             yield batch.assign(cell=nearest, distance=np.linalg.norm(x - pivots[nearest], axis=1))
 
-    grouped = data.mapInPandas(group, "vec_id long, v array<long>, cell int, distance double").checkpoint()
+    grouped = data.mapInPandas(group, "vec_id long, v array<double>, cell int, distance double").checkpoint()
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
     nearest = grouped.select("cell", "distance", "vec_id", place.alias("place")).where(F.col("place") <= k + 1)
     cells = (
@@ -89,7 +66,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, n_pivots: int = P
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            q = _matrix(batch["q"].map(lambda v: v[:width]), width)
+            q = matrix(batch["q"], width)
             length, middle = np.linalg.norm(q, axis=1)[:, None], q @ centers.T
             slack = 1e-6 * (1 + np.abs(middle) + length * cells["radius"].to_numpy())
             floor = np.where(cells["inner_rows"].to_numpy() > k, middle - length * cells["inner"].to_numpy() - slack, -np.inf).max(axis=1)
@@ -99,10 +76,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, n_pivots: int = P
 
     def search(own: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
         data = data.sort_values("vec_id", ignore_index=True)
-        ids, x, found = data["vec_id"].to_numpy(np.int64), _matrix(data["v"], width), []
+        ids, x, found = data["vec_id"].to_numpy(np.int64), matrix(data["v"], width), []
         for at in range(0, len(own) if len(data) else 0, 256):
             some = own.iloc[at : at + 256]
-            scores = _products(_matrix(some["q"].map(lambda v: v[:width]), width), x)
+            scores = integer_products(matrix(some["q"], width), x)
             for query_id, row in zip(some["query_id"], scores):
                 others = ids != query_id
                 row, own_ids = row[others], ids[others]
@@ -115,7 +92,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, n_pivots: int = P
 
     block_of = F.element_at(F.create_map(*(F.lit(int(v)) for pair in zip(cells["cell"], blocks) for v in pair)), F.col("cell")) if len(cells) else F.lit(1)
     stored = grouped.select("vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id"), block_of).alias("block"))
-    copies = asked.mapInPandas(spread, "query_id long, q array<long>, cell int, block long")
+    copies = asked.mapInPandas(spread, "query_id long, q array<double>, cell int, block long")
     local = copies.groupBy("cell", "block").cogroup(stored.groupBy("cell", "block")).applyInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return local.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -24,6 +24,13 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_large_finite_components_take_part(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [131072.0, 0.0]), (3, [1e300, 0.0]), (4, [-1e9, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_k(table, table.where("vec_id = 0"), k=4).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(3, 2**63 - 1), (2, 131072 * 1024**2), (1, 2 * 1024**2), (4, -(10**9) * 1024**2)]
+
+
 def test_replies_follow_what_they_quote(spark):
     messages = [
         (1, 0, "a", "Where is the key?"),
@@ -49,3 +56,11 @@ def test_repeated_lines_and_wrapping_do_not_move_replies(spark):
     ]
     rows = thread_conversations(spark.createDataFrame([(c, t, "a", x) for c, t, x in messages], "conv_id long, turn long, role string, text string")).collect()
     assert {(r.conv_id, r.turn): r.reply_to for r in rows if r.reply_to is not None} == {(1, 2): 0, (2, 2): 0, (3, 2): 0, (4, 1): 0, (4, 2): 1}
+
+
+def test_messages_that_share_a_turn(spark):
+    """Two messages at one place, one of them repeated; all are made up for the test."""
+    messages = [(1, 0, "Where is the key?"), (1, 0, "Who has the map?"), (1, 1, "> Where is the key?\nUnder the mat."),
+                (1, 1, "> Who has the map?\nNot me."), (1, 1, "> Who has the map?\nNot me."), (1, 2, "> > Who has the map?\n> Not me.\nA pity")]
+    rows = thread_conversations(spark.createDataFrame([(c, t, "a", x) for c, t, x in messages], "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.turn, r.reply_to, r.depth) for r in rows] == [(0, None, 0)] * 2 + [(1, 0, 1)] * 3 + [(2, 1, 2)]
