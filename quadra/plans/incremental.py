@@ -27,27 +27,33 @@ def incremental_link_registration(spark: SparkSession, base_dir: str, out_dir: s
     """Register every URL of the link log once, keeping its smallest-seq row."""
     table, checkpoint = _dirs(spark, "incremental_link_registration", out_dir)
     S.register_links_incrementally(spark, f"{base_dir}/link_log.parquet", table, checkpoint).awaitTermination()
-    return S.read_registered_links(spark, table)
+    return S.registered_links(spark, table).read().select("url", "first_seq", "source", "listing_ref", "status", "collected_on", "rows")
 
 
 def incremental_coordinate_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert successful extraction points onto the served properties."""
+    """Upsert successful extraction points onto the served properties.
+
+    The served table is published anew after each batch, in the folder ``served`` beside
+    the job's table; the returned rows also hold properties added since.
+    """
     table, checkpoint = _dirs(spark, "incremental_coordinate_upsert", out_dir)
-    S.upsert_coordinates_incrementally(spark, f"{base_dir}/extraction_log.parquet", table, checkpoint).awaitTermination()
     t = Tables(spark, base_dir)
-    return S.served_properties(spark, table, t.properties, t.municipalities)
+
+    def served() -> DataFrame:
+        return S.served_properties(spark, table, t.properties, t.municipalities)
+
+    def publish(batch_id: int) -> None:
+        files.publish_version(served(), os.path.join(os.path.dirname(table), "served"), batch_id)
+
+    S.upsert_coordinates_incrementally(spark, f"{base_dir}/extraction_log.parquet", table, checkpoint, after_batch=publish).awaitTermination()
+    return served()
 
 
 def incremental_page_extraction(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Classify pending listing URLs as their detail pages arrive."""
+    """Classify listing URLs as their detail pages arrive; the returned table holds
+    those that are pending now and those that earlier runs finished."""
     t = Tables(spark, base_dir)
     table, checkpoint = _dirs(spark, "incremental_page_extraction", out_dir)
-    # The pending targets are the static side of every micro-batch's join:
-    # written once per run, so a batch reads this table instead of recomputing it.
-    pending_path = files.write_table_version(
-        X.pending_urls(X.extraction_targets(t.listings, t.agencies), t.extraction_log),
-        os.path.join(files.new_output_dir(spark, "pending_extraction_urls"), "table"),
-    )
-    pending = spark.read.parquet(pending_path)
-    S.extract_pages_incrementally(spark, f"{base_dir}/fetched_pages.parquet", table, checkpoint, pending).awaitTermination()
+    S.extract_pages_incrementally(spark, f"{base_dir}/fetched_pages.parquet", table, checkpoint).awaitTermination()
+    pending = X.pending_urls(X.extraction_targets(t.listings, t.agencies), t.extraction_log)
     return S.extraction_table(spark, table, pending, X.done_rows(t.extraction_log))

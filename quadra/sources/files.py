@@ -15,6 +15,7 @@ import os
 import re
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -138,28 +139,53 @@ def write_table_version(df: DataFrame, path: str, partition_by: str | None = Non
     return path
 
 
-def publish_version(df: DataFrame, folder: str) -> str:
+class Version(NamedTuple):
+    """One published version of a table; ``batch_id`` is the last stream batch it holds, if it comes from a stream."""
+
+    path: str
+    published_at: int
+    batch_id: int | None
+
+
+_RECORD = "path string, published_at long, batch_id long"
+
+
+def new_version_path(folder: str) -> str:
+    """Where the next version of the table in ``folder`` is to be written."""
+    return os.path.join(folder, "versions", uuid.uuid4().hex)
+
+
+def record_version(spark: SparkSession, folder: str, path: str, batch_id: int | None = None) -> str:
+    """Make what was written to ``path`` the current version of the table in ``folder``."""
+    row = (path, time.time_ns(), batch_id)
+    spark.createDataFrame([row], _RECORD).coalesce(1).write.mode("append").parquet(os.path.join(folder, "published"))
+    return path
+
+
+def publish_version(df: DataFrame, folder: str, batch_id: int | None = None) -> str:
     """Write ``df`` as the new current version of the table in ``folder``.
 
     The version is complete before a row naming it is appended to the folder's record,
     so readers see the old version or the new one, and neither is ever rewritten.
     """
-    path = write_table_version(df, os.path.join(folder, "versions", uuid.uuid4().hex))
-    df.sparkSession.createDataFrame([(path, time.time_ns())], "path string, published_at long").coalesce(1).write.mode("append").parquet(
-        os.path.join(folder, "published"))
-    return path
+    return record_version(df.sparkSession, folder, write_table_version(df, new_version_path(folder)), batch_id)
 
 
-def current_version(spark: SparkSession, folder: str) -> tuple[str, int] | None:
-    """Path and publishing time of the current version in ``folder``; None before the first."""
+def current_version(spark: SparkSession, folder: str) -> Version | None:
+    """The current version of the table in ``folder``; None before the first."""
     try:
-        record = spark.read.schema("path string, published_at long").parquet(os.path.join(folder, "published"))
+        record = spark.read.schema(_RECORD).parquet(os.path.join(folder, "published"))
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    newest = record.agg(F.max(F.struct("published_at", "path")).alias("v")).first()["v"]
-    return (newest["path"], newest["published_at"]) if newest else None
+    newest = record.agg(F.max(F.struct("published_at", "path", "batch_id")).alias("v")).first()["v"]
+    return Version(newest["path"], newest["published_at"], newest["batch_id"]) if newest else None
+
+
+def published_dir(spark: SparkSession, table: str) -> str:
+    """The folder in which a job keeps the versions of ``table``, the same for every run."""
+    return os.path.join(shared_dir(spark), "published", table)
 
 
 def read_table_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

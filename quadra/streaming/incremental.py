@@ -2,30 +2,31 @@
 
 Each job is a streaming aggregation keyed by URL whose running result lives in
 Spark's checkpointed state store. Every micro-batch emits only the URLs it
-changed (update mode); ``foreachBatch`` writes them to ``changes/batch_id=N``
-of the job's table, overwriting that one folder, so a replayed batch rewrites
-the same rows and is harmless. A restart resumes from the checkpoint: source
-offsets and state are restored, so no update is lost or applied twice.
-
-Readers resolve the current row of each URL as the one from the greatest
-batch id. The aggregates (smallest seq, greatest seq, first usable fetch)
-only move one way, so the latest emitted row of a URL is its current value
-whatever the arrival order of the input rows.
+changed (update mode), and ``foreachBatch`` merges them into the job's table
+(:mod:`quadra.streaming.merged`); a replayed batch changes nothing. A restart
+resumes from the checkpoint: source offsets and state are restored, so no update
+is lost or applied twice.
+
+The aggregates (smallest seq, greatest seq, first usable fetch) only move one
+way, so the latest emitted row of a URL is its current value whatever the
+arrival order of the input rows. What a job only looks up, such as the URLs that
+still lack a point or the served properties, is joined when its table is read:
+it may change between two runs.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from quadra.config import DEFAULT_PARAMS, STATUS_ERROR, STATUS_OK, Params
 from quadra.operators import pages as X
 from quadra.operators import updates as U
 from quadra.sources.tables import EXTRACTION_LOG, FETCHED_PAGES, LINK_LOG, PROPERTIES
+from quadra.streaming.merged import MergedTable
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,42 +39,21 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def _changes_writer(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, "changes", f"batch_id={batch_id}"))
+def _run(changes: DataFrame, table: MergedTable, checkpoint_dir: str, available_now: bool = True,
+         processing_time: str | None = None, after_batch: Callable[[int], None] | None = None):
+    def take_over(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch, batch_id)
+        if after_batch:
+            after_batch(batch_id)
 
-    return write
-
-
-def _run(changes: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
-         processing_time: str | None = None):
-    writer = (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_changes_writer(table_dir))
-    )
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(take_over)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def read_latest(spark: SparkSession, table_dir: str, key: str, schema: T.StructType) -> DataFrame:
-    """Current row per ``key`` over all written batches: the one from the greatest batch id.
-
-    ``schema`` is the change rows' schema, used when no batch has written yet.
-    """
-    try:
-        changes = spark.read.schema(
-            T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-        ).parquet(os.path.join(table_dir, "changes"))
-    except AnalysisException:
-        changes = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    fields = [c for c in schema.fieldNames() if c != key]
-    best = F.max(F.struct("batch_id", *fields))
-    return changes.groupBy(key).agg(best.alias("_b")).select(key, *[F.col(f"_b.{f}").alias(f) for f in fields])
-
-
-def _change_schema(spark: SparkSession, build, source_schema: T.StructType, *args) -> T.StructType:
-    return build(spark.createDataFrame([], source_schema), *args).schema
+def _table(spark: SparkSession, table_dir: str, build: Callable[[DataFrame], DataFrame], source: T.StructType) -> MergedTable:
+    """The table in ``table_dir`` that holds what ``build`` makes of a source table."""
+    return MergedTable(spark, table_dir, "url", build(spark.createDataFrame([], source)).schema)
 
 
 # --- link registration -------------------------------------------------------------------
@@ -92,13 +72,11 @@ def register_links_incrementally(spark: SparkSession, source: str, table_dir: st
                                  max_files_per_trigger: int | None = None):
     """Start (and, with the default trigger, finish) the link registration stream."""
     stream = file_stream(spark, source, LINK_LOG, max_files_per_trigger)
-    return _run(link_registration_changes(stream), table_dir, checkpoint_dir)
+    return _run(link_registration_changes(stream), registered_links(spark, table_dir), checkpoint_dir)
 
 
-def read_registered_links(spark: SparkSession, table_dir: str) -> DataFrame:
-    cols = ["url", "first_seq", "source", "listing_ref", "status", "collected_on", "rows"]
-    schema = _change_schema(spark, link_registration_changes, LINK_LOG)
-    return read_latest(spark, table_dir, "url", schema).select(*cols)
+def registered_links(spark: SparkSession, table_dir: str) -> MergedTable:
+    return _table(spark, table_dir, link_registration_changes, LINK_LOG)
 
 
 # --- coordinate upserts -----------------------------------------------------------------------
@@ -116,30 +94,33 @@ def coordinate_upsert_changes(extractions: DataFrame) -> DataFrame:
     )
 
 
+def extracted_points(spark: SparkSession, table_dir: str) -> MergedTable:
+    return _table(spark, table_dir, coordinate_upsert_changes, EXTRACTION_LOG)
+
+
 def upsert_coordinates_incrementally(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                                     max_files_per_trigger: int | None = None):
+                                     max_files_per_trigger: int | None = None, after_batch: Callable[[int], None] | None = None):
+    """Start the upsert stream; ``after_batch`` may publish what the new points change."""
     stream = file_stream(spark, source, EXTRACTION_LOG, max_files_per_trigger)
-    return _run(coordinate_upsert_changes(stream), table_dir, checkpoint_dir)
+    return _run(coordinate_upsert_changes(stream), extracted_points(spark, table_dir), checkpoint_dir, after_batch=after_batch)
 
 
 def served_properties(spark: SparkSession, table_dir: str, properties: DataFrame,
                       municipalities: DataFrame) -> DataFrame:
     """The served properties with every upserted point applied (one row per property)."""
-    schema = _change_schema(spark, coordinate_upsert_changes, EXTRACTION_LOG)
-    latest = read_latest(spark, table_dir, "url", schema).select(
-        "url", "seq", "latitude", "longitude", F.lit(STATUS_OK).alias("status")
-    )
-    applied = U.apply_coordinates(properties, latest, municipalities)
-    return applied.select(*PROPERTIES.fieldNames())
+    points = extracted_points(spark, table_dir).read().withColumn("status", F.lit(STATUS_OK))
+    return U.apply_coordinates(properties, points, municipalities).select(*PROPERTIES.fieldNames())
 
 
 # --- page extraction ------------------------------------------------------------------------
 
-def page_extraction_changes(pages: DataFrame, pending: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
-    """Per pending URL: first usable fetch so far in (fetched_at, page_id) order,
-    and the last fetch, as a streaming aggregation over arriving pages."""
-    relevant = pages.join(pending.select("url"), "url", "left_semi")
-    classified = X.with_classification(relevant.select("url", "fetched_at", "page_id", "http_status", "html"), params)
+def page_extraction_changes(pages: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Per URL: the first usable fetch so far in (fetched_at, page_id) order, and the last fetch.
+
+    Every page counts, also those of URLs that need no extraction yet: a listing that
+    is added later finds the outcome of pages that arrived before it.
+    """
+    classified = X.with_classification(pages.select("url", "fetched_at", "page_id", "http_status", "html"), params)
     key = F.struct("fetched_at", "page_id", "status", "latitude", "longitude", "http_status")
     return classified.groupBy("url").agg(
         F.min(F.when(F.col("status") != STATUS_ERROR, key)).alias("first_usable"),
@@ -147,19 +128,21 @@ def page_extraction_changes(pages: DataFrame, pending: DataFrame, params: Params
     )
 
 
+def page_outcomes(spark: SparkSession, table_dir: str) -> MergedTable:
+    return _table(spark, table_dir, page_extraction_changes, FETCHED_PAGES)
+
+
 def extract_pages_incrementally(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                                pending: DataFrame, max_files_per_trigger: int | None = None, params: Params = DEFAULT_PARAMS):
+                                max_files_per_trigger: int | None = None, params: Params = DEFAULT_PARAMS):
     stream = file_stream(spark, source, FETCHED_PAGES, max_files_per_trigger)
-    return _run(page_extraction_changes(stream, pending, params), table_dir, checkpoint_dir)
+    return _run(page_extraction_changes(stream, params), page_outcomes(spark, table_dir), checkpoint_dir)
 
 
 def extraction_table(spark: SparkSession, table_dir: str, pending: DataFrame, done: DataFrame) -> DataFrame:
     """Done rows plus one row per pending URL with a fetch: the first usable fetch,
     else the last one."""
-    schema = _change_schema(spark, page_extraction_changes, FETCHED_PAGES, pending)
-    latest = read_latest(spark, table_dir, "url", schema)
     chosen = F.coalesce(F.col("first_usable"), F.col("last_fetch"))
-    outcomes = latest.select(
+    outcomes = page_outcomes(spark, table_dir).read().select(
         "url", chosen.status.alias("status"), chosen.latitude.alias("latitude"),
         chosen.longitude.alias("longitude"), chosen.http_status.alias("http_status"),
     )
