@@ -34,9 +34,13 @@ _ATTR_VALUE = r"(\"[^\"]*\"|'[^']*'|[^\s>\"']+)"
 
 
 def _attribute(tags: str, name: str) -> str:
-    """Pattern of attribute ``name`` of the named tags, whose other attributes may hold '>' in quotes."""
-    others = rf"(?:\s+(?!{name}\s*=)[^\s=>\"']+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"']+))?)*+"
-    return rf"(?is)<(?:{tags}){others}\s+{name}\s*=\s*{_ATTR_VALUE}"
+    """Pattern of attribute ``name`` of the named tags, whose other attributes may hold '>' in quotes.
+
+    White space may lack between a closing quote and the next attribute, as browsers allow.
+    """
+    gap = r"(?:\s+|(?<=[\"']))"
+    others = rf"(?:{gap}(?!{name}\s*=)[^\s=>\"']+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"']+))?)*+"
+    return rf"(?is)<(?:{tags}){others}{gap}{name}\s*=\s*{_ATTR_VALUE}"
 
 
 _ANCHOR_HREF = _attribute("a", "href")

@@ -9,7 +9,10 @@ gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadra.config import (
@@ -106,9 +109,13 @@ def done_rows(extractions: DataFrame) -> DataFrame:
 
 
 def page_outcomes(pages: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """The outcome of every URL in ``pages``, which are classified first."""
+    return url_outcomes(with_classification(pages.select("url", "fetched_at", "page_id", "http_status", "html"), params))
+
+
+def url_outcomes(classified: DataFrame) -> DataFrame:
     """Per URL: the first fetch in (fetched_at, page_id) order whose status is not
     an error, else the last fetch; with its status, point and HTTP status."""
-    classified = with_classification(pages.select("url", "fetched_at", "page_id", "http_status", "html"), params)
     key = F.struct("fetched_at", "page_id", "status", "latitude", "longitude", "http_status")
     not_error = F.col("status") != STATUS_ERROR
     agg = classified.groupBy("url").agg(
@@ -126,6 +133,42 @@ def process_pending(pending: DataFrame, pages: DataFrame, params: Params = DEFAU
     return pending.join(outcomes, "url").select(*EXTRACTION_COLUMNS)
 
 
+# Pages classified by one task, and the most tasks that one run is cut into.
+PAGES_PER_SAVE, MOST_SAVES = 25, 20_000
+_CLASSIFIED = "page_id long, url string, fetched_at timestamp_ntz, http_status int, status string, latitude double, longitude double"
+
+
+def saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that an extraction run has classified so far."""
+    try:
+        return spark.read.schema(_CLASSIFIED).parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _CLASSIFIED)
+
+
+def classify_and_save(pending: DataFrame, pages: DataFrame, folder: str, pages_per_save: int = PAGES_PER_SAVE,
+                      classify: Callable[[DataFrame], DataFrame] = with_classification) -> DataFrame:
+    """Classify the pages of ``pending`` URLs and return them, saving progress in ``folder``.
+
+    Pages are dealt to many small tasks, and each task's file is moved to ``folder`` as
+    soon as the task ends, not when the whole run does. A run that is stopped keeps
+    what its finished tasks did; the next one with the same ``folder`` leaves those pages
+    out. Very large runs save larger parts, so that they have ``MOST_SAVES`` at most.
+    """
+    spark = pages.sparkSession
+    wanted = pages.join(pending.select("url"), "url", "left_semi").join(saved_pages(spark, folder).select("page_id"), "page_id", "left_anti")
+    left = wanted.count()  # reads no HTML
+    if left:
+        # Twice as many tasks as needed on average, since a hash deals pages unevenly.
+        parts = min(MOST_SAVES, -(-2 * left // pages_per_save))
+        dealt = wanted.select("page_id", "url", "fetched_at", "http_status", "html").repartition(parts, "page_id")
+        columns = [c.split()[0] for c in _CLASSIFIED.split(", ")]
+        classify(dealt).select(*columns).write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(folder)
+    return saved_pages(spark, folder)
+
+
 def merge_extractions(previous: DataFrame, new: DataFrame) -> DataFrame:
     """The extraction file after a run: the last non-error row per URL of earlier
     runs, plus this run's rows (which only cover URLs without a finished row)."""

@@ -26,19 +26,20 @@ def latest_per_key(df: DataFrame, key: str, order: str, fields: list[str]) -> Da
 
 
 def keyed_update(target: DataFrame, updates: DataFrame, target_key: str, update_key: str,
-                 assignments: dict[str, Column]) -> DataFrame:
+                 assignments: dict[str, Column], applies: Column | None = None) -> DataFrame:
     """Left-join ``target`` to ``updates`` (unique per key) and overwrite the
     columns in ``assignments`` on matched rows; other rows keep their values.
 
-    ``assignments`` map target column names to expressions over update columns;
-    ``_matched`` is true on matched rows.
+    ``assignments`` map target column names to expressions over update columns.
+    Matched rows for which ``applies`` is not true also keep their values.
+    ``_updated`` tells which rows were overwritten.
     """
     cols = target.columns
     marked = updates.withColumn("_matched", F.lit(True))
     keyed = target.filter(_usable(F.col(target_key)))
     unkeyed = target.filter(~_usable(F.col(target_key)) | F.col(target_key).isNull())
     j = keyed.join(marked, keyed[target_key] == marked[update_key], "left")
-    matched = F.coalesce(F.col("_matched"), F.lit(False))
+    matched = F.coalesce(F.col("_matched") & (F.lit(True) if applies is None else applies), F.lit(False))
     out_cols = [
         F.when(matched, assignments[c]).otherwise(keyed[c]).alias(c) if c in assignments else keyed[c]
         for c in cols

@@ -93,25 +93,31 @@ def geocoded(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.geocode_listings(t.listings, t.municipalities)
 
 
+def publish_geocoded_csv(table: DataFrame, folder: str) -> str:
+    """Write the exchange file as the current version in ``folder`` and return its path."""
+    path = files.new_version_path(folder)
+    files.write_csv(table.select(*_CSV_ORDER), path, sep=";", header=GEOCODED_CSV_HEADER)
+    return files.record_version(table.sparkSession, folder, path)
+
+
 def write_geocoded(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict:
-    """Run geocoding and write the table version, its CSV exchange copy and the summary.
+    """Run geocoding and replace the current table and its CSV exchange copy in ``out_dir``.
 
     Returns the paths written and the per-level summary as a dict.
     """
-    out_dir = out_dir or files.new_output_dir(spark, "geocode_listings")
-    table_path = files.write_table_version(geocoded(spark, base_dir), f"{out_dir}/table")
+    out_dir = out_dir or files.published_dir(spark, "geocoded")
+    table_path = files.publish_version(geocoded(spark, base_dir), f"{out_dir}/table")
     table = files.read_table_version(spark, table_path, GEOCODED)
-    csv_path = f"{out_dir}/exchange_csv"
-    files.write_csv(table.select(*_CSV_ORDER), csv_path, sep=";", header=GEOCODED_CSV_HEADER)
+    csv_path = publish_geocoded_csv(table, f"{out_dir}/exchange_csv")
     summary = G.geocode_summary(table).first().asDict()
     log.info("geocoding summary: %s", summary)
     return {"table": table_path, "csv": csv_path, "summary": summary}
 
 
-def geocode_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Geocode every listing, write the table version and its exchange copy, and
-    return the written table."""
-    written = write_geocoded(spark, base_dir)
+def geocode_listings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Geocode every listing, replace the current table and its exchange copy, and
+    return the new table."""
+    written = write_geocoded(spark, base_dir, out_dir)
     return files.read_table_version(spark, written["table"], GEOCODED)
 
 
@@ -136,12 +142,10 @@ def read_geocoded_csv(spark: SparkSession, path: str) -> DataFrame:
     return renamed.select([F.col(f.name) for f in GEOCODED.fields])
 
 
-def export_geocoded_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the geocoded exchange file and return it read back with the declared schema."""
-    out_dir = files.new_output_dir(spark, "export_geocoded_csv")
-    csv_path = f"{out_dir}/geocoded_csv"
-    files.write_csv(geocoded(spark, base_dir).select(*_CSV_ORDER), csv_path, sep=";", header=GEOCODED_CSV_HEADER)
-    return read_geocoded_csv(spark, csv_path)
+def export_geocoded_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the geocoded exchange file and return it read back with the declared schema."""
+    folder = f"{out_dir or files.published_dir(spark, 'geocoded')}/exchange_csv"
+    return read_geocoded_csv(spark, publish_geocoded_csv(geocoded(spark, base_dir), folder))
 
 
 def backfill_centroid_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from quadra.config import EXTRACTION_STATUSES
 from quadra.operators import pages as X
 from quadra.sources import files
 from quadra.sources.tables import EXTRACTIONS, Tables
@@ -49,15 +51,30 @@ def extracted(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.extract_detail_coordinates(t.listings, t.agencies, t.fetched_pages, t.extraction_log)
 
 
-def extract_detail_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Extract pending listing URLs, rewrite the extraction file as a new version
-    (semicolon CSV with BOM) and return it read back."""
-    out_dir = files.new_output_dir(spark, "extract_detail_coordinates")
-    path = f"{out_dir}/extractions_csv"
-    files.write_csv(extracted(spark, base_dir), path, sep=";", header=EXTRACTION_CSV_HEADER)
-    summary = extraction_summary(spark, base_dir).first().asDict()
-    log.info("extraction run: %s", summary)
-    return read_extraction_csv(spark, path)
+def extract_detail_coordinates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extract pending listing URLs and replace the extraction file (semicolon CSV with
+    BOM) in ``out_dir``; the new file is returned as read back.
+
+    A run that was stopped continues when the job is started again with the same
+    ``out_dir``. Once it has finished, the next run builds on its file: URLs with an
+    outcome other than an error are done.
+    """
+    t = Tables(spark, base_dir)
+    folder = out_dir or files.new_output_dir(spark, "extract_detail_coordinates")
+    last = files.current_version(spark, f"{folder}/extractions_csv")
+    earlier = t.extraction_log
+    if last:  # the log's own rows come first where both know a URL
+        earlier = earlier.unionByName(read_extraction_csv(spark, last.path).withColumn("seq", F.lit(-1).cast("long")), allowMissingColumns=True)
+    pending = X.pending_urls(X.extraction_targets(t.listings, t.agencies), earlier)
+    classified = X.classify_and_save(pending, t.fetched_pages, f"{folder}/progress/after={last.published_at if last else 0}")
+    new = pending.join(X.url_outcomes(classified), "url")
+
+    counts = Observation()
+    new = new.observe(counts, *[F.count_if(F.col("status") == s).alias(s) for s in EXTRACTION_STATUSES])
+    path = files.new_version_path(f"{folder}/extractions_csv")
+    files.write_csv(X.merge_extractions(earlier, new), path, sep=";", header=EXTRACTION_CSV_HEADER)
+    log.info("extraction run: %s", counts.get)
+    return read_extraction_csv(spark, files.record_version(spark, f"{folder}/extractions_csv", path))
 
 
 def read_extraction_csv(spark: SparkSession, path: str) -> DataFrame:

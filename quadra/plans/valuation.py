@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadra.operators import valuation as V
+from quadra.operators.backtest import backtest
 from quadra.sources.tables import Tables
 
 
@@ -34,3 +35,8 @@ def valuate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full valuation of every request: estimate, band and nested comparables."""
     t = Tables(spark, base_dir)
     return V.valuate(t.valuation_requests, t.properties)
+
+
+def backtest_valuations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the valuation rule prices served properties whose price is known."""
+    return backtest(Tables(spark, base_dir).properties)

@@ -18,6 +18,8 @@ def _page(spark, html, column):
     ("<a title='a > b' href='/two'>x</a>", ["/two"]),
     ("<!-- <script> <a href=/no> --><a href='/three'>x</a>", ["/three"]),
     ("<script>a('<a href=/no>')</script>", []),
+    ('<a class="x"href="/four">x</a><a class="x"id=\'y\'href=/five>x</a>', ["/four", "/five"]),
+    ('<a data-href="/no" title="href=/no">x</a>', []),
 ])
 def test_links(spark, html, hrefs):
     assert _page(spark, html, H.anchor_hrefs(H.without_comments_and_scripts(F.col("html")))) == hrefs
