@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_histogram(df: DataFrame, keys: list[str], value: str, bucket_width: float | None = None) -> DataFrame:
+def value_histogram(df: DataFrame, keys: list[str], value: str, bucket_width: float | None = None,
+                    weight: str | None = None) -> DataFrame:
     """Per ``(keys, value)``: count ``c``, cumulative count ``cum``, rows before
-    it ``below`` and group size ``n``. NULL values are skipped.
+    it ``below`` and group size ``n``. NULL values are skipped. With ``weight``, a
+    row of ``df`` stands for that many.
 
     Without ``bucket_width`` the running count is one window over the group's
     distinct values. With it, values fall into buckets ``floor(value /
@@ -27,7 +29,7 @@ def value_histogram(df: DataFrame, keys: list[str], value: str, bucket_width: fl
     over the distinct values of each (group, bucket), so no task receives all
     distinct values of a large group.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("c"))
     upto = Window.unboundedPreceding, Window.currentRow
     if bucket_width is None:
         ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(*upto)
@@ -132,7 +134,7 @@ def leave_one_out_medians(df: DataFrame, keys: list[str], value: str, out: str)
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], values: dict[str, Column], qs: list[float],
-                    bucket_width: float | None = None) -> DataFrame:
+                    bucket_width: float | None = None, weight: str | None = None) -> DataFrame:
     """Interpolated quantiles ``qs`` of several value columns per group, in one histogram pass.
 
     ``values`` maps an output prefix to a value expression (NULL values are
@@ -141,12 +143,13 @@ def exact_quantiles(df: DataFrame, keys: list[str], values: dict[str, Column], q
     pre-aggregated per ``(group, value)`` before the shuffle, and only the
     group's distinct values meet in one task.
     """
+    carried = [*keys, weight] if weight else keys
     pairs = df.select(
-        *keys,
+        *carried,
         F.explode(F.array(*[F.struct(F.lit(name).alias("axis"), expr.cast("double").alias("v"))
                             for name, expr in values.items()])).alias("_p"),
-    ).select(*keys, "_p.axis", "_p.v").filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    h = value_histogram(pairs, keys + ["axis"], "v", bucket_width)
+    ).select(*carried, "_p.axis", "_p.v").filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    h = value_histogram(pairs, keys + ["axis"], "v", bucket_width, weight)
     n = F.col("n")
     aggs = [F.first("n").alias("n")]
     for i, q in enumerate(qs):

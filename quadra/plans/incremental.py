@@ -16,6 +16,7 @@ from quadra.operators import pages as X
 from quadra.sources import files
 from quadra.sources.tables import Tables
 from quadra.streaming import incremental as S
+from quadra.streaming.market import CurrentMarket
 
 
 def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
@@ -57,3 +58,11 @@ def incremental_page_extraction(spark: SparkSession, base_dir: str, out_dir: str
     S.extract_pages_incrementally(spark, f"{base_dir}/fetched_pages.parquet", table, checkpoint).awaitTermination()
     pending = X.pending_urls(X.extraction_targets(t.listings, t.agencies), t.extraction_log)
     return S.extraction_table(spark, table, pending, X.done_rows(t.extraction_log))
+
+
+def current_market_prices(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Price per m² of every neighborhood over the offers now on the market, each counted once."""
+    tables, checkpoint = _dirs(spark, "current_market_prices", out_dir)
+    market = CurrentMarket(spark, tables, Tables(spark, base_dir).municipalities)
+    market.follow(f"{base_dir}/listings.parquet", f"{base_dir}/fetched_pages.parquet", checkpoint).awaitTermination()
+    return market.statistics()

@@ -53,7 +53,7 @@ def _run(changes: DataFrame, table: MergedTable, checkpoint_dir: str, available_
 
 def _table(spark: SparkSession, table_dir: str, build: Callable[[DataFrame], DataFrame], source: T.StructType) -> MergedTable:
     """The table in ``table_dir`` that holds what ``build`` makes of a source table."""
-    return MergedTable(spark, table_dir, "url", build(spark.createDataFrame([], source)).schema)
+    return MergedTable(spark, table_dir, ["url"], build(spark.createDataFrame([], source)).schema)
 
 
 # --- link registration -------------------------------------------------------------------

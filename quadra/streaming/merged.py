@@ -26,15 +26,20 @@ MERGE_AFTER = 20
 
 
 class MergedTable:
-    """The latest row of every ``key``. ``schema`` is that of the changed rows, without batch ids."""
+    """The latest row for every value of ``keys``. ``schema`` is that of the changed rows, without batch ids."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, schema: T.StructType, merge_after: int = MERGE_AFTER):
-        self.spark, self.folder, self.key, self.schema, self.merge_after = spark, folder, key, schema, merge_after
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], schema: T.StructType, merge_after: int = MERGE_AFTER):
+        self.spark, self.folder, self.keys, self.schema, self.merge_after = spark, folder, keys, schema, merge_after
+        self.values = [c for c in schema.fieldNames() if c not in keys]
 
     def _version(self) -> tuple[str | None, int]:
         current = files.current_version(self.spark, self.folder)
         return (current.path, current.batch_id) if current else (None, -1)
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether the current full version already contains the batch."""
+        return batch_id <= self._version()[1]
+
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Take over the rows of one batch. A batch that is replayed changes nothing."""
         _, upto = self._version()
@@ -44,8 +49,8 @@ class MergedTable:
         if batch_id - upto >= self.merge_after:
             files.publish_version(self.read(), self.folder, batch_id)
 
-    def read(self) -> DataFrame:
-        """One row per key, from the latest batch that changed it."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after all batches, or as it was ``before`` one that no full version contains yet."""
         path, upto = self._version()
         with_batch = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
         try:
@@ -54,8 +59,20 @@ class MergedTable:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             rows = self.spark.createDataFrame([], with_batch)
+        if before is not None:
+            rows = rows.filter(F.col("batch_id") < before)
         if path:
             rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(path).withColumn("batch_id", F.lit(upto).cast("long")))
-        values = [c for c in self.schema.fieldNames() if c != self.key]
-        newest = rows.groupBy(self.key).agg(F.max(F.struct("batch_id", *values)).alias("newest"))
-        return newest.select(*[self.key if c == self.key else F.col("newest")[c].alias(c) for c in self.schema.fieldNames()])
+        return self._merged(rows).select(*self.schema.fieldNames())
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*self.keys).agg(F.max(F.struct("batch_id", *self.values)).alias("_newest"))
+        return newest.select(*self.keys, *[F.col("_newest")[c].alias(c) for c in self.values])
+
+
+class SummedTable(MergedTable):
+    """Totals for every value of ``keys``, to which each batch adds, or subtracts by negative numbers."""
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.values])
+        return totals.filter(" OR ".join(f"{c} <> 0" for c in self.values))

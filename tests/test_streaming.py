@@ -66,7 +66,7 @@ def test_replayed_batch_is_harmless(spark):
 def test_batches_are_merged_into_one_version(spark):
     schema = spark.createDataFrame([], "url string, v int").schema
     folder = os.path.join(tempfile.mkdtemp(prefix="merged-"), "table")
-    table = MergedTable(spark, folder, "url", schema, merge_after=3)
+    table = MergedTable(spark, folder, ["url"], schema, merge_after=3)
     assert table.read().count() == 0
     expected = {}
     for batch in range(8):
