@@ -105,10 +105,16 @@ def estimate_prices(requests: DataFrame, properties: DataFrame, params: Params =
 
     n = F.coalesce(pick("n"), F.lit(0)).cast("long")
     median, p25, p75 = pick("median_pm2"), pick("p25_pm2"), pick("p75_pm2")
+    return with_invalid(j.select(*priced(use_hood, fell_back, n, p25, median, p75, params)), requests)
+
+
+def priced(use_hood: Column, fell_back: Column, n: Column, p25: Column, median: Column, p75: Column,
+           params: Params = DEFAULT_PARAMS) -> list[Column]:
+    """The columns of a valid request's estimate from the size and quartiles of its sample."""
     found = (n > 0) & median.isNotNull()
     area = F.col("area_m2")
-    priced = j.select(
-        "request_id",
+    return [
+        F.col("request_id"),
         F.when(found, F.lit(OK)).otherwise(F.lit(NO_COMPARABLES)).alias("status"),
         F.when(fell_back, F.lit(BASIS_FALLBACK)).otherwise(F.lit(BASIS_NEIGHBORHOOD)).alias("basis"),
         F.when(use_hood, F.lit("neighborhood")).otherwise(F.lit("municipality_type")).alias("basis_level"),
@@ -120,11 +126,13 @@ def estimate_prices(requests: DataFrame, properties: DataFrame, params: Params =
         F.when(found, money_times_area(median, area)).alias("estimated_price"),
         F.when(found, money_times_area(p25, area)).alias("low"),
         F.when(found, money_times_area(p75, area)).alias("high"),
-    )
-    invalid = requests.filter(F.col("status") != VALID).select(
-        "request_id", F.lit(INVALID).alias("status")
-    )
-    return priced.unionByName(invalid, allowMissingColumns=True)
+    ]
+
+
+def with_invalid(estimates: DataFrame, requests: DataFrame) -> DataFrame:
+    """``estimates`` of the valid requests, and the others with their status only."""
+    invalid = requests.filter(F.col("status") != VALID).select("request_id", F.lit(INVALID).alias("status"))
+    return estimates.unionByName(invalid, allowMissingColumns=True)
 
 
 def _nearest_by_area(pool: DataFrame, reqs: DataFrame, group: list[str], trim: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quadra.config import CHECK_NO
 from quadra.operators import geocode as G
+from quadra.operators import nearest_names, similar_names
 from quadra.sources import files
 from quadra.sources.tables import GEOCODED, LISTINGS, Tables
 
@@ -165,3 +166,15 @@ def backfill_centroid_coordinates(spark: SparkSession, base_dir: str) -> DataFra
     ).first()
     log.info("backfill: %d rows with coordinates, %d without", counts[0], counts[1])
     return table
+
+
+def suggest_neighborhood_merges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighborhood keys that look like misspellings of a more common one of their town."""
+    t = Tables(spark, base_dir)
+    return similar_names.suggest_merges(t.listings, t.municipalities)
+
+
+def infer_missing_neighborhoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The neighborhood of the closest listing for those that show only a street address."""
+    t = Tables(spark, base_dir)
+    return nearest_names.infer_neighborhoods(t.listings, t.municipalities)

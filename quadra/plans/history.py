@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadra.operators import history as H
 from quadra.operators import offers as O
+from quadra.operators import survival
 from quadra.sources.tables import Tables
 
 
@@ -28,3 +29,9 @@ def neighborhood_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_cross_agency_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of current offers by different agencies that seem to be one property."""
     return O.cross_agency_matches(Tables(spark, base_dir).listings)
+
+
+def time_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long offers for sale and for rent stay on the market in each town."""
+    t = Tables(spark, base_dir)
+    return survival.time_on_market(survival.offer_durations(t.listings, t.fetched_pages, t.extraction_log))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadra.operators import valuation as V
 from quadra.operators.backtest import backtest
+from quadra.operators.valuation_history import valuate_as_of
 from quadra.sources.tables import Tables
 
 
@@ -40,3 +41,10 @@ def valuate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def backtest_valuations(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well the valuation rule prices served properties whose price is known."""
     return backtest(Tables(spark, base_dir).properties)
+
+
+def valuate_requests_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the valuation rule would have answered on the day of each request."""
+    t = Tables(spark, base_dir)
+    requests = V.validate_requests(t.valuation_requests).join(t.valuation_requests.select("request_id", "requested_at"), "request_id")
+    return valuate_as_of(requests, t.listings, t.municipalities)
