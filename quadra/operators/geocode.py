@@ -79,8 +79,8 @@ def keyed_points(listings: DataFrame, municipalities: DataFrame) -> DataFrame:
 
 
 def point_pool(keyed: DataFrame) -> DataFrame:
-    """Rows with a key and their own point, as ``(municipality_id, neighborhood,
-    own_lat, own_lng)``.
+    """Distinct points of rows with a key and their own point, as ``(municipality_id,
+    neighborhood, own_lat, own_lng, rows)``.
 
     The centroids, the per-value ranks and the point checks all read this
     narrow table, so it is checkpointed once in the session's shared
@@ -89,18 +89,18 @@ def point_pool(keyed: DataFrame) -> DataFrame:
     """
     shared_dir(keyed.sparkSession)
     pts = keyed.filter(F.col("neighborhood").isNotNull() & F.col("own_lat").isNotNull())
-    return pts.select(*KEY, "own_lat", "own_lng").checkpoint(eager=True)
+    return pts.groupBy(*KEY, "own_lat", "own_lng").agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
 
 
 def _pool(points: DataFrame) -> DataFrame:
-    """Both axes of the point pool as (key, axis, value) rows."""
+    """Both axes of the point pool as (key, axis, value, rows)."""
     return points.select(
-        *KEY,
+        *KEY, "rows",
         F.explode(F.array(
             F.struct(F.lit("lat").alias("axis"), F.col("own_lat").alias("v")),
             F.struct(F.lit("lng").alias("axis"), F.col("own_lng").alias("v")),
         )).alias("_p"),
-    ).select(*KEY, "_p.axis", "_p.v")
+    ).select(*KEY, "_p.axis", "_p.v", "rows")
 
 
 # Coordinates have 7 decimals, so a large neighborhood can hold very many
@@ -111,7 +111,7 @@ COORDINATE_BUCKET_DEG = 0.0001
 
 def _axis_statistics(points: DataFrame):
     """Histogram statistics of both axes of every key in one pass over the point pool."""
-    return order_statistics(_pool(points), KEY + ["axis"], "v", COORDINATE_BUCKET_DEG)
+    return order_statistics(_pool(points), KEY + ["axis"], "v", COORDINATE_BUCKET_DEG, "rows")
 
 
 def _centroids_from(per_group: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def _point_checks(points: DataFrame, per_value: DataFrame, per_group: DataFrame,
     loo = leave_one_out(per_value, per_group, KEY + ["axis"], "v", "peer")
     peer_lat = loo.filter(F.col("axis") == "lat").select(*KEY, F.col("v").alias("own_lat"), F.col("peer").alias("peer_lat"))
     peer_lng = loo.filter(F.col("axis") == "lng").select(*KEY, F.col("v").alias("own_lng"), F.col("peer").alias("peer_lng"))
-    j = points.distinct().join(peer_lat, KEY + ["own_lat"]).join(peer_lng, KEY + ["own_lng"])
+    j = points.join(peer_lat, KEY + ["own_lat"]).join(peer_lng, KEY + ["own_lng"])
     dist = whole_metres(haversine_m(F.col("own_lat"), F.col("own_lng"), F.col("peer_lat"), F.col("peer_lng"),
                                     params.earth_radius_m))
     return j.select(*KEY, "own_lat", "own_lng", dist.alias("distance_to_centroid_m"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadra.config import (
@@ -33,15 +33,23 @@ def extract_map_coordinates(pages: DataFrame) -> DataFrame:
     )
 
 
+def failed_fetch() -> Column:
+    """The status of a fetch that brought no page, removed or an error; NULL for all others.
+
+    It needs no look at the HTML, so questions that don't concern the map use it alone.
+    """
+    status = F.when(F.col("http_status").isin(404, 410), F.lit(STATUS_REMOVED)).otherwise(F.lit(STATUS_ERROR))
+    return F.when(F.col("html").isNull(), status)
+
+
 def with_classification(pages: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Add ``status``, ``latitude`` and ``longitude`` of each fetch from its HTTP
     outcome and embedded point (the map patterns run once per page)."""
     located = pages.withColumn("_mp", first_map_point(F.col("html")))
     lat, lng = F.col("_mp.lat"), F.col("_mp.lng")
-    html = F.col("html")
+    without_page = failed_fetch()
     status = (
-        F.when(html.isNull() & F.col("http_status").isin(404, 410), F.lit(STATUS_REMOVED))
-        .when(html.isNull(), F.lit(STATUS_ERROR))
+        F.when(without_page.isNotNull(), without_page)
         .when(lat.isNull(), F.lit(STATUS_NO_MAP))
         .when(in_box(lat, lng, params), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_OUT_OF_REGION))

@@ -70,8 +70,8 @@ def interpolate(lo: Column, hi: Column, position: Column) -> Column:
     return F.when((low == high) | (lo == hi), lo).otherwise((high - position) * lo + (position - low) * hi)
 
 
-def order_statistics(df: DataFrame, keys: list[str], value: str,
-                     bucket_width: float | None = None) -> tuple[DataFrame, DataFrame]:
+def order_statistics(df: DataFrame, keys: list[str], value: str, bucket_width: float | None = None,
+                     weight: str | None = None) -> tuple[DataFrame, DataFrame]:
     """One histogram pass giving what medians and leave-one-out medians need.
 
     Returns ``(per_value, per_group)``: ``per_value`` has ``keys, value, below``;
@@ -79,7 +79,7 @@ def order_statistics(df: DataFrame, keys: list[str], value: str,
     ``_v2`` at sorted positions ``a``, ``a + 1``, ``a + 2`` with
     ``a = (n - 2) div 2``.
     """
-    h = value_histogram(df, keys, value, bucket_width)
+    h = value_histogram(df, keys, value, bucket_width, weight)
     n = F.col("n")
     pos = (n - 1) / 2.0
     a = F.floor((n - 2) / 2.0)

@@ -10,11 +10,12 @@ together.
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from quadra.operators.geocode import neighborhood_key_map
 from quadra.sources.files import shared_dir
@@ -30,22 +31,27 @@ def without_accents(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else "".join(c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c) != "Mn"))
 
 
-def _letter_pairs(text: Column) -> Column:
+@F.pandas_udf(ArrayType(StringType()))
+def letter_pairs(names: pd.Series) -> pd.Series:
     """Every pair of neighbouring characters, numbered where it repeats, so that pairs form a set."""
-    pairs = F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: F.substring(text, i, F.lit(2)))
-    ordered = F.array_sort(pairs)
-    return F.transform(ordered, lambda p, i: F.struct(p.alias("pair"), (i - F.array_position(ordered, p)).alias("nth")))
+    def numbered(name: str) -> list[str]:
+        seen = Counter()
+        for pair in zip(name, name[1:]):
+            seen[pair] += 1
+        return [f"{a}{b}{n}" for (a, b), times in seen.items() for n in range(1, times + 1)]
+
+    return names.map(numbered)
 
 
 def _index(keys: DataFrame) -> DataFrame:
     """Each key long enough for an edit with its rarest letter pairs, rarity counted within its town."""
     place = ["municipality_id", "digits"]
-    pairs = keys.filter(F.length("folded") >= CHARACTERS_PER_EDIT).select(*place, "neighborhood", "folded", "rank", F.inline(_letter_pairs(F.col("folded"))))
-    frequency = pairs.groupBy(*place, "pair", "nth").agg(F.count(F.lit(1)).alias("keys"))
-    rarest = F.row_number().over(Window.partitionBy(*place, "neighborhood").orderBy("keys", "pair", "nth"))
+    pairs = keys.filter(F.length("folded") >= CHARACTERS_PER_EDIT).select(*place, "neighborhood", "folded", "rank", F.explode(letter_pairs("folded")).alias("pair"))
+    frequency = pairs.groupBy(*place, "pair").agg(F.count(F.lit(1)).alias("keys"))
+    rarest = F.row_number().over(Window.partitionBy(*place, "neighborhood").orderBy("keys", "pair"))
     # An edit changes two pairs at most.
     edits = F.least(F.lit(MOST_EDITS), F.floor(F.length("folded") / CHARACTERS_PER_EDIT))
-    return pairs.join(frequency, [*place, "pair", "nth"]).withColumn("_nth", rarest).filter(F.col("_nth") <= 2 * edits + 1).drop("_nth", "keys")
+    return pairs.join(frequency, [*place, "pair"]).withColumn("_place", rarest).filter(F.col("_place") <= 2 * edits + 1).drop("_place", "keys")
 
 
 def suggest_merges(listings: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -61,8 +67,8 @@ def suggest_merges(listings: DataFrame, municipalities: DataFrame) -> DataFrame:
     keys = keys.withColumn("digits", F.regexp_replace("folded", "[^0-9]", "")).checkpoint()
 
     index = _index(keys)
-    leading = index.select("municipality_id", "digits", "pair", "nth", F.col("folded").alias("other"), F.col("rank").alias("leader"))
-    met = index.join(leading, ["municipality_id", "digits", "pair", "nth"]).filter("leader > rank")
+    leading = index.select("municipality_id", "digits", "pair", F.col("folded").alias("other"), F.col("rank").alias("leader"))
+    met = index.join(leading, ["municipality_id", "digits", "pair"]).filter("leader > rank")
     near = met.withColumn("edits", F.levenshtein("folded", "other", MOST_EDITS))
     near = near.filter((F.col("edits") >= 0) & (CHARACTERS_PER_EDIT * F.col("edits") <= F.least(F.length("folded"), F.length("other"))))
     # Of the keys that differ in accents only, the leader suits all others, whatever their length.

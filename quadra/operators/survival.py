@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadra.config import STATUS_ERROR, STATUS_REMOVED
 from quadra.operators.filters import market_of
 from quadra.operators.history import listing_history
-from quadra.operators.pages import classify_pages
+from quadra.operators.pages import failed_fetch
 
 # Shares still open whose first day is reported.
 SHARES = {"quarter_gone_days": 0.75, "half_gone_days": 0.5}
@@ -18,10 +18,10 @@ def sightings(listings: DataFrame, pages: DataFrame, extractions: DataFrame) ->
     """``url, at, gone``: every time a URL was seen open or gone. Failed fetches show neither."""
     shown = listings.filter((F.col("source_url") != "") & F.col("collected_at").isNotNull()).select(
         F.col("source_url").alias("url"), F.col("collected_at").alias("at"), F.lit(False).alias("gone"))
-    fetched = pages.select("page_id", F.col("fetched_at").alias("at")).join(classify_pages(pages), "page_id")
-    logged = extractions.withColumn("at", F.col("extracted_at"))
-    outcomes = [d.filter((F.col("status") != STATUS_ERROR) & F.col("at").isNotNull()).select("url", "at", (F.col("status") == STATUS_REMOVED).alias("gone")) for d in (fetched, logged)]
-    return shown.unionByName(outcomes[0]).unionByName(outcomes[1])
+    fetched = pages.select("url", F.col("fetched_at").alias("at"), F.coalesce(failed_fetch(), F.lit("")).alias("status"))
+    logged = extractions.select("url", F.col("extracted_at").alias("at"), "status")
+    outcomes = fetched.unionByName(logged).filter((F.col("status") != STATUS_ERROR) & F.col("at").isNotNull())
+    return shown.unionByName(outcomes.select("url", "at", (F.col("status") == STATUS_REMOVED).alias("gone")))
 
 
 def offer_durations(listings: DataFrame, pages: DataFrame, extractions: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadra.operators import valuation as V
+from quadra.operators import expected_prices as E
 from quadra.operators.backtest import backtest
 from quadra.operators.valuation_history import valuate_as_of
+from quadra.sources import files
 from quadra.sources.tables import Tables
 
 
@@ -48,3 +50,13 @@ def valuate_requests_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     requests = V.validate_requests(t.valuation_requests).join(t.valuation_requests.select("request_id", "requested_at"), "request_id")
     return valuate_as_of(requests, t.listings, t.municipalities)
+
+
+def learn_expected_prices(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn usual prices per m², publish the model in ``out_dir``, and judge every served listing by it.
+
+    New listings are priced with ``expected_price`` and the current version of the model.
+    """
+    t = Tables(spark, base_dir)
+    path = files.publish_version(E.learn_prices(t.properties), out_dir or files.published_dir(spark, "expected_prices"))
+    return E.price_gaps(t.properties, spark.read.parquet(path))

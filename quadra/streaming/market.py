@@ -18,7 +18,7 @@ from quadra.config import DEFAULT_PARAMS, STATUS_ERROR, STATUS_REMOVED, Params
 from quadra.functions.rounding import round_half_up
 from quadra.operators.filters import is_sane_price, market_of
 from quadra.operators.geocode import add_neighborhood_key
-from quadra.operators.pages import with_classification
+from quadra.operators.pages import failed_fetch
 from quadra.operators.quantiles import exact_quantiles
 from quadra.sources.tables import FETCHED_PAGES, LISTINGS
 from quadra.streaming.incremental import file_stream
@@ -27,12 +27,13 @@ from quadra.streaming.merged import MergedTable, SummedTable
 GROUP = ["municipality_id", "neighborhood", "purpose"]
 
 
-def newest_offers(listings: DataFrame, pages: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
+def newest_offers(listings: DataFrame, pages: DataFrame) -> DataFrame:
     """Per URL: its newest snapshot and its newest fetch that was no error, either may be NULL."""
     snapshot = F.struct("collected_at", "id", "municipality_id", "neighborhood_raw", "purpose", "price_per_m2")
     shown = listings.filter(F.col("source_url") != "").select(F.col("source_url").alias("url"), snapshot.alias("listing"))
-    fetched = with_classification(pages.select("url", "fetched_at", "page_id", "http_status", "html"), params).filter(F.col("status") != STATUS_ERROR)
-    both = shown.unionByName(fetched.select("url", F.struct("fetched_at", "page_id", "status").alias("page")), allowMissingColumns=True)
+    fetched = pages.select("url", "fetched_at", "page_id", F.coalesce(failed_fetch(), F.lit("")).alias("status")).filter(F.col("status") != STATUS_ERROR)
+    page = F.struct("fetched_at", "page_id", (F.col("status") == STATUS_REMOVED).alias("removed"))
+    both = shown.unionByName(fetched.select("url", page.alias("page")), allowMissingColumns=True)
     return both.groupBy("url").agg(F.max("listing").alias("listing"), F.max("page").alias("page"))
 
 
@@ -41,7 +42,7 @@ def price_counts(offers: DataFrame, municipalities: DataFrame, params: Params =
 
     An offer whose page was found removed after its last snapshot is withdrawn.
     """
-    gone = (F.col("page.status") == STATUS_REMOVED) & (F.col("listing.collected_at").isNull() | (F.col("page.fetched_at") > F.col("listing.collected_at")))
+    gone = F.col("page.removed") & (F.col("listing.collected_at").isNull() | (F.col("page.fetched_at") > F.col("listing.collected_at")))
     open_offers = offers.filter(F.col("listing").isNotNull() & ~F.coalesce(gone, F.lit(False))).select("listing.*")
     price = F.col("price_per_m2")
     placed = add_neighborhood_key(open_offers, municipalities).select(
@@ -63,7 +64,7 @@ class CurrentMarket:
 
     def __init__(self, spark: SparkSession, folder: str, municipalities: DataFrame, params: Params = DEFAULT_PARAMS):
         self.spark, self.folder, self.municipalities, self.params = spark, folder, municipalities, params
-        offers = newest_offers(spark.createDataFrame([], LISTINGS), spark.createDataFrame([], FETCHED_PAGES), params)
+        offers = newest_offers(spark.createDataFrame([], LISTINGS), spark.createDataFrame([], FETCHED_PAGES))
         counts = price_counts(offers, municipalities, params)
         self.offers = MergedTable(spark, os.path.join(folder, "offers"), ["url"], offers.schema)
         self.counts = SummedTable(spark, os.path.join(folder, "price_counts"), [*GROUP, "price_per_m2"], counts.schema)
@@ -99,6 +100,6 @@ class CurrentMarket:
     def follow(self, listings: str, pages: str, checkpoint_dir: str, max_files_per_trigger: int | None = None):
         """Start a stream over both folders that stops when everything present is read."""
         sources = [file_stream(self.spark, path, schema, max_files_per_trigger) for path, schema in ((listings, LISTINGS), (pages, FETCHED_PAGES))]
-        changes = newest_offers(*sources, self.params)
+        changes = newest_offers(*sources)
         writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(self.update)
         return writer.trigger(availableNow=True).start()
