@@ -189,8 +189,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = C
 
     schema = "vec_id long, v array<double>, curve int, cell long"
     stored = data.mapInPandas(placed, schema).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-    copies = asked.mapInPandas(sent, schema).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    place = ["curve", "cell", "part"]
+    copies = asked.mapInPandas(sent, schema).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    place = ["curve", "cell", "part"]  # of one type on both sides, or equal keys would land in different tasks
     found = copies.groupBy(*place).cogroup(stored.groupBy(*place)).applyInPandas(searched, _FOUND)
     merged = found.repartition("query_id").dropDuplicates(["query_id", "vec_id"])  # a row may be near on several curves
     return _ranked(merged, k).select("query_id", "rank", "vec_id", "score")

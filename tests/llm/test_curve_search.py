@@ -1,10 +1,19 @@
 """Approximate neighbours: recall against a full search, exact scores, and the curve itself."""
 
 import numpy as np
+import pytest
 
 from quadra.llm.curve_search import hilbert_keys, nearest
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    """Small shuffles would end up in one task, which hides rows that are sent to the wrong one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_a_hilbert_curve_visits_every_cell_in_single_steps():
     for axes, bits in ((2, 4), (3, 3), (4, 2)):
         cells = np.stack(np.meshgrid(*[np.arange(2**bits)] * axes, indexing="ij"), axis=-1).reshape(-1, axes)

@@ -1,11 +1,20 @@
 """Hard negatives against a full ranking of every pair."""
 
 import numpy as np
+import pytest
 
 from quadra.llm.hard_negatives import leaf_order, mine, product_bounds
 from quadra.llm.vectors import integer_products
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    """Small shuffles would end up in one task, which hides rows that are sent to the wrong one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def _ranked_by_hand(ids, labels, x, anchors, positives=5, negatives=5):
     found = set()
     for a in anchors:
