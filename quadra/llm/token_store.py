@@ -5,6 +5,9 @@ executor leaves no half-written file behind. Each row is a segment: the ids of a
 run of whole documents as one directly addressable code (:mod:`quadra.llm.dac`),
 with the documents' ids and the offset of each one's first token. Segments follow
 each other by ``(part, segment)``, documents by ascending ``doc_id``.
+
+Codes are stored as they are, without compression, so that :func:`tokens_at` looks a
+token up in its segment without decoding the others.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,7 +31,7 @@ from quadra.llm.ragged import little_endian
 SEGMENT_TOKENS = 1 << 20
 MEMO_ENTRIES = 400_000
 
-SEGMENT_SCHEMA = "part int, segment int, n_tokens long, doc_ids array<long>, offsets array<long>, code binary"
+SEGMENT_SCHEMA = "part int, segment int, start_in_part long, n_tokens long, doc_ids array<long>, offsets array<long>, code binary"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_le binary"
 
 
@@ -100,12 +103,13 @@ def write_token_store(documents: DataFrame, tokenizer_file: str, folder: str, en
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = per_process(key, lambda: ChunkedTokenizer(definition.value))
-        part, segment = TaskContext.get().partitionId(), 0
+        part, segment, start = TaskContext.get().partitionId(), 0, 0
         doc_ids, pieces, offsets = [], [], [0]
 
         def closed() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(pieces), "<u4")
-            row = {"part": part, "segment": segment, "n_tokens": len(ids), "doc_ids": doc_ids, "offsets": offsets[:-1], "code": dac.encode(ids)}
+            row = {"part": part, "segment": segment, "start_in_part": start, "n_tokens": len(ids), "doc_ids": doc_ids, "offsets": offsets[:-1],
+                   "code": dac.encode(ids)}
             return pa.RecordBatch.from_pylist([row], schema=arrow_schema)
 
         for batch in batches:
@@ -118,38 +122,40 @@ def write_token_store(documents: DataFrame, tokenizer_file: str, folder: str, en
                     offsets.append(offsets[-1] + len(ids) // 4 + 1)
                     if offsets[-1] >= segment_tokens:
                         yield closed()
-                        segment += 1
+                        segment, start = segment + 1, start + offsets[-1]
                         doc_ids, pieces, offsets = [], [], [0]
         if doc_ids:
             yield closed()
 
-    arrow_schema = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("n_tokens", pa.int64()),
+    arrow_schema = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("start_in_part", pa.int64()), ("n_tokens", pa.int64()),
                               ("doc_ids", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())), ("code", pa.binary())])
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.option("compression", "zstd").parquet(folder)
+    ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.option("compression", "uncompressed").parquet(folder)
+
+
+def _segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The segments of a store, each with ``segment_start``, the number of tokens before it.
+
+    Only the sums of the parts are broadcast: one row for each task that wrote the store.
+    """
+    stored = spark.read.schema(SEGMENT_SCHEMA).parquet(folder)
+    parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
+    before = F.sum("in_part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.select("part", F.coalesce(before, F.lit(0)).alias("part_start"))
+    return stored.join(F.broadcast(starts), "part").withColumn("segment_start", F.col("part_start") + F.col("start_in_part"))
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each document of a store: ``doc_id``, ``start`` (ids of all documents before
     it), ``n_tokens`` and ``ids_le``, its ids as little-endian unsigned 32-bit integers.
 
-    Starts come from the segments' counts alone: a sum for each part, as many rows
-    as the store has parts, then a running sum within each part.
+    Codes are decoded where they are read, without a shuffle.
     """
-    stored = spark.read.schema(SEGMENT_SCHEMA).parquet(folder)
-    counts = stored.select("part", "segment", "n_tokens")
-    parts = counts.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
-    before_part = F.sum("in_part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    before_segment = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1))
-    starts = (
-        counts.select("part", "segment", F.coalesce(before_segment, F.lit(0)).alias("in_part_before"))
-        .join(parts.select("part", F.coalesce(before_part, F.lit(0)).alias("part_before")), "part")
-        .select("part", "segment", (F.col("part_before") + F.col("in_part_before")).alias("segment_start"))
-    )
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                (row,) = batch.slice(at, 1).to_pylist()
                 ids = dac.AddressableIds(row["code"]).all()
                 cuts = [*row["offsets"], len(ids)]
                 yield pa.RecordBatch.from_pydict({
@@ -159,5 +165,36 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                     "ids_le": pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                 })
 
-    segments = stored.select("part", "segment", "doc_ids", "offsets", "code").join(starts, ["part", "segment"])
-    return segments.select("doc_ids", "offsets", "code", "segment_start").mapInArrow(unpacked, DOCUMENT_SCHEMA)
+    return _segments(spark, folder).select("doc_ids", "offsets", "code", "segment_start").mapInArrow(unpacked, DOCUMENT_SCHEMA)
+
+
+def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
+    """``position, token_id`` for each distinct ``position`` of a store, counted from 0 over all documents.
+
+    Null positions and those outside the store are left out. Each token is looked up in
+    its segment's code; its neighbours are not decoded. A segment is asked for at most as
+    many positions as it has tokens.
+    """
+    segments = _segments(positions.sparkSession, folder)
+
+    def bucket(position: Column) -> Column:
+        return F.floor(position / SEGMENT_TOKENS)
+
+    last = F.col("segment_start") + F.col("n_tokens") - 1
+    places = segments.select("part", "segment", "segment_start", last.alias("last"), F.explode(F.sequence(bucket(F.col("segment_start")), bucket(last))).alias("bucket"))
+    asked = positions.select(F.col("position").cast("long").alias("position")).distinct().withColumn("bucket", bucket(F.col("position")))
+    found = asked.join(places, "bucket").where(F.col("position").between(F.col("segment_start"), F.col("last")))
+    wanted = found.groupBy("part", "segment", "segment_start").agg(F.collect_list("position").alias("positions"))
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                (row,) = batch.slice(at, 1).to_pylist()
+                ids = dac.AddressableIds(row["code"])
+                yield pa.RecordBatch.from_pydict({
+                    "position": pa.array(row["positions"], pa.int64()),
+                    "token_id": pa.array([ids[p - row["segment_start"]] for p in row["positions"]], pa.int64()),
+                })
+
+    codes = positions.sparkSession.read.schema(SEGMENT_SCHEMA).parquet(folder).select("part", "segment", "code")
+    return codes.join(wanted, ["part", "segment"]).select("code", "segment_start", "positions").mapInArrow(looked_up, "position long, token_id long")
