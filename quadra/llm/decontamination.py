@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from quadra.llm.memo import per_process
 from quadra.llm.ragged import small_parts
 from quadra.llm.shingles import hash_shingles, hash_words, words_of
+from quadra.sources.files import new_output_dir
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -102,20 +103,29 @@ class ContainmentIndex:
         return matches
 
 
-def _match_columns(documents: DataFrame, benchmark: DataFrame, words: int, threshold: float, block_items: int) -> list[Column]:
-    """For each block of the benchmark, a column with the items that ``text`` holds.
+def _search_blocks(documents: DataFrame, benchmark: DataFrame, words: int, threshold: float, block_items: int) -> tuple[DataFrame | None, Column]:
+    """Search ``benchmark`` in blocks of about ``block_items`` items.
 
-    The benchmark is the query set. It is searched in blocks of about ``block_items``,
-    so what travels to the workers at once is bounded however large the benchmark is.
+    The benchmark is the query set. Each block is released before the next one is collected,
+    so what the driver and the workers hold is bounded however large the benchmark is. The
+    matches of all blocks but the last are written and returned as ``doc_id, digest, item_id,
+    containment``, with the digest of the text; None if there is one block. The last block
+    becomes a column with the items that ``text`` holds.
     """
     spark = documents.sparkSession
     blocks = max(1, -(-benchmark.count() // block_items))
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    columns = []
+    written = []
     for block in range(blocks):
         rows = benchmark.where(block_of == block).select("item_id", "text").collect()
-        columns.append(_search(spark.sparkContext.broadcast([(r.item_id, r.text) for r in rows]), words, threshold))
-    return columns
+        items = spark.sparkContext.broadcast([(r.item_id, r.text) for r in rows])
+        search = _search(items, words, threshold)
+        if block < blocks - 1:
+            written.append(new_output_dir(spark, "benchmark_matches"))
+            matched = documents.select("doc_id", "text", search.alias("items")).select("doc_id", "text", F.inline("items"))
+            matched.select("doc_id", F.sha2("text", 256).alias("digest"), "item_id", "containment").write.parquet(written[-1])
+            items.destroy()
+    return spark.read.parquet(*written) if written else None, search
 
 
 def _search(items: Broadcast, words: int, threshold: float) -> Column:
@@ -137,14 +147,18 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, words: int = SHI
     ``containment`` is the share of the item's distinct ``words``-word shingles that
     stand in the document, at least ``threshold``. Null and empty texts match nothing;
     repeated rows of either table each give their own pairs. Documents are neither
-    shuffled nor copied.
+    shuffled nor copied, but read once for each block of the benchmark.
     """
-    found = _match_columns(documents, benchmark, words, threshold, block_items)
-    return documents.select("doc_id", F.concat(*found).alias("items")).select("doc_id", F.inline("items"))
+    earlier, last = _search_blocks(documents, benchmark, words, threshold, block_items)
+    found = documents.select("doc_id", last.alias("items")).select("doc_id", F.inline("items"))
+    return found if earlier is None else found.unionByName(earlier.drop("digest"))
 
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD,
                           block_items: int = BLOCK_ITEMS) -> DataFrame:
     """The documents that hold no test item, with all their columns."""
-    found = _match_columns(documents, benchmark, words, threshold, block_items)
-    return documents.where(F.size(F.concat(*found)) == 0)
+    earlier, last = _search_blocks(documents, benchmark, words, threshold, block_items)
+    if earlier is not None:
+        found = earlier.select("digest").distinct()
+        documents = documents.join(found, F.sha2("text", 256) == found["digest"], "left_anti")
+    return documents.where(F.size(last) == 0)
