@@ -1,13 +1,14 @@
 """Personal data in text: pattern matches, and more spans learned from weak labels.
 
 Base kinds (email, IP address, card and phone number) come from patterns and their
-checks alone. Names, addresses, identifiers and credentials have no such pattern: tokens
-with digits, grouped numbers, announced values and words beside known names are
-candidates, and four labelers vote on each, for it, against it, or not at all:
-the token's shape, a gazetteer of words that announce it, its punctuation context and
-its mix of characters. Expectation-maximisation estimates how reliable each labeler
-is from their agreement alone, without any labelled row, and the resulting
-probabilities train a final classifier over the votes and further features.
+checks alone. Secrets, names, street addresses and phone numbers without a country code
+have no such pattern. Tokens with digits, announced values, capitalised words beside
+known names, street words beside house numbers and grouped digits are candidates, and
+four labelers vote on each, for it, against it, or not at all: its shape, a gazetteer,
+the text in front of it and the mix of its parts. Each looks at evidence of its own.
+Expectation-maximisation estimates for each kind how reliable its labelers are from their
+agreement alone, without any labelled row, and the resulting probabilities train a final
+classifier over the votes and further features.
 
 Everything runs on built-in column functions. The corpus is summed up in a table of
 distinct vote and feature combinations, whose size doesn't depend on the data.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import functools
 import math
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +36,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-SECRET = "secret"
 # Words in front of an identifier or credential, and words in front of ordinary numbers.
 ANNOUNCING = ("account", "apikey", "api_key", "auth", "bearer", "credential", "iban", "key", "login", "passphrase", "passport", "passwd", "password",
               "phone", "pin", "pwd", "secret", "secret_key", "secretkey", "ssn", "tel", "token", "user")
@@ -47,8 +48,17 @@ GIVEN_NAMES = ("Ahmed", "Alexander", "Ana", "Andrea", "Anna", "Antonio", "Carlos
                "Pedro", "Peter", "Pierre", "Richard", "Robert", "Sarah", "Sophie", "Stephen", "Susan", "Thomas", "Wei", "William")
 TITLES = ("Dr", "Frau", "Herr", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
 _NAME_WORD = r"\p{Lu}[\p{L}'-]+"
-
-# Candidates that their own form gives away.
+# Words that end the names of places, institutions and days called after a person.
+PLACES = ("Airport", "Avenue", "Award", "Bay", "Boulevard", "Bridge", "Cathedral", "Church", "City", "College", "County", "Court", "Creek", "Day", "Drive",
+          "Foundation", "Hall", "Hospital", "House", "Institute", "Island", "Lake", "Lane", "Library", "Museum", "Park", "Prize", "River", "Road", "School",
+          "Square", "Stadium", "Station", "Street", "Theatre", "Tower", "University", "Valley")
+# Words in front of a person, of something that only bears a person's name, of a street address and of a phone number.
+BEFORE_PEOPLE = ("author", "by", "contact", "customer", "dear", "employee", "from", "hello", "hi", "name", "patient", "regards", "signed", "sincerely", "with")
+BEFORE_NAMESAKES = ("fort", "lake", "mount", "port", "saint", "san", "santa", "st", "the")
+BEFORE_ADDRESSES = ("address", "at", "deliver", "home", "live", "lives", "located", "moved", "near", "office", "resides", "ship", "to")
+BEFORE_NUMBERS = ("call", "cell", "contact", "fax", "mobile", "number", "phone", "ring", "tel", "telephone", "text")
+
+# Candidates that their own form suggests: names, three notations of addresses, account numbers in groups, phone numbers.
 _FORMS = (
     rf"(?:(?:{'|'.join(TITLES)})\b\.?|(?:{'|'.join(GIVEN_NAMES)})\b)(?:\x20{_NAME_WORD}){{1,3}}",
     rf"[0-9]{{1,5}}\x20(?:{_NAME_WORD}\x20){{1,3}}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Square)\b",
@@ -58,6 +68,7 @@ _FORMS = (
     r"(?:\([0-9]{2,4}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3,5}[\x20.-][0-9]{4}(?![A-Za-z0-9_-]|[\x20.][0-9])",
 )
 _FORM = rf"(?:{'|'.join(_FORMS)})"
+_NAME, _ADDRESS, _ACCOUNT, _LOCAL_PHONE = _FORMS[0], "|".join(_FORMS[1:4]), _FORMS[4], _FORMS[5]
 _SECRET_WORDS = "api_?key|credential|passphrase|passwd|password|pwd|secret|secret_?key|token"
 _CANDIDATE = "|".join((
     rf"(?<![\p{{L}}0-9_+-])(?<![0-9][\x20.])(?=[\p{{Lu}}0-9(]){_FORM}",
@@ -86,25 +97,71 @@ def _vote(for_it: Column, against: Column) -> Column:
     return F.when(for_it, "+").when(against, "-").otherwise("0")
 
 
-def _code(found: Column, before: Column) -> Column:
-    """Four votes and three features of a candidate, one character each.
+def _secret_votes(found: Column, before: Column, word: Column) -> tuple[Column, ...]:
+    size, share = F.length(found), F.length(_digits(found)) / F.length(found)
+    return (
+        _vote(found.rlike(r"^(?:[0-9a-f]{20,}|[0-9A-F]{20,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|(?:AKIA|ASIA)[0-9A-Z]{16})$")
+              | found.rlike(f"^{_ACCOUNT}$") | found.rlike(r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9_+/=-]{16,}$"),
+              found.rlike(r"^[0-9]{1,8}$|^[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?$")),
+        _vote(word.isin(*ANNOUNCING), word.isin(*ORDINARY)),
+        _vote(before.rlike(r"[=:]\s*[\"']?$"), before.rlike(r"[@./]$")),
+        _vote((size >= 16) & share.between(0.1, 0.9), (size < 10) & (share > 0)),
+    )
 
-    A name, an address or a grouped number brings the words, punctuation and mixture
-    with it that others have around them, so all labelers vote for it.
-    """
+
+def _name_votes(found: Column, before: Column, word: Column) -> tuple[Column, ...]:
+    given = found.rlike(rf"\b(?:{'|'.join(GIVEN_NAMES)})\b")
+    title = found.rlike(rf"^(?:{'|'.join(TITLES)})\b")
+    count = F.size(F.split(found, " ")) - title.cast("int")
+    return (
+        _vote(count.between(2, 3), count > 3),
+        _vote(given & ~found.rlike(rf"\b(?:{'|'.join(PLACES)})$"), found.rlike(rf"\b(?:{'|'.join(PLACES)})$")),
+        _vote(word.isin(*BEFORE_PEOPLE), word.isin(*BEFORE_NAMESAKES)),
+        _vote(title & given, F.lit(False)),
+    )
+
+
+def _address_votes(found: Column, before: Column, word: Column) -> tuple[Column, ...]:
+    number = F.regexp_extract(found, "([0-9]+)", 1)
+    return (
+        _vote(number.rlike("^[1-9][0-9]{0,3}$"), number.startswith("0")),
+        _vote(word.isin(*BEFORE_ADDRESSES), word.isin(*ORDINARY)),
+        _vote(before.rlike(r"[:,;\n]\s*$"), before.rlike(r"[0-9$€£#.]\x20?$")),
+        _vote(F.size(F.split(found, " ")) <= 5, number.rlike("^(?:19|20)[0-9]{2}$")),
+    )
+
+
+def _local_phone_votes(found: Column, before: Column, word: Column) -> tuple[Column, ...]:
+    return (
+        _vote(found.rlike(r"^(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$"), F.length(_digits(found)) > 11),
+        _vote(word.isin(*BEFORE_NUMBERS), word.isin(*ORDINARY)),
+        _vote(before.rlike(r":\s*$"), before.rlike(r"[0-9$€£#/=.]\x20?$")),
+        _vote(found.rlike("[(-]"), ~found.rlike("[(.-]")),
+    )
+
+
+# The labelers of each learned kind; a candidate that has no other kind's form may be a secret.
+LEARNED = {"secret": _secret_votes, "name": _name_votes, "address": _address_votes, "local_phone": _local_phone_votes}
+
+
+def _kind(found: Column) -> Column:
+    """Which of the learned kinds a candidate may be."""
+    return (F.when(found.rlike(f"^(?:{_NAME})$"), "name").when(found.rlike(f"^(?:{_ADDRESS})$"), "address")
+            .when(found.rlike(f"^(?:{_LOCAL_PHONE})$"), "local_phone").otherwise("secret"))
+
+
+def _code(kind: Column, found: Column, before: Column) -> Column:
+    """Four votes and three features of a candidate, one character each."""
     word = F.lower(F.regexp_extract(before, r"([A-Za-z_]+)[^A-Za-z0-9_]{0,4}$", 1))
     size = F.length(found)
     share = F.length(_digits(found)) / size
-    formed = found.rlike(f"^{_FORM}$")
-    shape = _vote(formed | found.rlike(r"^(?:[0-9a-f]{20,}|[0-9A-F]{20,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$")
-                  | found.rlike(r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9_+/=-]{16,}$"), found.rlike(r"^[0-9]{1,8}$|^[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?$"))
-    gazetteer = _vote(formed | word.isin(*ANNOUNCING), word.isin(*ORDINARY))
-    context = _vote(formed | before.rlike(r"[=:]\s*[\"']?$"), before.rlike(r"[@./]$"))
-    mixture = _vote(formed | ((size >= 16) & share.between(0.1, 0.9)), (size < 10) & (share > 0))
+    votes = F.lit(None).cast("string")
+    for own, labelers in LEARNED.items():
+        votes = F.when(kind == own, F.concat(*labelers(found, before, word))).otherwise(votes)
     length = F.when(size < 8, "a").when(size < 12, "b").when(size < 20, "c").when(size < 32, "d").otherwise("e")
     digits = F.when(share < 0.2, "a").when(share < 0.5, "b").when(share < 0.8, "c").otherwise("d")
     quoted = F.when(before.rlike("[\"']$"), "q").otherwise("n")
-    return F.concat(shape, gazetteer, context, mixture, length, digits, quoted)
+    return F.concat(votes, length, digits, quoted)
 
 
 VOTES = 4
@@ -127,6 +184,27 @@ class SpanClassifier:
         return functools.reduce(operator.add, terms, F.lit(self.bias)) >= 0
 
 
+@dataclass(frozen=True)
+class SpanModel:
+    """A classifier for each learned kind."""
+
+    classifiers: dict[str, SpanClassifier]
+
+    def decide(self, found: Column, before: Column) -> Column:
+        """The kind of a candidate, null if it isn't personal."""
+
+        def accepted(kind: Column) -> Column:
+            def by_code(code: Column) -> Column:
+                decided = F.lit(None).cast("string")
+                for own, classifier in self.classifiers.items():
+                    decided = F.when((kind == own) & classifier.accepts(code), F.lit(own)).otherwise(decided)
+                return decided
+
+            return let(_code(kind, found, before), by_code)
+
+        return let(_kind(found), accepted)
+
+
 def _log_odds(counts: dict[str, float], probability: dict[str, float], places: range) -> SpanClassifier:
     """Smoothed naive Bayes over the characters at ``places``, each candidate counting for both classes."""
     yes = sum(n * probability[c] for c, n in counts.items())
@@ -162,61 +240,62 @@ def learn(counts: dict[str, int], rounds: int = 50) -> SpanClassifier:
     return _log_odds(counts, probability, range(VOTES + 3))
 
 
-def train(documents: DataFrame) -> SpanClassifier:
-    """Learn from all candidates in ``documents(text)``; at most 3,240 distinct codes reach the driver."""
+def train(documents: DataFrame) -> SpanModel:
+    """Learn from all candidates in ``documents(text)``; at most 3,240 distinct codes of each kind reach the driver."""
     found = matches(F.coalesce("text", F.lit("")), _CANDIDATE)
-    codes = documents.select(F.explode(F.transform(found, lambda s: _code(s["found"], s["before"]))).alias("code"))
-    return learn({r["code"]: r["count"] for r in codes.groupBy("code").count().collect()})
 
+    def coded(s: Column) -> Column:
+        return let(_kind(s["found"]), lambda kind: F.struct(kind.alias("kind"), _code(kind, s["found"], s["before"]).alias("code")))
+
+    codes = documents.select(F.explode(F.transform(found, coded)).alias("c")).groupBy("c.kind", "c.code").count().collect()
+    return SpanModel({kind: learn({r["code"]: r["count"] for r in codes if r["kind"] == kind}) for kind in LEARNED})
+
+
+def _outside(spans: Column, others: Column) -> Column:
+    """The spans that share no character with any of ``others``."""
+    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
 
-def find(text: Column, model: SpanClassifier) -> dict[str, Column]:
-    """Spans ``array<struct<start, end>>`` of each kind, ordered by start; null is an empty text.
 
+def find_spans(documents: DataFrame, model: SpanModel) -> DataFrame:
+    """``doc_id`` and a column of spans for each kind, a row for each document.
+
+    Spans are ``array<struct<start, end>>``, ordered by start; a null text is an empty one.
     Learned spans that touch a base span are left out.
     """
-    text = F.coalesce(text, F.lit(""))
+    text = F.coalesce("text", F.lit(""))
 
     def places(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
     def base(kind: str) -> Column:
-        return places(F.filter(matches(text, PATTERNS[kind]), lambda s: _sound(kind, s["found"])))
-
-    found = {kind: base(kind) for kind in PATTERNS}
-    found[SECRET] = places(F.filter(matches(text, _CANDIDATE), lambda s: model.accepts(_code(s["found"], s["before"]))))
-    return found
-
-
-def outside(spans: Column, others: Column) -> Column:
-    """The spans that share no character with any of ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+        return places(F.filter(matches(text, PATTERNS[kind]), lambda s: _sound(kind, s["found"]))).alias(kind)
 
+    decided = F.transform(matches(text, _CANDIDATE), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), model.decide(s["found"], s["before"]).alias("kind")))
+    spans = documents.select("doc_id", *map(base, PATTERNS), F.filter(decided, lambda s: s["kind"].isNotNull()).alias("learned"))
+    free = spans.withColumn("learned", F.when(F.size("learned") == 0, F.col("learned")).otherwise(_outside(F.col("learned"), F.concat(*PATTERNS))))
+    return free.select("doc_id", *PATTERNS, *(places(F.filter("learned", lambda s: s["kind"] == kind)).alias(kind) for kind in LEARNED))
 
-def find_spans(documents: DataFrame, model: SpanClassifier) -> DataFrame:
-    """``doc_id`` and one column of spans for each kind, a row for each document."""
-    spans = documents.select("doc_id", *(c.alias(kind) for kind, c in find(F.col("text"), model).items()))
-    return spans.withColumn(SECRET, F.when(F.size(SECRET) == 0, F.col(SECRET)).otherwise(outside(F.col(SECRET), F.concat(*PATTERNS))))
 
-
-def redact(text: Column, model: SpanClassifier) -> Column:
+def redact(text: Column, model: SpanModel) -> Column:
     """``text`` with every span replaced by its kind in capitals, as in ``<EMAIL>``; null stays null.
 
-    Phone numbers go before cards and addresses, whose characters they may contain.
+    Phone numbers go before cards and addresses, whose characters they may contain. In a
+    text with spans, the control character U+0001 becomes U+0002.
     """
 
-    def replaced(kind: str, text: Column) -> Column:
+    def replaced(pattern: str, decide: Callable[[Column, Column], Column], text: Column) -> Column:
         def joined(parts: Column) -> Column:
             def part(p: Column, i: Column) -> Column:
-                if kind == SECRET:
-                    decided = model.accepts(_code(p, F.substring(F.get(parts, i - 1), -40, 40)))
-                else:
-                    decided = _sound(kind, p)
-                return F.when((i % 2 == 1) & decided, f"<{kind.upper()}>").otherwise(p)
+                kind = decide(p, F.substring(F.get(parts, i - 1), -40, 40))
+                return F.when(i % 2 == 1, F.coalesce(F.concat(F.lit("<"), F.upper(kind), F.lit(">")), p)).otherwise(p)
 
             return F.when(F.size(parts) > 1, F.array_join(F.transform(parts, part), "")).otherwise(text)
 
-        return let(cut_at_matches(text, PATTERNS.get(kind, _CANDIDATE)), joined)
+        return let(cut_at_matches(text, pattern), joined)
+
+    def base(kind: str) -> Callable[[Column, Column], Column]:
+        return lambda found, before: F.when(_sound(kind, found), F.lit(kind))
 
-    for kind in ("email", "phone", "card", "ip", SECRET):
-        text = let(text, functools.partial(replaced, kind))
-    return text
+    for kind in ("email", "phone", "card", "ip"):
+        text = let(text, functools.partial(replaced, PATTERNS[kind], base(kind)))
+    return let(text, functools.partial(replaced, _CANDIDATE, model.decide))

@@ -93,7 +93,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     base = list(pii.PATTERNS)
     return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in base),
-                        F.sha2(listed(base), 256).alias("base_sha256"), listed([*base, pii.SECRET]).alias("spans"))
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed([*base, *pii.LEARNED]).alias("spans"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
