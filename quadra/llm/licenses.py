@@ -1,17 +1,16 @@
 """License notices in documents, found by MinHash over overlapping text windows.
 
-Templates are grouped by size. For templates of at most ``m`` shingles, a document is
-read in windows of ``2 m`` shingles that start every ``m``, so each notice lies whole
-within a window. A notice that keeps the required share of its template then has a
-Jaccard similarity of at least 0.19 with its window, and with 64 bands of one row the
-two share a band with a probability above ``1 - 0.81 ** 64``, or 0.999998. Windows that
-share a band are verified by exact shingle containment.
-
-Only windows that hold a template's marker words are hashed. Markers are chosen so
-that too few of the template's shingles avoid them: no text without a marker can
-hold the required share, so nothing is lost.
-
-Templates too short to miss a single shingle are looked up as phrases instead.
+Templates are classed by size and shingle length: five words, or all of a template that
+has fewer. For templates of at most ``m`` shingles, a document is read in windows of
+``2 m`` shingles that start every ``m``, so each notice lies whole within a window. A
+notice that keeps the required share of its template then has a Jaccard similarity of at
+least 0.19 with its window, and with 64 bands of one row the two share a band with a
+probability above ``1 - 0.81 ** 64``, or 0.999998. Windows that share a band are verified
+by exact shingle containment.
+
+Only windows around a template's marker words are built. Markers are chosen so that too
+few of the template's shingles avoid them: no text without a marker can hold the required
+share, so nothing is lost.
 
 Everything runs on built-in column functions.
 """
@@ -57,19 +56,24 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def shingles(found: Column) -> Column:
-    """Word shingles in text order; fewer words than a shingle are one, no words none."""
-    several = F.transform(F.sequence(F.lit(1), F.greatest(F.size(found) - (SHINGLE_WORDS - 1), F.lit(1))), lambda i: F.array_join(F.slice(found, i, SHINGLE_WORDS), " "))
-    return F.when(F.size(found) > 0, several).otherwise(F.array().cast("array<string>"))
+def shingles(found: Column, length: int = SHINGLE_WORDS) -> Column:
+    """Distinct word shingles; fewer words than ``length`` are one, no words none."""
+    several = F.transform(F.sequence(F.lit(1), F.greatest(F.size(found) - (length - 1), F.lit(1))), lambda i: F.array_join(F.slice(found, i, length), " "))
+    return F.when(F.size(found) > 0, F.array_distinct(several)).otherwise(F.array().cast("array<string>"))
 
 
 def band_keys(window: Column) -> Column:
     """The smallest hash of a window's shingles under each of the bands' hash functions."""
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.array_min(F.transform(window, lambda s: F.xxhash64(band, s))))
+    return let(F.transform(window, lambda s: F.xxhash64(s)), lambda hashes: F.transform(
+        F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.array_min(F.transform(hashes, lambda h: F.xxhash64(band, h)))))
+
+
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
 
 
 def _runs(text: str) -> set[tuple[str, ...]]:
-    found = re.findall(r"[^\W_]+", text.lower())
+    found = _words(text)
     return {tuple(found[i : i + SHINGLE_WORDS]) for i in range(max(1, len(found) - SHINGLE_WORDS + 1))}
 
 
@@ -84,15 +88,10 @@ def markers(text: str, threshold: float = THRESHOLD) -> set[str]:
     return chosen
 
 
-def _size_class(text: str) -> int:
-    count = max(1, len(re.findall(r"[^\W_]+", text)) - SHINGLE_WORDS + 1)
-    return 1 << (count - 1).bit_length()
-
-
-def _phrase_in(text: Column, phrase: str) -> Column:
-    """Whether lower-cased ``text`` holds the words of ``phrase`` in a row."""
-    found = re.findall(r"[^\W_]+", phrase.lower())
-    return text.contains(max(found, key=len)) & text.rlike(r"(?<![\p{L}\p{N}])" + r"[^\p{L}\p{N}]+".join(found) + r"(?![\p{L}\p{N}])")
+def size_class(text: str) -> tuple[int, int]:
+    """The words of a template's shingles, and the power of two that bounds their number."""
+    found = len(_words(text))
+    return min(SHINGLE_WORDS, found), 1 << (max(1, found - SHINGLE_WORDS + 1) - 1).bit_length()
 
 
 def scan(documents: DataFrame, templates: Mapping[str, str | Sequence[str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
@@ -109,15 +108,8 @@ def scan(documents: DataFrame, templates: Mapping[str, str | Sequence[str]] = TE
     if not listed:
         return documents.select("doc_id", F.lit("").alias("license_id"), F.lit(0.0).alias("containment")).where("false")
     runs_of = [_runs(t) for _, t in listed]
-    phrases = [i for i, r in enumerate(runs_of) if threshold * len(r) > len(r) - 1]
-    longer = [i for i in range(len(listed)) if i not in phrases]
-    found = []
-    if phrases:
-        held = let(F.lower("text"), lambda text: F.array_compact(F.array(*(F.when(_phrase_in(text, listed[i][1]), F.lit(i)) for i in phrases))))
-        found.append(documents.select("doc_id", F.explode(held).alias("template_id")).select("doc_id", "template_id", F.lit(1.0).alias("containment")))
-    if longer:
-        found.append(_in_windows(documents, {i: listed[i][1] for i in longer}, threshold))
-    best = functools.reduce(DataFrame.unionByName, found).groupBy("doc_id", "template_id").agg(F.max("containment").alias("containment"))
+    met = in_windows(documents, [t for _, t in listed], threshold)
+    best = met.groupBy("doc_id", "template_id").agg(F.max("containment").alias("containment"))
 
     # For each template, those of other licenses that hold enough of it, and the share they hold.
     alike = {(i, j): share for i, a in enumerate(runs_of) for j, b in enumerate(runs_of)
@@ -136,27 +128,43 @@ def scan(documents: DataFrame, templates: Mapping[str, str | Sequence[str]] = TE
     return kept.groupBy("doc_id", "license_id").agg(F.max("containment").alias("containment"))
 
 
-def _in_windows(documents: DataFrame, templates: Mapping[int, str], threshold: float) -> DataFrame:
-    """``doc_id, template_id, containment`` of every window that holds enough of a template."""
-    spark = documents.sparkSession
-    listed = F.array(*(F.struct(F.lit(k).alias("template_id"), F.lit(_size_class(t)).alias("size"), F.lit(t).alias("notice")) for k, t in templates.items()))
-    known = spark.range(1).select(F.inline(listed)).select("template_id", "size", F.array_distinct(shingles(words(F.col("notice")))).alias("template"))
-    known = known.select("template_id", "size", "template", F.posexplode(band_keys(F.col("template"))).alias("band", "key"))
+def in_windows(documents: DataFrame, templates: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id, template_id, containment`` of every window that holds enough of a template.
 
-    by_size: dict[int, set[str]] = {}
-    for text in templates.values():
-        by_size.setdefault(_size_class(text), set()).update(markers(text, threshold))
-    every = sorted(set().union(*by_size.values()))
-    marked = documents.where(let(F.lower("text"), lambda text: functools.reduce(operator.or_, (text.contains(w) for w in every))))
-    runs = marked.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", shingles(F.col("words")).alias("shingles"))
-    sizes = F.array(*(F.struct(F.lit(m).alias("size"), F.array(*map(F.lit, sorted(w))).alias("markers")) for m, w in sorted(by_size.items())))
+    ``template_id`` is the template's place in ``templates``; each has at least one word.
+    """
+    marked_by: dict[tuple[int, int], set[str]] = {}
+    for text in templates:
+        marked_by.setdefault(size_class(text), set()).update(markers(text, threshold))
+    every = sorted(set().union(*marked_by.values()))
+    classes = sorted(marked_by)
+
+    def fact(i: int, text: str) -> Column:
+        return F.struct(F.lit(i).alias("template_id"), F.lit(classes.index(size_class(text))).alias("class"), F.lit(text).alias("notice"))
+
+    known = documents.sparkSession.range(1).select(F.inline(F.array(*(fact(i, t) for i, t in enumerate(templates)))))
+    known = known.select("template_id", "class", shingles(words(F.col("notice"))).alias("template"))
+    known = known.select("template_id", "class", "template", F.posexplode(band_keys(F.col("template"))).alias("band", "key"))
+
+    def windows(found: Column, places: Column, which: int) -> Column:
+        """The windows of one class that hold one of its markers."""
+        (length, size), own = classes[which], sorted(marked_by[classes[which]])
+        span = 2 * size + length - 1  # words of a window
 
-    def windows(size: Column) -> Column:
-        whole = F.transform(F.sequence(F.lit(1), F.greatest(F.size("shingles"), F.lit(1)), size), lambda i: F.slice("shingles", i, 2 * size))
-        return F.filter(whole, lambda w: F.exists("markers", lambda m: F.exists(w, lambda s: F.concat(F.lit(" "), s, F.lit(" ")).contains(F.concat(F.lit(" "), m, F.lit(" "))))))
+        def around(place: Column) -> Column:
+            return F.sequence(F.greatest(F.lit(0), F.ceil((place["at"] - span + 1) / size).cast("int")), F.floor(place["at"] / size).cast("int"))
 
-    cut = runs.select("doc_id", "shingles", F.inline(sizes)).select("doc_id", "size", F.explode(windows(F.col("size"))).alias("window"))
-    keyed = cut.select("doc_id", "size", "window", F.posexplode(band_keys(F.col("window"))).alias("band", "key"))
-    met = keyed.join(known, ["size", "band", "key"])
+        numbers = F.array_distinct(F.flatten(F.transform(F.filter(places, lambda p: p["word"].isin(own)), around)))
+        return F.transform(numbers, lambda k: F.struct(F.lit(which).alias("class"), shingles(F.slice(found, k * size + 1, span), length).alias("window")))
+
+    def all_windows(found: Column) -> Column:
+        places = F.filter(F.transform(found, lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda p: p["word"].isin(every))
+        return let(places, lambda places: F.flatten(F.array(*(windows(found, places, c) for c in range(len(classes))))))
+
+    marked = documents.where(let(F.lower("text"), lambda text: functools.reduce(operator.or_, (text.contains(w) for w in every))))
+    cut = marked.select("doc_id", F.inline(let(words(F.col("text")), all_windows)))
+    # Keys are computed before they are exploded, so that only windows that meet a template are copied.
+    keyed = cut.select("doc_id", "class", "window", band_keys(F.col("window")).alias("keys"))
+    met = keyed.select("doc_id", "class", "window", F.posexplode("keys").alias("band", "key")).join(known, ["class", "band", "key"])
     share = F.size(F.array_intersect("template", "window")) / F.size("template")
     return met.select("doc_id", "template_id", share.alias("containment")).where(F.col("containment") >= threshold)
