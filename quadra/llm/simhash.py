@@ -14,7 +14,8 @@ documents form groups. Pairs are found exactly:
    inequality rules out that the ball touches it.
 4. Each shard compares its visitors with its residents over all 64 bits and returns
    a star for each local group, never all pairs, so a large group of near copies
-   gives as many rows as it has members.
+   gives as many rows as it has members. The residents and visitors of a large shard
+   are cut into blocks that meet in tasks of their own.
 
 Copies share a fingerprint and enter the search once.
 """
@@ -38,6 +39,10 @@ HALF_BITS = 32
 # Fingerprints stored in a shard, and the largest sample a tree is fitted on.
 SHARD_SIZE = 4096
 SAMPLE_SIZE = 200_000
+# Odd multiplier that spreads fingerprints evenly over blocks.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# The most residents of a shard that one task compares, on average.
+BLOCK_SIZE = 32_768
 
 
 def simhash(text: str, words: int = 3) -> int:
@@ -159,11 +164,14 @@ def local_groups(visitors: np.ndarray, residents: np.ndarray, max_distance: int,
     return np.concatenate([some, others]), np.concatenate([label, other_label])
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, shard_size: int = SHARD_SIZE, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, shard_size: int = SHARD_SIZE,
+                      sample_size: int = SAMPLE_SIZE, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Links ``(a, b)`` that connect distinct fingerprints exactly as all pairs within ``max_distance`` would.
 
     ``fingerprints`` has one ``long`` column ``fingerprint`` without repeats. The
     trees see a sample of about ``sample_size`` of them; every fingerprint is searched.
+    A shard with more than ``block_size`` residents, as when very many fingerprints
+    share a half, is compared block by block.
     """
     spark = fingerprints.sparkSession
     total = fingerprints.count()
@@ -173,21 +181,47 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, shard_size
     leaf_size = max(8, int(shard_size * kept))
     trees = spark.sparkContext.broadcast([VantagePointTree(_half(sample, half), leaf_size) for half in (0, 1)])
 
+    def residents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for half, tree in enumerate(trees.value):
+                _, leaf, _ = tree.visits(_half(batch["fingerprint"].to_numpy(np.int64).view(np.uint64), half), 0)
+                shard, count = np.unique(2 * leaf + half, return_counts=True)
+                yield pd.DataFrame({"shard": shard, "residents": count})
+
+    large = {}
+    if total > block_size:  # at most one row for each leaf of the trees
+        counted = fingerprints.select("fingerprint").mapInPandas(residents, "shard long, residents long").groupBy("shard").agg(F.sum("residents").alias("residents"))
+        large = {r.shard: -(-r.residents // block_size) for r in counted.where(F.col("residents") > block_size).collect()}
+    blocks = spark.sparkContext.broadcast(large)
+
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch["fingerprint"].to_numpy(np.int64)
             for half, tree in enumerate(trees.value):
                 at, leaf, home = tree.visits(_half(own.view(np.uint64), half), max_distance // 2)
-                yield pd.DataFrame({"shard": 2 * leaf + half, "fingerprint": own[at], "resident": home})
+                yield from _in_blocks(2 * leaf + half, own[at], home, blocks.value)
 
     def links(shard: pd.DataFrame) -> pd.DataFrame:
         values = shard["fingerprint"].to_numpy(np.int64).view(np.uint64)
-        a, b = local_groups(values, values[shard["resident"].to_numpy(bool)], max_distance)
+        a, b = local_groups(values[shard["visitor"].to_numpy(bool)], values[shard["resident"].to_numpy(bool)], max_distance)
         apart = a != b
         return pd.DataFrame({"a": a[apart].view(np.int64), "b": b[apart].view(np.int64)})
 
-    visits = fingerprints.select("fingerprint").mapInPandas(shards, "shard long, fingerprint long, resident boolean")
-    return visits.groupBy("shard").applyInPandas(links, "a long, b long")
+    visits = fingerprints.select("fingerprint").mapInPandas(shards, "shard long, block long, fingerprint long, visitor boolean, resident boolean")
+    return visits.groupBy("shard", "block").applyInPandas(links, "a long, b long")
+
+
+def _in_blocks(shard: np.ndarray, values: np.ndarray, resident: np.ndarray, blocks: dict[int, int]) -> Iterator[pd.DataFrame]:
+    """Rows of shards; where ``blocks`` cuts a shard in ``n``, each of ``n`` visitor blocks meets each of ``n`` resident blocks."""
+    large = np.isin(shard, list(blocks)) if blocks else np.zeros(len(shard), bool)
+    yield pd.DataFrame({"shard": shard[~large], "block": 0, "fingerprint": values[~large], "visitor": True, "resident": resident[~large]})
+    for one in np.unique(shard[large]):
+        n, here = blocks[one], shard == one
+        for stays in (False, True):
+            rows = values[here & resident] if stays else values[here]
+            part = (rows.view(np.uint64) * _SPREAD >> np.uint64(32)).astype(np.int64) % n
+            for other in range(n):
+                yield pd.DataFrame({"shard": one, "block": part * n + other if stays else other * n + part, "fingerprint": rows, "visitor": not stays, "resident": stays})
 
 
 def _half(values: np.ndarray, half: int) -> np.ndarray:
