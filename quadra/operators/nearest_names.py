@@ -1,15 +1,16 @@
 """Neighborhoods for listings that show only a street: that of the closest listing.
 
 Distinct points with a neighborhood form nested grid cells, each with the smallest box
-around its points. A point without one descends from the coarse cells to the fine ones
-and keeps only cells that may hold its closest neighbor: those whose box begins no
-farther away than another one ends. So a dense part of town is never compared point by
-point, and every level is an equi-join.
+around its points. The cells that a point without one lies in itself tell how far away its
+closest neighbor can be at most. With that bound it descends from the coarse cells to the
+fine ones and keeps only those whose box begins within it. So a dense part of town is never
+compared point by point, every level is an equi-join, and few cells are kept for a point
+however many points there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadra.config import CHECK_NO, DEFAULT_PARAMS, Params
@@ -17,11 +18,18 @@ from quadra.functions.geo import haversine_m, whole_metres
 from quadra.operators.geocode import check_label, keyed_points, with_neighborhood_check
 from quadra.sources.files import shared_dir
 
-# Cells per degree at each level, from about 11 km to 11 m.
-LEVELS = (10, 50, 250, 1250, 10_000)
+# Cells per degree at each level, from about 11 km to 11 m. Each halves the one before,
+# so that the smallest cell around a point that is not empty gives a close bound.
+LEVELS = tuple(10 << k for k in range(11))
+# The descent takes two levels at once.
+DESCENT = LEVELS[::2]
 MAX_DISTANCE_M = 5000
 
 
+def _box() -> Column:
+    return F.struct(F.min("lat").alias("south"), F.max("lat").alias("north"), F.min("lng").alias("west"), F.max("lng").alias("east")).alias("box")
+
+
 def _cell(lat: Column, lng: Column, per_degree: int) -> Column:
     return F.struct(F.floor(lat * per_degree).alias("y"), F.floor(lng * per_degree).alias("x"))
 
@@ -50,6 +58,18 @@ def _box_distances(lat: Column, lng: Column, box: Column, radius_m: float) -> tu
     return metres(half_sine(near_lat) + here * F.least(south, north) * least_lng), metres(half_sine(far_lat) + here * widest * most_lng)
 
 
+def _farthest(points: DataFrame, places: DataFrame, params: Params) -> DataFrame:
+    """``points`` with ``farthest``, a distance within which their closest place lies if it is in reach."""
+    town = "municipality_id"
+    levels = F.explode(F.array(*[F.struct(F.lit(n).alias("level"), _cell(F.col("lat"), F.col("lng"), n).alias("cell")) for n in LEVELS])).alias("own")
+    cells = places.select(town, "lat", "lng", levels).groupBy(town, "own").agg(_box())
+    _, most = _box_distances(F.col("lat"), F.col("lng"), F.col("box"), params.earth_radius_m)
+    around = points.select(town, "lat", "lng", levels).join(cells, [town, "own"], "left").withColumn("most", most)
+    # The coarsest cell keeps points whose own cells are all empty.
+    bounded = around.filter(F.col("most").isNotNull() | (F.col("own.level") == LEVELS[0]))
+    return bounded.groupBy(town, "lat", "lng").agg(F.least(F.min("most"), F.lit(float(MAX_DISTANCE_M))).alias("farthest"))
+
+
 def nearest_named_points(points: DataFrame, named: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """The closest row of ``named`` within reach of each distinct point of the same town.
 
@@ -59,20 +79,16 @@ def nearest_named_points(points: DataFrame, named: DataFrame, params: Params = D
     town = "municipality_id"
     # Rows at one point are equally far from everywhere, so its smallest id stands for all.
     places = named.groupBy(town, "lat", "lng").agg(F.min(F.struct("id", "neighborhood")).alias("row")).checkpoint()
-    asked = points.distinct().checkpoint()
-    reached = asked.withColumn("cell", F.lit(None).cast("struct<y:bigint,x:bigint>"))
-    for above, per_degree in zip((None, *LEVELS), LEVELS):
+    reached = _farthest(points.distinct(), places, params).checkpoint()
+    for above, per_degree in zip((None, *DESCENT), DESCENT):
         own = _cell(F.col("lat"), F.col("lng"), per_degree).alias("inner")
-        outer = (_cell(F.col("lat"), F.col("lng"), above) if above else F.lit(None).cast("struct<y:bigint,x:bigint>")).alias("cell")
-        box = F.struct(F.min("lat").alias("south"), F.max("lat").alias("north"), F.min("lng").alias("west"), F.max("lng").alias("east"))
-        cells = places.select(town, outer, own, "lat", "lng").groupBy(town, "cell", "inner").agg(box.alias("box"))
-        joined = reached.join(cells, [town, "cell"]) if above else reached.drop("cell").join(cells.drop("cell"), town)
-        least, most = _box_distances(F.col("lat"), F.col("lng"), F.col("box"), params.earth_radius_m)
-        surely = F.min("most").over(Window.partitionBy(town, "lat", "lng"))
-        # A metre more on each side, since distances are rounded before they are compared.
-        within = joined.withColumn("least", least).withColumn("most", most).filter(F.col("least") <= MAX_DISTANCE_M + 1)
-        reached = within.withColumn("surely", surely).filter(F.col("least") <= F.col("surely") + 1).select(town, "lat", "lng", F.col("inner").alias("cell"))
-    finest = places.select(town, _cell(F.col("lat"), F.col("lng"), LEVELS[-1]).alias("cell"), F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), "row")
+        outer = [_cell(F.col("lat"), F.col("lng"), above).alias("cell")] if above else []
+        keys = [town, "cell"] if above else [town]
+        cells = places.select(town, *outer, own, "lat", "lng").groupBy(*keys, "inner").agg(_box())
+        least, _ = _box_distances(F.col("lat"), F.col("lng"), F.col("box"), params.earth_radius_m)
+        # A metre more, since distances are rounded before they are compared.
+        reached = reached.join(cells, keys).filter(least <= F.col("farthest") + 1).select(town, "lat", "lng", "farthest", F.col("inner").alias("cell"))
+    finest = places.select(town, _cell(F.col("lat"), F.col("lng"), DESCENT[-1]).alias("cell"), F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), "row")
     distance = whole_metres(haversine_m(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng"), params.earth_radius_m))
     found = reached.join(finest, [town, "cell"]).withColumn("distance_m", distance).filter(F.col("distance_m") <= MAX_DISTANCE_M)
     best = found.groupBy(town, "lat", "lng").agg(F.min(F.struct("distance_m", "row")).alias("best"))

@@ -97,3 +97,10 @@ def test_a_dense_block_and_the_far_side_of_the_globe(spark):
     got = nearest_named_points(spark.createDataFrame(points, "municipality_id int, lat double, lng double"), named).collect()
     assert {tuple(r) for r in got} == {f for f in _nearest_by_hand(points, named.collect()) if f[3] is not None}
     assert len(got) >= 20
+
+
+def test_far_cells_are_dropped_before_any_shuffle(spark):
+    named = spark.createDataFrame([(1, 1, "A", -25.5, -53.1)], "id long, municipality_id int, neighborhood string, lat double, lng double")
+    found = nearest_named_points(named.select("municipality_id", "lat", "lng"), named)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.distance_m for r in found.collect()] == [0]
