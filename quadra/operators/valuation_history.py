@@ -27,29 +27,33 @@ _MARKET = ["municipality_id", "property_type", "grain"]
 _TOWN = "\u0001town"
 
 
-def totals_before(rows: DataFrame, moments: DataFrame, keys: list[str], totals: dict[str, tuple]) -> DataFrame:
+def totals_before(rows: DataFrame, moments: DataFrame, keys: list[str], totals: dict[str, tuple], branches: int = 0) -> DataFrame:
     """``moments(keys, at)`` with totals over the ``rows`` of the same keys and an earlier ``at``.
 
     ``at`` is in microseconds. ``totals`` maps each new column to an aggregate function and
-    the column it is taken of; the function must also combine its own results.
+    the column it is taken of; the function must also combine its own results. With
+    ``branches``, each total is taken for every value of the column ``branch`` below that
+    number, which is added to its name. Rows stay narrow until they are totalled.
     """
+    by = ["branch"] if branches else []
+    wanted = {f"{name}{i}": (f, F.when(F.col("branch") == i, F.col(c))) for name, (f, c) in totals.items() for i in range(branches)} or {name: (f, F.col(c)) for name, (f, c) in totals.items()}
     day = F.floor(F.col("at") / 86_400_000_000)
     rows, moments = rows.withColumn("_day", day), moments.select(*keys, "at").distinct().withColumn("_day", day)
-    daily = rows.groupBy(*keys, "_day").agg(*[f(c).alias(name) for name, (f, c) in totals.items()])
+    daily = rows.groupBy(*keys, "_day", *by).agg(*[f(c).alias(c) for f, c in totals.values()])
     marked = daily.unionByName(moments.select(*keys, "_day").distinct().withColumn("_asked", F.lit(True)), allowMissingColumns=True)
     days = Window.partitionBy(*keys).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
-    past = marked.select(*keys, "_day", "_asked", *[f(name).over(days).alias(f"_{name}") for name, (f, _) in totals.items()]).filter("_asked").drop("_asked")
+    past = marked.select(*keys, "_day", "_asked", *[f(c).over(days).alias(f"_{name}") for name, (f, c) in wanted.items()]).filter("_asked").drop("_asked")
 
     hours = Window.partitionBy(*keys, "_day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     # Only days that someone asks about are looked at by the hour.
-    same_day = rows.join(moments.select(*keys, "_day").distinct(), [*keys, "_day"], "left_semi").select(*keys, "_day", "at", *{c for _, c in totals.values()})
+    same_day = rows.join(moments.select(*keys, "_day").distinct(), [*keys, "_day"], "left_semi").select(*keys, "_day", "at", *by, *[c for _, c in totals.values()])
     both = same_day.unionByName(moments.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
-    today = both.select(*keys, "_day", "at", "_asked", *[f(c).over(hours).alias(name) for name, (f, c) in totals.items()]).filter("_asked")
+    today = both.select(*keys, "_day", "at", "_asked", *[f(c).over(hours).alias(name) for name, (f, c) in wanted.items()]).filter("_asked")
 
     def joined(name: str, f) -> Column:
         return F.greatest(name, f"_{name}") if f is F.max else F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"_{name}"), F.lit(0))
 
-    return today.join(past, [*keys, "_day"]).select(*keys, "at", *[joined(name, f).alias(name) for name, (f, _) in totals.items()])
+    return today.join(past, [*keys, "_day"]).select(*keys, "at", *[joined(name, f).alias(name) for name, (f, _) in wanted.items()])
 
 
 def _values_at(samples: DataFrame, asked: DataFrame) -> DataFrame:
@@ -62,10 +66,9 @@ def _values_at(samples: DataFrame, asked: DataFrame) -> DataFrame:
     found = asked.withColumn("node", F.lit(0)).withColumn("left", F.col("position"))
     branches = range(1 << BRANCHES_BITS)
     for level in reversed(range(levels)):
-        branch = F.shiftright("code", level * BRANCHES_BITS)
-        rows = coded.select(*_MARKET, "at", F.shiftright("code", (level + 1) * BRANCHES_BITS).alias("node"),
-                            *[(branch % len(branches) == i).cast("long").alias(f"is{i}") for i in branches])
-        counted = found.join(totals_before(rows, found, [*_MARKET, "node"], {f"n{i}": (F.sum, f"is{i}") for i in branches}), [*_MARKET, "node", "at"])
+        branch = F.shiftright("code", level * BRANCHES_BITS) % len(branches)
+        rows = coded.select(*_MARKET, "at", F.shiftright("code", (level + 1) * BRANCHES_BITS).alias("node"), branch.alias("branch"), F.lit(1).alias("one"))
+        counted = found.join(totals_before(rows, found, [*_MARKET, "node"], {"n": (F.sum, "one")}, len(branches)), [*_MARKET, "node", "at"])
         upto = [sum((F.col(f"n{j}") for j in range(i + 1)), F.lit(0)) for i in branches]
         passed = [F.when(upto[i] <= F.col("left"), 1).otherwise(0) for i in branches]
         found = counted.select(

@@ -5,11 +5,13 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quadra.operators import geocode as G
 from quadra.operators import pages as X
 from quadra.operators import valuation as V
 from quadra.operators.survival import time_on_market
+from quadra.operators.valuation_history import totals_before
 from quadra.plans import history, valuation
 from quadra.sources.tables import Tables
 from tests.helpers import assert_same_rows, data_dir
@@ -77,3 +79,11 @@ def test_survival_by_hand(spark):
     found = time_on_market(spark.createDataFrame(rows, "municipality_id int, purpose string, days int, closed boolean")).collect()
     # Still open: 3/4 after day 5; 3/4 * 1/2 after day 10, when two offers were left.
     assert [tuple(r) for r in found] == [(1, "venda", 4, 3, 5, 10)]
+
+
+def test_totals_of_each_branch_before_a_moment(spark):
+    hour = 3_600_000_000
+    rows = [(k, at * hour, b, 1) for k in "ab" for at, b in ((1, 0), (5, 2), (5, 2), (23, 1), (30, 0), (31, 2), (60, 1))]
+    asked = [("a", at * hour) for at in (0, 5, 6, 30, 31, 59, 61)] + [("c", 9 * hour)]
+    found = totals_before(spark.createDataFrame(rows, "k string, at long, branch int, one int"), spark.createDataFrame(asked, "k string, at long"), ["k"], {"n": (F.sum, "one")}, 3)
+    assert {tuple(r) for r in found.collect()} == {(k, at, *[sum(r[0] == k and r[1] < at and r[2] == i for r in rows) for i in range(3)]) for k, at in asked}
