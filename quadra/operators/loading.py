@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadra.operators.updates import keyed_update, latest_per_key
+from quadra.sources.files import stored
 
 REFRESHED = ["municipality_id", "property_type", "purpose", "neighborhood", "price_brl", "area_m2", "price_per_m2", "title", "collected_at"]
 LOCATION = ["latitude", "longitude", "distance_to_landmark_m"]
@@ -43,7 +44,8 @@ def load_listings(properties: DataFrame, geocoded: DataFrame) -> DataFrame:
     property (NULL is oldest); its point only changes where the snapshot has one. Loading
     the same listings again changes nothing.
     """
-    newest = newest_snapshots(geocoded)
+    # Refreshed, added and counted rows all come from these, so listings are geocoded once.
+    newest = stored(newest_snapshots(geocoded), "newest_snapshots")
     renamed = newest.select([F.col(c).alias(f"_new_{c}") for c in newest.columns])
     located = F.col("_new_latitude").isNotNull()
     assignments = {c: F.col(f"_new_{c}") for c in REFRESHED} | {c: F.when(located, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in LOCATION}

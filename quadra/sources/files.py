@@ -57,6 +57,13 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "outputs", job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder of ``job`` and read back, for rows that several steps read."""
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _to_text_columns(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:

@@ -50,3 +50,11 @@ def test_equals_merging_row_by_row(spark, scale, tmp_path):
 def test_new_numbers_are_consecutive(spark):
     rows = spark.range(1000).selectExpr("concat('u', id) AS url")
     assert sorted(r.n for r in numbered(rows, "url", 500, "n", buckets=16).collect()) == list(range(500, 1500))
+
+
+def test_listings_are_geocoded_once(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.001"))
+    G.geocode_listings(t.listings, t.municipalities).write.parquet(str(tmp_path / "geocoded"))
+    loaded = load_listings(t.properties, spark.read.parquet(str(tmp_path / "geocoded")))
+    assert not [f for f in loaded.inputFiles() if str(tmp_path) in f]
+    assert loaded.filter("change = 'added'").count() > 0
