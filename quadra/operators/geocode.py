@@ -146,7 +146,10 @@ def _point_checks(points: DataFrame, per_value: DataFrame, per_group: DataFrame,
 
 def impute(keyed: DataFrame, centroids: DataFrame) -> DataFrame:
     """Final point: own point, else the key's centroid, else none; with ``precision_level``."""
-    j = left_join_on_present_keys(keyed, centroids.select(*KEY, "centroid_lat", "centroid_lng"), KEY)
+    return _with_final_point(left_join_on_present_keys(keyed, centroids.select(*KEY, "centroid_lat", "centroid_lng"), KEY))
+
+
+def _with_final_point(j: DataFrame) -> DataFrame:
     own = F.col("own_lat").isNotNull()
     has_centroid = F.col("centroid_lat").isNotNull()
     return (
@@ -159,6 +162,19 @@ def impute(keyed: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
+def _with_centroid_or_check(keyed: DataFrame, centroids: DataFrame, checks: DataFrame) -> DataFrame:
+    """Add the centroid to rows without their own point and ``distance_to_centroid_m`` to the others.
+
+    No row needs both, so one join, and one shuffle of the wide listings, serves all.
+    """
+    place = ["_located", "_lat", "_lng"]
+    own = F.col("own_lat").isNotNull()
+    placed = keyed.withColumns({"_located": own, "_lat": F.when(own, F.col("own_lat")).otherwise(0.0), "_lng": F.when(own, F.col("own_lng")).otherwise(0.0)})
+    checked = checks.select(*KEY, F.lit(True).alias("_located"), F.col("own_lat").alias("_lat"), F.col("own_lng").alias("_lng"), "distance_to_centroid_m")
+    central = centroids.select(*KEY, F.lit(False).alias("_located"), F.lit(0.0).alias("_lat"), F.lit(0.0).alias("_lng"), "centroid_lat", "centroid_lng")
+    return left_join_on_present_keys(placed, checked.unionByName(central, allowMissingColumns=True), KEY + place).drop(*place)
+
+
 def with_neighborhood_check(keyed: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Add ``distance_to_centroid_m``: for rows with their own point and a key, the
     distance to the median point of the key's other rows (NULL without a peer)."""
@@ -188,16 +204,14 @@ def geocode_listings(listings: DataFrame, municipalities: DataFrame, params: Par
     point, its precision, the neighborhood check and the landmark distance.
 
     The key statistics come from one histogram pass over both axes; each
-    listing then takes its key's centroid and its point's check in two joins.
+    listing then takes its key's centroid or its point's check in one join.
     """
     keyed = keyed_points(listings, municipalities)
     points = point_pool(keyed)
     per_value, per_group = _axis_statistics(points)
     centroids = _centroids_from(per_group)
     checks = _point_checks(points, per_value, per_group, params)
-    located = impute(keyed, centroids)
-    located = left_join_on_present_keys(located, checks, KEY + ["own_lat", "own_lng"])
-    located = with_town(located, municipalities)
+    located = with_town(_with_final_point(_with_centroid_or_check(keyed, centroids, checks)), municipalities)
     return located.select(
         "id", "municipality_id", "property_type", "purpose", "neighborhood_original", "neighborhood_raw",
         "price_brl", "area_m2", "price_per_m2", "bedrooms", "source", "source_url", "collected_at", "title",

@@ -81,10 +81,14 @@ def test_results_do_not_depend_on_partitioning(spark, name):
 def test_updates_are_idempotent(spark):
     base = data_dir("sf0.01")
     from quadra.operators import updates as U
-    from quadra.sources.tables import Tables
-
+    
     t = Tables(spark, base)
     once = U.apply_coordinates(t.listings, t.extraction_log, t.municipalities).drop("_updated")
     twice = U.apply_coordinates(once, t.extraction_log, t.municipalities).drop("_updated")
     assert_same_rows(once.toPandas(), twice.toPandas())
     assert once.count() == t.listings.count()
+
+
+def test_listings_meet_their_centroid_and_check_in_one_join(spark):
+    plan = _plan(geocode.geocoded(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Join \[[^\]]*_jk#\d+[^\]]*\], .*LeftOuter", plan)) == 1
