@@ -88,8 +88,10 @@ def point_pool(keyed: DataFrame) -> DataFrame:
     each of them.
     """
     shared_dir(keyed.sparkSession)
-    pts = keyed.filter(F.col("neighborhood").isNotNull() & F.col("own_lat").isNotNull())
-    return pts.groupBy(*KEY, "own_lat", "own_lng").agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    pts = keyed.filter(F.col("own_lat").isNotNull()).groupBy(*KEY, "own_lat", "own_lng")
+    # Rows without a key count as none. A filter on the key itself would run before the
+    # grouping and clean every name a second time.
+    return pts.agg(F.count("neighborhood").alias("rows")).filter("rows > 0").checkpoint(eager=True)
 
 
 def _pool(points: DataFrame) -> DataFrame:

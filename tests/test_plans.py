@@ -4,8 +4,11 @@ link resolution, pushed-down scans; results independent of partitioning."""
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from quadra.operators import geocode as G
 from quadra.plans import geocode, links, market, pages, quality, updates, valuation
+from quadra.sources.tables import Tables
 from tests.helpers import assert_same_rows, data_dir
 
 PURE_JOBS = {
@@ -81,7 +84,8 @@ def test_results_do_not_depend_on_partitioning(spark, name):
 def test_updates_are_idempotent(spark):
     base = data_dir("sf0.01")
     from quadra.operators import updates as U
-    
+    from quadra.sources.tables import Tables
+
     t = Tables(spark, base)
     once = U.apply_coordinates(t.listings, t.extraction_log, t.municipalities).drop("_updated")
     twice = U.apply_coordinates(once, t.extraction_log, t.municipalities).drop("_updated")
@@ -92,3 +96,11 @@ def test_updates_are_idempotent(spark):
 def test_listings_meet_their_centroid_and_check_in_one_join(spark):
     plan = _plan(geocode.geocoded(spark, data_dir("sf0.001")))
     assert len(re.findall(r"Join \[[^\]]*_jk#\d+[^\]]*\], .*LeftOuter", plan)) == 1
+
+
+def test_names_are_cleaned_once_for_the_point_pool(spark, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+    keyed, plans = G.keyed_points(t.listings, t.municipalities), []
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or df)
+    G.point_pool(keyed)
+    assert not [line for line in plans[0].splitlines() if "Filter" in line and "regexp_replace" in line]
