@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 # Rows handled at once: texts may be long, and a batch from Spark has thousands.
@@ -20,6 +21,15 @@ def small_parts(batches: Iterator[pa.Array], rows: int = ROWS_AT_ONCE) -> Iterat
             yield batch.slice(at, rows)
 
 
+def parts_by_size(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in batches whose texts in ``column`` take up to ``size`` bytes more than the longest one."""
+    ends = pc.binary_length(batch.column(column)).fill_null(0).to_numpy().cumsum(dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def little_endian(ids: Sequence[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)

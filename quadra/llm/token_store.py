@@ -17,38 +17,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quadra.llm import dac
-from quadra.llm.chunks import chunk_text, split_chunks
+from quadra.llm.chunks import chunk_column
 from quadra.llm.memo import per_process
-from quadra.llm.ragged import little_endian
+from quadra.llm.ragged import little_endian, parts_by_size
 
 # A segment is closed by the document that takes it over this many tokens.
 SEGMENT_TOKENS = 1 << 20
+# Distinct chunks remembered by each Python worker, and the longest of them.
 MEMO_ENTRIES = 400_000
+MEMO_BYTES = 64
+# New words joined to one text: the tokenizer takes longer for each word of a very long text.
+WORDS_AT_ONCE = 100
 
 SEGMENT_SCHEMA = "part int, segment int, start_in_part long, n_tokens long, doc_ids array<long>, offsets array<long>, code binary"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_le binary"
 
 
-class _Chunks(dict):
-    """Ids of known chunks; chunks that came too late to be kept are looked up in ``fresh``."""
-
-    fresh: dict[str, bytes] = {}
-
-    def __missing__(self, chunk: str) -> bytes:
-        return self.fresh[chunk]
-
-
 class ChunkedTokenizer:
     """Encodes whole texts with a byte-level tokenizer, each distinct chunk once.
 
-    Words that are new in a batch of texts go to the tokenizer as one text. Since the
-    bytes of its tokens are those of the text, their lengths show where each word ends.
+    Words that are new in a batch of texts go to the tokenizer joined to longer texts. Since
+    the bytes of its tokens are those of the text, their lengths show where each word ends.
     """
 
     def __init__(self, definition: str, memo_entries: int = MEMO_ENTRIES):
@@ -60,35 +56,53 @@ class ChunkedTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a character for each byte
-        self._known = _Chunks()
+        self._known = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.large_binary())
         self._memo_entries = memo_entries
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         return [little_endian(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
         """Ids of texts that start with white space and end with something else."""
-        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.searchsorted(self._bytes[ids].cumsum(), np.cumsum([len(w.encode()) for w in words]), side="left") + 1
-        data = ids.tobytes()
-        return [data[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        texts = words.to_pylist()
+        data = b"".join(self._encode_all(["".join(texts[i : i + WORDS_AT_ONCE]) for i in range(0, len(texts), WORDS_AT_ONCE)]))
+        token_ends = self._bytes[np.frombuffer(data, "<u4")].cumsum()
+        word_ends = pc.binary_length(words).to_numpy().cumsum(dtype=np.int64)
+        offsets = np.append(0, 4 * (np.searchsorted(token_ends, word_ends) + 1))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def encode(self, texts: list[str] | pa.StringArray) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        known = self._known
-        cut = [split_chunks(t) for t in texts]
-        new = set().union(*(chunks for _, chunks in cut)).difference(known)
-        words = [c for c in new if not c[-1].isspace()]
-        others = list(new.difference(words))
-        known.fresh = dict(zip(words, self._encode_words(list(map(chunk_text, words))))) | dict(zip(others, self._encode_all(others)))
-        if len(known) + len(new) <= self._memo_entries:
-            known.update(known.fresh)
-        starts = self._encode_all([start for start, _ in cut])
-        return [start + b"".join(map(known.__getitem__, chunks)) for start, (_, chunks) in zip(starts, cut)]
+        chunks, firsts = chunk_column(pa.array(texts, pa.string()))
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary
+        places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        fresh = distinct.take(pa.array(new))
+        # Only white space of every split pattern separates a word from the one before it.
+        words = pc.and_(pc.match_substring_regex(fresh, "^[\t-\r ]"), pc.equal(fresh, pc.utf8_rtrim_whitespace(fresh)))
+        others = fresh.filter(pc.invert(words))
+        fresh_ids = [self._encode_words(fresh.filter(words)), pa.array(self._encode_all(others.to_pylist()), pa.large_binary())]
+        places[new[np.argsort(pc.invert(words), kind="stable")]] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, *fresh_ids])
+        coded_ids = ids.take(pa.array(places[coded.indices]))
+        self._remember(pa.concat_arrays([fresh.filter(words), others]), pa.concat_arrays(fresh_ids))
+        ends = np.frombuffer(coded_ids.buffers()[1], np.int64)[firsts].tolist()
+        data = memoryview(coded_ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
+
+    def _remember(self, chunks: pa.StringArray, ids: pa.LargeBinaryArray) -> None:
+        """Keep short chunks while there is room: long ones seldom return."""
+        room = self._memo_entries - len(self._known)
+        if room > 0:
+            short = np.flatnonzero(pc.less_equal(pc.binary_length(chunks), MEMO_BYTES))[:room]
+            self._known = pa.concat_arrays([self._known, chunks.take(pa.array(short))])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(pa.array(short))])
 
 
 def write_token_store(documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0,
-                      segment_tokens: int = SEGMENT_TOKENS, texts_at_once: int = 256) -> None:
+                      segment_tokens: int = SEGMENT_TOKENS, bytes_at_once: int = 8 << 20) -> None:
     """Write the token ids of ``documents(doc_id, text)`` to the new folder ``folder``.
 
     ``end_id`` follows each document's ids. A null text is an empty one. Rows with
@@ -113,10 +127,8 @@ def write_token_store(documents: DataFrame, tokenizer_file: str, folder: str, en
             return pa.RecordBatch.from_pylist([row], schema=arrow_schema)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, texts_at_once):
-                rows = batch.slice(at, texts_at_once)
-                texts = [t or "" for t in rows.column(1).to_pylist()]
-                for doc_id, ids in zip(rows.column(0).to_pylist(), tokenizer.encode(texts)):
+            for rows in parts_by_size(batch, 1, bytes_at_once):
+                for doc_id, ids in zip(rows.column(0).to_pylist(), tokenizer.encode(rows.column(1).fill_null(""))):
                     doc_ids.append(doc_id)
                     pieces += (ids, end)
                     offsets.append(offsets[-1] + len(ids) // 4 + 1)
